@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans.retail import customers, profiling, revenue
+from tessera.plans.retail import customers, profiling, revenue, statistics
 from tessera.plans.retail.lines import normalize_lines
 from tessera.sources.tables import read_table
 
@@ -154,3 +154,66 @@ def returns_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 def cancellation_rates(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.cancellation_rates(lines(spark, folder))
+
+
+# Concentration and hypothesis tests ------------------------------------------
+
+
+def gini(spark: SparkSession, folder: str) -> DataFrame:
+    return statistics.gini(lines(spark, folder))
+
+
+def top_share(spark: SparkSession, folder: str) -> DataFrame:
+    return statistics.top_share(lines(spark, folder))
+
+
+def herfindahl(spark: SparkSession, folder: str) -> DataFrame:
+    return statistics.herfindahl(lines(spark, folder))
+
+
+def trim_top_fraction(spark: SparkSession, folder: str) -> DataFrame:
+    return statistics.trim_top_fraction(lines(spark, folder))
+
+
+def lorenz_curve(spark: SparkSession, folder: str) -> DataFrame:
+    return statistics.lorenz_curve(lines(spark, folder))
+
+
+def log_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return statistics.log_histogram(lines(spark, folder))
+
+
+def bootstrap_ci(spark: SparkSession, folder: str) -> DataFrame:
+    return statistics.bootstrap_ci(lines(spark, folder))
+
+
+def concentration_report(spark: SparkSession, folder: str) -> DataFrame:
+    return statistics.concentration_report(lines(spark, folder))
+
+
+def return_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    return statistics.return_concentration(lines(spark, folder))
+
+
+def wilcoxon_signed_rank(spark: SparkSession, folder: str) -> DataFrame:
+    return statistics.wilcoxon_signed_rank(lines(spark, folder))
+
+
+def mann_whitney(spark: SparkSession, folder: str) -> DataFrame:
+    return statistics.mann_whitney(lines(spark, folder))
+
+
+def kruskal_wallis(spark: SparkSession, folder: str) -> DataFrame:
+    return statistics.kruskal_wallis(lines(spark, folder))
+
+
+def chi_square(spark: SparkSession, folder: str) -> DataFrame:
+    return statistics.chi_square(lines(spark, folder))
+
+
+def retail_hypotheses(spark: SparkSession, folder: str) -> DataFrame:
+    return statistics.retail_hypotheses(lines(spark, folder))
+
+
+def sensitivity_table(spark: SparkSession, folder: str) -> DataFrame:
+    return statistics.sensitivity_table(lines(spark, folder))

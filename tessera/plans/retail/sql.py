@@ -505,3 +505,93 @@ SELECT cohort,
        max(retention) FILTER (WHERE period = 6) AS p6, any_value(med.median_p1) AS median_p1
 FROM done CROSS JOIN med GROUP BY cohort
 """
+
+_CUSTOMER_VALUES_CTE = """
+x AS (SELECT customer_id AS k, revenue AS v FROM cs),
+xr AS (SELECT k, v, row_number() OVER (ORDER BY v, k) AS i, count(*) OVER () AS n,
+              sum(v) OVER () AS t FROM x)
+"""
+
+GINI_SQL = f"""
+WITH {LINES_CTE}, {_CUSTOMERS_CTE}, {_CUSTOMER_VALUES_CTE}
+SELECT count(*) AS n, coalesce(sum(v), 0) AS total,
+       CASE WHEN count(*) = 0 THEN NULL WHEN sum(v) = 0 THEN 0
+            ELSE greatest(2 * sum(i * v) / (count(*) * sum(v)) - (count(*) + 1) / count(*), 0) END AS gini
+FROM xr
+"""
+
+TOP_SHARE_SQL = f"""
+WITH {LINES_CTE}, {_CUSTOMERS_CTE}, {_CUSTOMER_VALUES_CTE},
+d AS (SELECT v, row_number() OVER (ORDER BY v DESC, k) AS j, n, t FROM xr)
+SELECT count(*) AS n,
+       CASE WHEN count(*) > 0 AND sum(v) <> 0 THEN
+         sum(v) FILTER (WHERE j <= greatest(1, ceil(n * 0.1))) / sum(v) END AS top_fraction_share,
+       CASE WHEN count(*) > 0 AND sum(v) <> 0 THEN sum(v) FILTER (WHERE j <= least(10, n)) / sum(v) END AS top_k_share
+FROM d
+"""
+
+HERFINDAHL_SQL = f"""
+WITH {LINES_CTE}, {_CUSTOMERS_CTE},
+e AS (SELECT 'customer' AS entity, revenue AS v FROM cs
+      UNION ALL SELECT 'product', CAST(sum(amount) AS DOUBLE) FROM sales GROUP BY stock_code)
+SELECT entity, count(*) AS n, CASE WHEN sum(v) <> 0 THEN sum(v * v) / (sum(v) * sum(v)) END AS hhi
+FROM e GROUP BY entity
+"""
+
+TRIM_TOP_FRACTION_SQL = f"""
+WITH {LINES_CTE}, {_CUSTOMERS_CTE}, {_CUSTOMER_VALUES_CTE}
+SELECT k AS customer_id, v AS revenue FROM xr WHERE i <= n - greatest(1, floor(n * 0.01))
+"""
+
+LORENZ_CURVE_SQL = f"""
+WITH {LINES_CTE}, {_CUSTOMERS_CTE}, {_CUSTOMER_VALUES_CTE}
+SELECT i, i / n AS population_share, sum(v) OVER (ORDER BY i) / t AS revenue_share FROM xr
+"""
+
+LOG_HISTOGRAM_SQL = f"""
+WITH {LINES_CTE}, {_CUSTOMERS_CTE},
+p AS (SELECT revenue AS v FROM cs WHERE revenue > 0),
+b AS (SELECT min(v) AS xmin, max(v) AS xmax, log10(min(v)) AS lo, log10(max(v)) AS hi, median(v) AS med FROM p),
+bins AS (SELECT range AS bin FROM range(34)),
+edges AS (
+  SELECT bin,
+         CASE WHEN bin = 0 THEN xmin ELSE pow(10, lo + bin * ((hi - lo) / 34)) END AS lower,
+         CASE WHEN bin = 33 THEN xmax ELSE pow(10, lo + (bin + 1) * ((hi - lo) / 34)) END AS upper,
+         med FROM bins CROSS JOIN b WHERE lo IS NOT NULL)
+SELECT CAST(e.bin AS INTEGER) AS bin, e.lower, e.upper,
+       (SELECT count(*) FROM p WHERE p.v >= e.lower AND (p.v < e.upper OR (e.bin = 33 AND p.v <= e.upper)))
+         AS count,
+       e.med AS median
+FROM edges e
+"""
+
+RETURN_CONCENTRATION_SQL = f"""
+WITH {LINES_CTE},
+pc AS (SELECT customer_id,
+              CAST(-coalesce(sum(amount) FILTER (WHERE amount < 0), 0) AS DOUBLE) AS rv
+       FROM norm WHERE customer_id IS NOT NULL GROUP BY customer_id),
+pp AS (SELECT stock_code, CAST(-coalesce(sum(amount) FILTER (WHERE amount < 0), 0) AS DOUBLE) AS rv
+       FROM norm GROUP BY stock_code HAVING -coalesce(sum(amount) FILTER (WHERE amount < 0), 0) > 0),
+ga AS (SELECT rv, row_number() OVER (ORDER BY rv) AS i FROM pc),
+gr AS (SELECT rv, row_number() OVER (ORDER BY rv) AS i,
+              row_number() OVER (ORDER BY rv DESC) AS j, count(*) OVER () AS n FROM pc WHERE rv > 0),
+gp AS (SELECT rv, row_number() OVER (ORDER BY rv) AS i,
+              row_number() OVER (ORDER BY rv DESC) AS j FROM pp)
+SELECT 'customer_gini_all' AS metric,
+       CASE WHEN sum(rv) = 0 THEN 0 ELSE greatest(2 * sum(i * rv) / (count(*) * sum(rv)) - (count(*) + 1) / count(*), 0) END
+         AS value FROM ga
+UNION ALL
+SELECT 'customer_gini_returning',
+       CASE WHEN sum(rv) = 0 THEN 0 ELSE greatest(2 * sum(i * rv) / (count(*) * sum(rv)) - (count(*) + 1) / count(*), 0) END
+FROM gr
+UNION ALL
+SELECT 'top10pct_share_returning', sum(rv) FILTER (WHERE j <= greatest(1, ceil(n * 0.1))) / sum(rv) FROM gr
+UNION ALL
+SELECT 'product_gini',
+       CASE WHEN sum(rv) = 0 THEN 0 ELSE greatest(2 * sum(i * rv) / (count(*) * sum(rv)) - (count(*) + 1) / count(*), 0) END
+FROM gp
+UNION ALL
+SELECT 'product_top10_share', sum(rv) FILTER (WHERE j <= 10) / sum(rv) FROM gp
+UNION ALL
+SELECT 'total_return_value', sum(rv) FROM pc
+"""

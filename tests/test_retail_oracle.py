@@ -39,6 +39,13 @@ CASES = [
     ("action_summary", ["action"]),
     ("cohort_retention", ["cohort", "period"]),
     ("cohort_matrix", ["cohort"]),
+    ("gini", None),
+    ("top_share", None),
+    ("herfindahl", ["entity"]),
+    ("trim_top_fraction", ["customer_id"]),
+    ("lorenz_curve", ["i"]),
+    ("log_histogram", ["bin"]),
+    ("return_concentration", ["metric"]),
 ]
 
 
