@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.plans.migration import checks, flows, regions
+from tessera.plans.migration import checks, flows, regions, tidy
 from tessera.sources.tables import read_table
 
 
@@ -102,3 +102,38 @@ def expectation_checks(spark: SparkSession, folder: str) -> DataFrame:
     return checks.expectation_checks(
         _t(spark, folder, "sido_age_net"), _t(spark, folder, "age_movers_yearly"), _t(spark, folder, "report_cells")
     )
+
+
+# Tidying report cells -------------------------------------------------------------
+
+
+def clean_numeric_cells(spark: SparkSession, folder: str) -> DataFrame:
+    return tidy.clean_numeric_cells(_t(spark, folder, "report_cells"))
+
+
+def conform_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return tidy.conform_labels(_t(spark, folder, "report_cells"))
+
+
+def fill_down_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return tidy.fill_down_labels(_t(spark, folder, "report_cells"))
+
+
+def tidy_record_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return tidy.tidy_record_rows(_t(spark, folder, "report_cells"))
+
+
+def tidy_paired_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return tidy.tidy_paired_columns(_t(spark, folder, "report_cells"))
+
+
+def tidy_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return tidy.tidy_matrix(_t(spark, folder, "report_cells"))
+
+
+def tidy_period_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return tidy.tidy_period_rows(_t(spark, folder, "report_cells"))
+
+
+def source_contract(spark: SparkSession, folder: str) -> DataFrame:
+    return tidy.source_contract(_t(spark, folder, "report_cells"))

@@ -220,3 +220,171 @@ SELECT CAST(year AS INTEGER) AS year, gender, side, region, margin, CAST(parts A
        CAST(parts - diag AS BIGINT) AS inter, coalesce(margin = parts, false) AS passed
 FROM a
 """
+
+# Unicode White_Space characters, as a regular-expression class.
+_WS = (
+    r"[\x{0009}-\x{000D}\x{0020}\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}"
+    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+)
+
+
+def _strip(c: str) -> str:
+    return f"regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+_TYPED_CTE = f"""
+cells AS (SELECT DISTINCT ON (source_file, sheet_index, row, col) * FROM report_cells),
+s1 AS (SELECT *, {_strip('text')} AS stripped FROM cells),
+s2 AS (SELECT *, regexp_replace(stripped, '[,\\x{{0020}}\\x{{00A0}}]', '', 'g') AS compact FROM s1),
+typed AS (
+  SELECT source_file, sheet_index, source_sheet, row, col, kind, text, stripped,
+         CASE WHEN stripped IN ('', '-', '－', '*') OR compact IN ('', '-', '－', '*') THEN 'null'
+              WHEN regexp_matches(compact, '{_NUMBER}') THEN 'number' ELSE 'text' END AS status,
+         CASE WHEN NOT (stripped IN ('', '-', '－', '*') OR compact IN ('', '-', '－', '*'))
+                   AND regexp_matches(compact, '{_NUMBER}') THEN CAST(compact AS DOUBLE) END AS value
+  FROM s2),
+typed_y AS (
+  SELECT *, CASE WHEN kind = 'number' THEN CAST(trunc(value) AS INTEGER)
+                 ELSE CAST(nullif(regexp_extract(text, '(19|20)[0-9]{{2}}', 0), '') AS INTEGER) END AS year
+  FROM typed)
+"""
+
+CLEAN_NUMERIC_CELLS_SQL = f"""
+WITH {_TYPED_CTE}
+SELECT source_file, sheet_index, row, col, status, value,
+       CASE WHEN status = 'number' THEN abs(value - round(value)) <= 1e-6 END AS is_whole, year
+FROM typed_y
+"""
+
+_AGE_EXPR = """
+CASE WHEN a IN ('total','0-4','5-9','10-14','15-19','20-24','25-29','30-34','35-39','40-44','45-49','50-54',
+                '55-59','60-64','65-69','70-74','75-79','80+') THEN a END
+"""
+
+
+
+def _conform_age(c: str) -> str:
+    cleaned = f"replace(replace(regexp_replace(translate({c}, '~－–—', '----'), '{_WS}+', '', 'g'), '세이상', '+'), '세', '')"
+    return (
+        f"(SELECT {_AGE_EXPR} FROM (SELECT CASE WHEN t = '계' THEN 'total' ELSE t END AS a FROM (SELECT {cleaned} AS t)))"
+    )
+
+
+def _gender(c: str) -> str:
+    return f"CASE {c} WHEN '남녀전체' THEN 'all' WHEN '남자' THEN 'male' WHEN '여자' THEN 'female' END"
+
+
+CONFORM_LABELS_SQL = f"""
+WITH cells AS (SELECT DISTINCT ON (source_file, sheet_index, row, col) * FROM report_cells),
+l AS (SELECT CASE WHEN col = 0 THEN 'gender' ELSE 'age' END AS field, text AS raw FROM cells
+      WHERE source_sheet = '2.연령별 이동자수' AND row >= 5 AND kind = 'text' AND col IN (0, 1)),
+c AS (SELECT field, raw, count(*) AS occurrences FROM l GROUP BY ALL),
+m AS (SELECT field, raw, occurrences,
+             CASE WHEN field = 'gender' THEN {_gender(_strip('raw'))}
+                  ELSE {_conform_age('raw')} END AS conformed FROM c)
+SELECT field, raw, conformed, conformed IS NOT NULL AS known, occurrences FROM m
+"""
+
+_ROWS_CTE = f"""
+cells AS (SELECT DISTINCT ON (source_file, sheet_index, row, col) * FROM report_cells),
+lab AS (
+  SELECT source_file, sheet_index, source_sheet, row,
+         max(CASE WHEN col = 0 THEN nullif({_strip('text')}, '') END) AS label0,
+         max(CASE WHEN col = 1 THEN nullif({_strip('text')}, '') END) AS label1
+  FROM cells
+  WHERE (source_sheet = '2.연령별 이동자수' AND row >= 5) OR (source_sheet = '6.전입출지별(이동자)' AND row >= 4)
+  GROUP BY ALL),
+filled AS (
+  SELECT *, last_value(label0 IGNORE NULLS) OVER (PARTITION BY source_file, sheet_index ORDER BY row
+                                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS gender_raw
+  FROM lab)
+"""
+
+FILL_DOWN_LABELS_SQL = f"""
+WITH {_ROWS_CTE}
+SELECT source_file, sheet_index, row, gender_raw, label1 AS label FROM filled WHERE label1 IS NOT NULL
+"""
+
+TIDY_RECORD_ROWS_SQL = f"""
+WITH {_TYPED_CTE},
+t AS (SELECT * FROM typed_y WHERE source_sheet = '1.이동자수' AND row >= 6),
+k AS (SELECT source_file, sheet_index, row, year AS row_year, stripped AS label0 FROM t WHERE col = 0),
+v1 AS (SELECT source_file, sheet_index, row FROM t WHERE col = 1 AND value IS NOT NULL),
+kept AS (SELECT k.* FROM k JOIN v1 USING (source_file, sheet_index, row)
+         WHERE NOT coalesce(starts_with(label0, '*'), false) AND row_year IS NOT NULL),
+cols AS (SELECT range AS col FROM range(1, 16))
+SELECT kept.source_file, kept.row_year AS year, CAST(cols.col AS INTEGER) AS col, t.value,
+       CAST(kept.row + 1 AS INTEGER) AS source_row_number
+FROM kept CROSS JOIN cols
+LEFT JOIN t ON t.source_file = kept.source_file AND t.sheet_index = kept.sheet_index AND t.row = kept.row
+           AND t.col = cols.col
+"""
+
+TIDY_PAIRED_COLUMNS_SQL = f"""
+WITH {_TYPED_CTE}, {_ROWS_CTE.replace('cells AS (SELECT DISTINCT ON (source_file, sheet_index, row, col) * FROM report_cells),', '')},
+h AS (SELECT source_file, sheet_index, col AS hcol, year FROM typed_y
+      WHERE source_sheet = '2.연령별 이동자수' AND row = 2 AND col >= 2 AND year IS NOT NULL),
+r AS (SELECT source_file, sheet_index, row, {_gender('gender_raw')} AS gender,
+             {_conform_age('label1')} AS age_group
+      FROM filled WHERE source_sheet = '2.연령별 이동자수' AND label1 IS NOT NULL),
+t AS (SELECT * FROM typed_y WHERE source_sheet = '2.연령별 이동자수' AND row >= 5)
+SELECT r.source_file, CAST(h.year AS INTEGER) AS year, r.gender, r.age_group,
+       CAST(round(m.value) AS BIGINT) AS movers, rt.value AS mobility_rate
+FROM r JOIN h ON h.source_file = r.source_file AND h.sheet_index = r.sheet_index
+LEFT JOIN t m ON m.source_file = r.source_file AND m.sheet_index = r.sheet_index AND m.row = r.row AND m.col = h.hcol
+LEFT JOIN t rt ON rt.source_file = r.source_file AND rt.sheet_index = r.sheet_index AND rt.row = r.row
+              AND rt.col = h.hcol + 1
+"""
+
+_KNOWN = "('전국','서울','부산','대구','인천','광주','대전','울산','세종','경기','강원','충북','충남','전북','전남','경북','경남','제주')"
+
+TIDY_MATRIX_SQL = f"""
+WITH {_TYPED_CTE}, {_ROWS_CTE.replace('cells AS (SELECT DISTINCT ON (source_file, sheet_index, row, col) * FROM report_cells),', '')},
+o AS (SELECT source_file, sheet_index, col AS ocol, stripped AS origin FROM typed_y
+      WHERE source_sheet = '6.전입출지별(이동자)' AND row = 2 AND col >= 2 AND stripped IN {_KNOWN}),
+r AS (SELECT source_file, sheet_index, row, {_gender('gender_raw')} AS gender, label1 AS destination
+      FROM filled WHERE source_sheet = '6.전입출지별(이동자)' AND label1 IN {_KNOWN}),
+t AS (SELECT * FROM typed_y WHERE source_sheet = '6.전입출지별(이동자)' AND row >= 4)
+SELECT r.source_file, r.gender, r.destination, o.origin, CAST(round(t.value) AS BIGINT) AS movers,
+       r.destination = o.origin AND r.destination <> '전국' AS is_intra
+FROM r JOIN o ON o.source_file = r.source_file AND o.sheet_index = r.sheet_index
+LEFT JOIN t ON t.source_file = r.source_file AND t.sheet_index = r.sheet_index AND t.row = r.row AND t.col = o.ocol
+"""
+
+TIDY_PERIOD_ROWS_SQL = f"""
+WITH {_TYPED_CTE},
+t AS (SELECT * FROM typed_y WHERE source_sheet = '9.월별' AND row >= 6),
+l AS (SELECT source_file, sheet_index, row, stripped AS label FROM t
+      WHERE col = 0 AND stripped <> '' AND NOT starts_with(stripped, '*')),
+m AS (SELECT *, CAST(nullif(regexp_extract(label, '(19|20)[0-9]{{2}}', 0), '') AS INTEGER) AS y,
+             contains(label, '년') AND NOT contains(label, '월') AS annual,
+             nullif(regexp_extract(label, '([0-9]{{1,2}})월', 1), '') AS mtext FROM l),
+e AS (SELECT *, NOT annual AND mtext IS NOT NULL AS monthly,
+             annual OR (NOT annual AND mtext IS NOT NULL AND y IS NOT NULL AND contains(label, '.')) AS sets FROM m),
+c AS (SELECT *, last_value(CASE WHEN sets THEN {{'y': y}} END IGNORE NULLS)
+                  OVER (PARTITION BY source_file, sheet_index ORDER BY row
+                        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW).y AS year
+      FROM e WHERE annual OR monthly)
+SELECT c.source_file, c.year, CASE WHEN c.monthly THEN CAST(c.mtext AS INTEGER) END AS month,
+       CASE WHEN c.annual THEN 'annual' ELSE 'monthly' END AS period_type,
+       CAST(round(v1.value) AS BIGINT) AS movers_total, CAST(round(v2.value) AS BIGINT) AS intra_sido_movers,
+       CAST(round(v3.value) AS BIGINT) AS inter_sido_movers
+FROM c
+LEFT JOIN t v1 ON v1.source_file = c.source_file AND v1.sheet_index = c.sheet_index AND v1.row = c.row AND v1.col = 1
+LEFT JOIN t v2 ON v2.source_file = c.source_file AND v2.sheet_index = c.sheet_index AND v2.row = c.row AND v2.col = 2
+LEFT JOIN t v3 ON v3.source_file = c.source_file AND v3.sheet_index = c.sheet_index AND v3.row = c.row AND v3.col = 3
+WHERE c.year IS NOT NULL
+"""
+
+SOURCE_CONTRACT_SQL = """
+WITH s AS (SELECT source_file, list(DISTINCT source_sheet) AS sheets FROM report_cells GROUP BY source_file),
+req AS (SELECT ['1.이동자수', '2.연령별 이동자수', '6.전입출지별(이동자)', '9.월별'] AS r)
+SELECT source_file, CAST(len(sheets) AS INTEGER) AS sheet_count,
+       list_sort(list_filter(r, lambda x: NOT list_contains(sheets, x))) AS missing_sheets,
+       list_sort(list_filter(sheets, lambda x: NOT list_contains(r, x) AND x <> '8.월별')) AS extra_sheets,
+       list_contains(sheets, '8.월별') AS stale_present,
+       len(list_filter(r, lambda x: NOT list_contains(sheets, x))) = 0 AS passed
+FROM s CROSS JOIN req
+"""

@@ -24,6 +24,14 @@ CASES = [
     ("additivity_checks", ["check", "year"]),
     ("cross_table_checks", ["year", "gender"]),
     ("od_checks", ["year", "gender", "side", "region"]),
+    ("clean_numeric_cells", ["source_file", "sheet_index", "row", "col"]),
+    ("conform_labels", ["field", "raw"]),
+    ("fill_down_labels", ["source_file", "sheet_index", "row"]),
+    ("tidy_record_rows", ["source_file", "year", "col"]),
+    ("tidy_paired_columns", ["source_file", "year", "gender", "age_group"]),
+    ("tidy_matrix", ["source_file", "gender", "destination", "origin"]),
+    ("tidy_period_rows", ["source_file", "year", "period_type", "month", "movers_total"]),
+    ("source_contract", ["source_file"]),
 ]
 
 
