@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans.retail import customers, profiling, revenue, statistics
 from tessera.plans.retail.lines import normalize_lines
+from tessera.sources import landing
 from tessera.sources.tables import read_table
 
 
@@ -217,3 +218,36 @@ def retail_hypotheses(spark: SparkSession, folder: str) -> DataFrame:
 
 def sensitivity_table(spark: SparkSession, folder: str) -> DataFrame:
     return statistics.sensitivity_table(lines(spark, folder))
+
+
+# Delivery, loads and their audit ----------------------------------------------------
+
+
+def source_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.source_fingerprint(read_table(spark, folder, "source_manifest"), read_table(spark, folder, "source_blobs"))
+
+
+def latest_load_audit(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.latest_load_audit(
+        read_table(spark, folder, "load_audit"), landed_lines(spark, folder), read_table(spark, folder, "source_blobs")
+    )
+
+
+def row_count_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return landing.row_count_reconciliation(landed_lines(spark, folder), read_table(spark, folder, "load_audit"))
+
+
+def retail_load_and_validate(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivery checks of the extracts against the manifest, the landed rows and the audit."""
+    return landing.validate_delivery(
+        read_table(spark, folder, "source_manifest"),
+        read_table(spark, folder, "source_blobs"),
+        landed_lines(spark, folder),
+        read_table(spark, folder, "load_audit"),
+    )
+
+
+def audited_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load every extract file of ``folder`` into a fresh target in the checkpoint folder."""
+    target = landing.new_target(spark)
+    return landing.audited_load(landed_lines(spark, folder), read_table(spark, folder, "source_blobs"), target)

@@ -8,6 +8,8 @@ partitions are split.
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every session running these jobs should carry.
@@ -47,8 +49,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder configured for this session.
 
     The folder comes from ``spark.checkpoint.dir`` (or an earlier
-    ``setCheckpointDir``).  It must be storage every executor can reach; the
-    jobs never invent a machine-local folder themselves.
+    ``setCheckpointDir``) and must be storage every executor can reach.  Only
+    a ``local`` master, where driver and executors share one machine, may fall
+    back to a fresh temporary folder; on a cluster an unset folder is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -58,11 +61,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: configure a shared folder "
-            "(for example on the cluster file system) before running jobs "
-            "that cut lineage"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: configure a shared folder "
+                "(for example on the cluster file system) before running jobs "
+                "that cut lineage"
+            )
+        configured = tempfile.mkdtemp(prefix="tessera-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
