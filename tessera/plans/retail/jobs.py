@@ -7,10 +7,11 @@ and the folder holding ``invoice_lines.parquet`` and its companions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.plans.retail import customers, profiling, revenue, statistics
 from tessera.plans.retail.lines import normalize_lines
-from tessera.sources import landing
+from tessera.sources import landing, sheets
 from tessera.sources.tables import read_table
 
 
@@ -251,3 +252,21 @@ def audited_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load every extract file of ``folder`` into a fresh target in the checkpoint folder."""
     target = landing.new_target(spark)
     return landing.audited_load(landed_lines(spark, folder), read_table(spark, folder, "source_blobs"), target)
+
+
+def union_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Split the landed lines into one frame per sheet and append them again, tagged by sheet.
+
+    The sheet names are the distinct sheets of the table: a handful per extract.
+    """
+    lines_df = landed_lines(spark, folder)
+    sheet_names = [r["source_sheet"] for r in lines_df.select("source_sheet").distinct().orderBy("source_sheet").collect()]
+    frames = {name: lines_df.where(F.col("source_sheet") == name).drop("source_sheet") for name in sheet_names}
+    return sheets.union_sources(frames)
+
+
+def typed_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Violations found when typing the landed lines' values, read back as raw text."""
+    raw = sheets.raw_text_frame(landed_lines(spark, folder))
+    _, violations = sheets.typed_landing(raw)
+    return violations
