@@ -15,19 +15,27 @@ WHITE_SPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 
-_EDGE_SPACE = f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
+#: The same White_Space characters as a plain string, for ``btrim``.
+WHITE_SPACE_CHARS = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip_space(col: Column | str) -> Column:
-    """Remove leading and trailing Unicode white space (null stays null)."""
+    """Remove leading and trailing Unicode white space (null stays null).
+
+    ``btrim`` with an explicit character set stays inside generated code and
+    is an order of magnitude cheaper than an anchored regular expression.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(WHITE_SPACE_CHARS))
 
 
 def clean_text(col: Column | str) -> Column:
     """Strip Unicode white space at both ends; empty text becomes null."""
-    stripped = strip_space(col)
-    return F.when(stripped != "", stripped)
+    return F.nullif(strip_space(col), F.lit(""))
 
 
 def remove_space(col: Column | str) -> Column:

@@ -125,23 +125,28 @@ def sales_month_bounds(lines: DataFrame) -> DataFrame:
 
 def with_partial_flag(
     df: DataFrame,
-    lines: DataFrame,
+    lines: DataFrame | None,
     month_col: str = "month",
     out: str = "is_partial",
     partial_months: Sequence[date] | None = None,
+    bounds: DataFrame | None = None,
 ) -> DataFrame:
     """Flag rows whose month is partial.
 
     By default the partial months are the first and the last month among
     sales lines; an explicit list overrides that.  A row without a month is
-    not partial.  The bounds are one row, joined by broadcast.
+    not partial.  ``bounds`` (one row: ``first_month``, ``last_month``) may be
+    derived from an aggregate the caller already computes, so that Spark
+    reuses that aggregate's shuffle instead of scanning the lines again.  The
+    bounds are one row, joined by broadcast.
     """
     m = F.col(month_col)
     if partial_months is not None:
         values = [F.lit(d) for d in partial_months]
         flag = F.coalesce(m.isin(*values), F.lit(False)) if values else F.lit(False)
         return df.withColumn(out, flag)
-    bounds = sales_month_bounds(lines)
+    if bounds is None:
+        bounds = sales_month_bounds(lines)
     joined = df.crossJoin(F.broadcast(bounds))
     flag = (m == F.col("first_month")) | (m == F.col("last_month"))
     return joined.withColumn(out, F.coalesce(flag, F.lit(False))).drop(

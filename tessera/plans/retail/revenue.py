@@ -60,7 +60,15 @@ def monthly_sales(lines: DataFrame, partial_months: Sequence[date] | None = None
         "customers",
         (F.col("revenue") / F.col("orders")).alias("aov"),
     )
-    return with_partial_flag(out, lines, "month", "is_partial", partial_months)
+    if partial_months is not None:
+        return with_partial_flag(out, lines, "month", "is_partial", partial_months)
+    # Months with sales are exactly these rows, so their extremes are the sales
+    # bounds; a window over one row per calendar month avoids a second scan.
+    every_month = Window.partitionBy()
+    m = F.col("month")
+    return out.withColumn(
+        "is_partial", (m == F.min(m).over(every_month)) | (m == F.max(m).over(every_month))
+    )
 
 
 def complete_months(monthly: DataFrame) -> DataFrame:
@@ -90,6 +98,11 @@ def invoice_rollup(
         _money("amount").alias("revenue"),
         F.min("invoice_date").alias("first_ts"),
         F.min_by(F.col("country"), F.when(F.col("country").isNotNull(), order)).alias("country"),
+        F.max("month").alias("_last_line_month"),
+    )
+    # The extremes of every order's line months are the sales bounds.
+    bounds = orders.agg(
+        F.trunc(F.min("first_ts"), "month").alias("first_month"), F.max("_last_line_month").alias("last_month")
     )
     out = orders.select(
         "order_key",
@@ -99,7 +112,7 @@ def invoice_rollup(
         F.trunc("first_ts", "month").alias("month"),
         (F.col("country") == F.lit(home_country)).alias("is_home"),
     )
-    return with_partial_flag(out, lines, "month", "is_partial", partial_months)
+    return with_partial_flag(out, lines, "month", "is_partial", partial_months, bounds=bounds)
 
 
 def country_summary(lines: DataFrame, home_country: str = HOME_COUNTRY) -> DataFrame:

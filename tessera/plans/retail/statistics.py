@@ -21,6 +21,7 @@ from tessera.operators.ranking import null_safe_join
 from tessera.plans.retail import customers, revenue
 from tessera.plans.retail.lines import HOME_COUNTRY, LINEAGE, is_sale, sales_lines
 from tessera.plans.retail.profiling import drop_duplicate_extras
+from tessera.session import freeze
 
 #: Significance level of the hypothesis tests.
 ALPHA = 0.05
@@ -191,15 +192,16 @@ def chi_square(lines: DataFrame, home_country: str = HOME_COUNTRY) -> DataFrame:
 
 def retail_hypotheses(lines: DataFrame, alpha: float = ALPHA) -> DataFrame:
     """Four rows: H1 year-over-year, H2 month effect, H3 home vs other, H4 home vs cancellation."""
+    orders = freeze(complete_orders(lines))
     h1 = wilcoxon_signed_rank(lines).select(
         F.lit("H1").alias("hypothesis"), F.lit("wilcoxon_signed_rank").alias("test"),
         F.col("w").alias("statistic"), "p_value", F.col("rank_biserial").alias("effect"),
     )
-    h2 = kruskal_wallis(lines).select(
+    h2 = rt.kruskal_wallis(orders.withColumn("calendar_month", F.month("month")), "revenue", "calendar_month").select(
         F.lit("H2").alias("hypothesis"), F.lit("kruskal_wallis").alias("test"),
         F.col("h").alias("statistic"), "p_value", F.col("epsilon_squared").alias("effect"),
     )
-    h3 = mann_whitney(lines).select(
+    h3 = rt.mann_whitney(orders, "revenue", F.col("is_home")).select(
         F.lit("H3").alias("hypothesis"), F.lit("mann_whitney").alias("test"),
         F.col("u").alias("statistic"), "p_value", F.col("delta").alias("effect"),
     )
@@ -278,7 +280,8 @@ def sensitivity_table(lines: DataFrame, home_country: str = HOME_COUNTRY) -> Dat
         F.sum(F.when(sale & (F.col("country") == F.lit(home_country)), amount)).cast("double").alias("_home"),
         (-F.coalesce(F.sum(F.when(amount < 0, amount)), F.lit(0))).cast("double").alias("_neg"),
     )
-    cust_orders = (
+    # Customer and product totals per scenario feed several ranked measures: materialise them once.
+    cust_orders = freeze(
         tagged.where(sale & F.col("customer_id").isNotNull())
         .groupBy(*by, "customer_id", "order_key")
         .agg(F.sum("amount").alias("amount"))
@@ -290,7 +293,7 @@ def sensitivity_table(lines: DataFrame, home_country: str = HOME_COUNTRY) -> Dat
     )
     g = cc.gini(cust_orders, "revenue", by).select(*by, F.col("gini").alias("customer_gini"))
     t = cc.top_shares(cust_orders, "revenue", 0.1, None, by).select(*by, F.col("top_fraction_share").alias("top_10pct_customer_share"))
-    prod = tagged.where(sale).groupBy(*by, "stock_code").agg(F.sum("amount").cast("double").alias("revenue"))
+    prod = freeze(tagged.where(sale).groupBy(*by, "stock_code").agg(F.sum("amount").cast("double").alias("revenue")))
     tp = cc.top_shares(prod, "revenue", None, 10, by).select(*by, F.col("top_k_share").alias("top_10_stockcode_share"))
     wide = basic
     for part in (g, t, tp, repeat):
