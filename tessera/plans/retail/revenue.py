@@ -19,6 +19,7 @@ from tessera.operators.ranking import row_positions
 from tessera.plans.retail.lines import (
     HOME_COUNTRY,
     customer_lines,
+    is_sale,
     sales_lines,
     sheet_rank,
     with_partial_flag,
@@ -231,17 +232,16 @@ def retail_kpis(
     partial_months: Sequence[date] | None = None,
 ) -> DataFrame:
     """Ten headline KPIs as (kpi, value, value_text, unit) rows."""
-    all_lines = lines.agg(
-        F.sum("amount").cast("double").alias("net_value"),
-        F.sum(F.when(F.col("amount") < 0, F.col("amount"))).cast("double").alias("negative_value"),
-    )
-    sales_agg = order_month_grain(lines).groupBy().agg(
-        F.sum("amount").cast("double").alias("gross"),
-        F.countDistinct("order_key").alias("orders"),
-    )
-    home = sales_lines(lines).agg(
-        F.sum(F.when(F.col("country") == F.lit(home_country), F.col("amount"))).cast("double").alias("home_revenue")
-    )
+    # One pass over the lines for every additive total; distinct orders come
+    # from the order-grain pre-aggregate so no line is expanded.
+    sale = is_sale()
+    amount = F.col("amount")
+    totals = lines.agg(
+        F.sum(amount).cast("double").alias("net_value"),
+        F.sum(F.when(amount < 0, amount)).cast("double").alias("negative_value"),
+        F.sum(F.when(sale, amount)).cast("double").alias("gross"),
+        F.sum(F.when(sale & (F.col("country") == F.lit(home_country)), amount)).cast("double").alias("home_revenue"),
+    ).crossJoin(order_month_grain(lines).agg(F.countDistinct("order_key").alias("orders")))
     per_customer = (
         customer_lines(lines)
         .groupBy("customer_id", "order_key")
@@ -261,9 +261,7 @@ def retail_kpis(
         .select(F.col("month").alias("peak_month"), F.col("revenue").alias("peak_revenue"))
     )
     peak_row = peak.groupBy().agg(F.first("peak_month").alias("peak_month"), F.first("peak_revenue").alias("peak_revenue"))
-    one = (
-        all_lines.crossJoin(sales_agg).crossJoin(home).crossJoin(cust).crossJoin(peak_row)
-    )
+    one = totals.crossJoin(cust).crossJoin(peak_row)
     g = F.col("gross")
 
     def ratio(num: F.Column, den: F.Column) -> F.Column:

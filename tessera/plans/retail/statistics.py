@@ -269,9 +269,15 @@ def sensitivity_table(lines: DataFrame, home_country: str = HOME_COUNTRY) -> Dat
     share metric by more than 0.01 absolute, against the baseline; a zero or
     missing baseline value skips that metric.
     """
-    tagged = scenario_lines(lines)
     by = ["scenario"]
-    sale = is_sale()
+    # The three scenario copies, narrowed to what the metrics read, are
+    # materialised once; every metric below reads this instead of the lines.
+    tagged = freeze(
+        scenario_lines(lines).select(
+            "scenario", "customer_id", "order_key", "stock_code", "country", "amount", is_sale().alias("_sale")
+        )
+    )
+    sale = F.col("_sale")
     amount = F.col("amount")
     basic = tagged.groupBy(*by).agg(
         F.count(F.lit(1)).cast("double").alias("rows_raw"),
@@ -280,8 +286,7 @@ def sensitivity_table(lines: DataFrame, home_country: str = HOME_COUNTRY) -> Dat
         F.sum(F.when(sale & (F.col("country") == F.lit(home_country)), amount)).cast("double").alias("_home"),
         (-F.coalesce(F.sum(F.when(amount < 0, amount)), F.lit(0))).cast("double").alias("_neg"),
     )
-    # Customer and product totals per scenario feed several ranked measures: materialise them once.
-    cust_orders = freeze(
+    cust_orders = (
         tagged.where(sale & F.col("customer_id").isNotNull())
         .groupBy(*by, "customer_id", "order_key")
         .agg(F.sum("amount").alias("amount"))
@@ -293,7 +298,7 @@ def sensitivity_table(lines: DataFrame, home_country: str = HOME_COUNTRY) -> Dat
     )
     g = cc.gini(cust_orders, "revenue", by).select(*by, F.col("gini").alias("customer_gini"))
     t = cc.top_shares(cust_orders, "revenue", 0.1, None, by).select(*by, F.col("top_fraction_share").alias("top_10pct_customer_share"))
-    prod = freeze(tagged.where(sale).groupBy(*by, "stock_code").agg(F.sum("amount").cast("double").alias("revenue")))
+    prod = tagged.where(sale).groupBy(*by, "stock_code").agg(F.sum("amount").cast("double").alias("revenue"))
     tp = cc.top_shares(prod, "revenue", None, 10, by).select(*by, F.col("top_k_share").alias("top_10_stockcode_share"))
     wide = basic
     for part in (g, t, tp, repeat):
