@@ -229,7 +229,7 @@ def flow_blocks(edges: DataFrame) -> DataFrame:
     return per_block.select(
         "block",
         "movers",
-        (F.col("movers") / F.sum("movers").over(everything)).alias("share"),
+        F.when(F.sum("movers").over(everything) != 0, F.col("movers") / F.sum("movers").over(everything)).alias("share"),
         F.row_number().over(ranked).cast("int").alias("rank"),
     )
 

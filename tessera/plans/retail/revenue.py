@@ -139,7 +139,7 @@ def country_summary(lines: DataFrame, home_country: str = HOME_COUNTRY) -> DataF
         F.col("amount").cast("double").alias("revenue"),
         "orders",
         "units",
-        (F.col("amount").cast("double") / F.sum(F.col("amount").cast("double")).over(everything)).alias("share"),
+        F.when(F.sum(F.col("amount")).over(everything) != 0, F.col("amount").cast("double") / F.sum(F.col("amount").cast("double")).over(everything)).alias("share"),
         F.row_number().over(by_revenue).cast("int").alias("rank"),
         F.when(is_other, F.row_number().over(ex_home)).cast("int").alias("rank_ex_home"),
     )
@@ -184,7 +184,7 @@ def product_summary(lines: DataFrame) -> DataFrame:
         F.col("amount").cast("double").alias("revenue"),
         "units",
         "orders",
-        (F.col("amount").cast("double") / F.col("_total")).alias("share"),
+        F.when(F.col("_total") != 0, F.col("amount").cast("double") / F.col("_total")).alias("share"),
         "description",
         label.alias("label"),
         F.col("rank").cast("int").alias("rank"),
