@@ -149,8 +149,12 @@ def exact_percentiles(
     do.  Works on value counts, so memory per task does not depend on group
     size.  Returns one row per group with one column per entry of ``probs``.
     """
+    return percentiles_from_counts(value_counts(df, value, by), probs, by)
+
+
+def percentiles_from_counts(vc: DataFrame, probs: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
+    """:func:`exact_percentiles` from a :func:`value_counts` table (``_x``, ``_w``)."""
     by = list(by)
-    vc = value_counts(df, value, by)
     cum = cumulative_counts(vc, by)
     # Sizes come from the checkpointed ranks, not from a second pass over the input.
     sizes = cum.groupBy(*by).agg(F.sum("_w").alias("_n"))

@@ -152,3 +152,21 @@ def with_partial_flag(
     return joined.withColumn(out, F.coalesce(flag, F.lit(False))).drop(
         "first_month", "last_month"
     )
+
+
+def register_views(lines: DataFrame, prefix: str = "") -> list[str]:
+    """Register the populations as temporary views for SQL users.
+
+    Views: ``lines`` (every normalised line), ``sales_analysis`` (sales
+    lines), ``customer_analysis`` (identified-customer sales) and ``returns``
+    (flagged lines).  Returns the registered names.
+    """
+    views = {
+        "lines": lines,
+        "sales_analysis": sales_lines(lines),
+        "customer_analysis": customer_lines(lines),
+        "returns": lines.where(F.col("is_flagged")),
+    }
+    for name, df in views.items():
+        df.createOrReplaceTempView(prefix + name)
+    return [prefix + name for name in views]

@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.ranking import exact_percentiles
+from tessera.operators.ranking import percentiles_from_counts, value_counts
 from tessera.plans.retail.lines import (
     BUSINESS_KEY,
     LINEAGE,
@@ -24,6 +24,7 @@ from tessera.plans.retail.lines import (
     sheet_rank,
     with_partial_flag,
 )
+from tessera.session import freeze
 
 #: Business key without description and country.
 CORE_KEY = ["invoice", "stock_code", "quantity", "invoice_date", "price", "customer_id"]
@@ -241,14 +242,29 @@ def distribution_summary(lines: DataFrame) -> DataFrame:
         .select(F.lit("customer_revenue").alias("series"), "v")
     )
     series = line_series.unionByName(customer)
-    moments = series.groupBy("series").agg(
-        F.count("v").alias("n"),
-        F.avg("v").alias("mean"),
-        F.stddev_samp("v").alias("std"),
-        F.min("v").alias("min"),
-        F.max("v").alias("max"),
+    # Everything below reads the distinct values of each series with their
+    # multiplicity: one pass over the lines, and a table far smaller than them.
+    vc = freeze(value_counts(series, "v", ["series"]))
+    x, w = F.col("_x"), F.col("_w").cast("double")
+    first = vc.groupBy("series").agg(
+        F.sum("_w").alias("n"),
+        (F.sum(x * w) / F.sum(w)).alias("mean"),
+        F.min(x).alias("min"),
+        F.max(x).alias("max"),
     )
-    pct = exact_percentiles(series, "v", ALL_PERCENTILES, by=["series"])
+    # Second pass for a numerically stable sample variance: sum of w (x - mean)^2.
+    spread = vc.join(first.select("series", "mean"), "series").groupBy("series").agg(
+        F.sum(w * (x - F.col("mean")) * (x - F.col("mean"))).alias("_ss")
+    )
+    moments = first.join(spread, "series").select(
+        "series",
+        F.col("n").cast("long").alias("n"),
+        "mean",
+        F.when(F.col("n") >= 2, F.sqrt(F.col("_ss") / (F.col("n") - 1))).alias("std"),
+        "min",
+        "max",
+    )
+    pct = percentiles_from_counts(vc, ALL_PERCENTILES, by=["series"])
     joined = moments.join(pct, "series", "left")
     is_customer = F.col("series") == "customer_revenue"
     cols = []

@@ -69,3 +69,22 @@ def test_resume_skips_loaded_files_and_replace_hides_history(spark):
     assert [r["load_id"] for r in replaced] == [3]
     assert landing.read_landed(spark, target).count() == 1
     assert landing.current_audit(spark, target).count() == 1
+
+
+def test_profile_load_writes_nothing(spark):
+    lines, blobs = _lines_and_blobs(spark)
+    rows = {r["source_file_name"]: r for r in landing.profile_load(lines, blobs).collect()}
+    assert rows["a.xlsx"]["expected_row_count"] == 3 and rows["a.xlsx"]["status"] == "profiled"
+    assert rows["b.xlsx"]["loaded_row_count"] is None
+
+
+def test_population_views(spark):
+    from tessera.plans.retail.lines import normalize_lines, register_views
+
+    lines = normalize_lines(spark.read.parquet(f"{data_dir('sf0.001')}/invoice_lines.parquet"))
+    names = register_views(lines, prefix="t_")
+    assert names == ["t_lines", "t_sales_analysis", "t_customer_analysis", "t_returns"]
+    n_sales = spark.sql("SELECT count(*) AS n FROM t_sales_analysis").collect()[0]["n"]
+    assert n_sales == lines.where("quantity > 0").where("price > 0").where("NOT is_flagged").where(
+        "invoice IS NOT NULL AND stock_code IS NOT NULL AND invoice_date IS NOT NULL"
+    ).count()

@@ -1,0 +1,29 @@
+"""The range-partitioned order path (used above the single-task bound) gives the same answers."""
+
+from __future__ import annotations
+
+import pytest
+
+from conftest import compare_with_sql, data_dir
+from tessera.plans.retail import jobs
+from tessera.plans.retail import sql as ref
+
+CASES = [
+    ("quintile_score", ["customer_id"]),
+    ("rfm_segments", ["customer_id"]),
+    ("segment_summary", ["segment"]),
+    ("product_summary", ["stock_code"]),
+    ("distribution_summary", ["series"]),
+    ("lorenz_curve", ["i"]),
+    ("trim_top_fraction", ["customer_id"]),
+    ("gini", None),
+    ("top_share", None),
+    ("cohort_matrix", ["cohort"]),
+]
+
+
+@pytest.mark.parametrize("name,key", CASES, ids=[c[0] for c in CASES])
+def test_range_path_matches_sql(spark, monkeypatch, name, key):
+    monkeypatch.setattr("tessera.operators.ranking.SINGLE_TASK_ROWS", 0)
+    d = data_dir("odd")
+    compare_with_sql(getattr(jobs, name)(spark, d), getattr(ref, f"{name.upper()}_SQL"), d, key=key, rel=1e-7)
