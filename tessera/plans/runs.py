@@ -17,7 +17,7 @@ from tessera.plans import reports
 from tessera.plans.migration import checks, flows, tidy
 from tessera.plans.retail import customers, profiling, revenue, statistics
 from tessera.plans.retail.lines import normalize_lines
-from tessera.session import checkpoint_dir
+from tessera.session import checkpoint_dir, freeze
 from tessera.sources.tables import read_table
 
 #: KPI cards of the public summary, per domain.
@@ -36,10 +36,10 @@ def output_folder(spark: SparkSession, name: str, base: str | None = None) -> st
 # Retail ------------------------------------------------------------------------------
 
 
-def retail_documents(lines: DataFrame) -> DataFrame:
-    """The retail summary document: KPIs, populations, returns, concentration, tests, scenarios, segments."""
-    rfm = customers.rfm_segments(lines)
-    parts = {
+def retail_parts(lines: DataFrame) -> dict[str, DataFrame]:
+    """The retail result tables a summary publishes; RFM scores are materialised once."""
+    rfm = freeze(customers.rfm_segments(lines))
+    return {
         "kpis": revenue.retail_kpis(lines),
         "populations": profiling.population_funnel(lines),
         "returns": statistics.return_concentration(lines),
@@ -49,7 +49,11 @@ def retail_documents(lines: DataFrame) -> DataFrame:
         "segments": customers.segment_summary(rfm),
         "actions": customers.action_summary(rfm),
     }
-    return reports.document(parts, "retail")
+
+
+def retail_documents(lines: DataFrame, parts: dict[str, DataFrame] | None = None) -> DataFrame:
+    """The retail summary document: KPIs, populations, returns, concentration, tests, scenarios, segments."""
+    return reports.document(parts or retail_parts(lines), "retail")
 
 
 def retail_analysis_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -90,20 +94,28 @@ def export_tables(spark: SparkSession, folder: str, out: str | None = None) -> D
     return reports.export_tables(migration_result_tables(spark, folder), out or output_folder(spark, "migration-tables"))
 
 
-def migration_documents(spark: SparkSession, folder: str) -> DataFrame:
-    tables = migration_result_tables(spark, folder)
+def migration_documents(spark: SparkSession, folder: str, tables: dict[str, DataFrame] | None = None) -> DataFrame:
+    tables = tables or migration_result_tables(spark, folder)
     parts = {k: tables[k] for k in ("flow_kpis", "flow_hypotheses", "typology_summary", "region_priority", "flow_blocks", "top_routes")}
     parts["inflow_concentration"] = flows.inflow_concentration(tables["region_typology"])
     return reports.document(parts, "migration")
 
 
-def public_document(spark: SparkSession, folder: str) -> DataFrame:
+def public_document(
+    spark: SparkSession,
+    folder: str,
+    retail: dict[str, DataFrame] | None = None,
+    tables: dict[str, DataFrame] | None = None,
+) -> DataFrame:
     """The public subset: four cards per domain, segments, region profile, typology, six top routes."""
-    lines = normalize_lines(read_table(spark, folder, "invoice_lines"))
-    tables = migration_result_tables(spark, folder)
-    retail_cards = revenue.retail_kpis(lines).where(F.col("kpi").isin(*RETAIL_CARDS))
+    if retail is None:
+        lines = normalize_lines(read_table(spark, folder, "invoice_lines"))
+        rfm = customers.rfm_segments(lines)
+        retail = {"kpis": revenue.retail_kpis(lines), "segments": customers.segment_summary(rfm)}
+    tables = tables or migration_result_tables(spark, folder)
+    retail_cards = retail["kpis"].where(F.col("kpi").isin(*RETAIL_CARDS))
     migration_cards = tables["flow_kpis"].where(F.col("kpi").isin(*MIGRATION_CARDS)).drop("definition")
-    segments = customers.segment_summary(customers.rfm_segments(lines)).select(
+    segments = retail["segments"].select(
         "segment", "action", "customers", "revenue", "customer_share", "revenue_share", "order_rank"
     )
     profile = tables["region_age_profile"].where(F.col("gender") == "all").drop("gender")
@@ -120,9 +132,18 @@ def public_document(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summary_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The retail, migration and public summary documents as ``(document, json)`` rows."""
+    """The retail, migration and public summary documents as ``(document, json)`` rows.
+
+    Each result table is built once and shared by the documents that show it.
+    """
     lines = normalize_lines(read_table(spark, folder, "invoice_lines"))
-    return retail_documents(lines).unionByName(migration_documents(spark, folder)).unionByName(public_document(spark, folder))
+    retail = retail_parts(lines)
+    tables = migration_result_tables(spark, folder)
+    return (
+        retail_documents(lines, retail)
+        .unionByName(migration_documents(spark, folder, tables))
+        .unionByName(public_document(spark, folder, retail, tables))
+    )
 
 
 def migration_tidy_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
