@@ -12,15 +12,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import concentration as cc
 from tessera.operators import rank_tests as rt
 from tessera.operators.ranking import null_safe_join
 from tessera.plans.retail import customers, revenue
-from tessera.plans.retail.lines import HOME_COUNTRY, LINEAGE, is_sale, sales_lines
-from tessera.plans.retail.profiling import drop_duplicate_extras
+from tessera.plans.retail.lines import BUSINESS_KEY, HOME_COUNTRY, is_sale, sales_lines, sheet_rank
 from tessera.session import freeze
 
 #: Significance level of the hypothesis tests.
@@ -50,6 +49,12 @@ def top_share(lines: DataFrame, fraction: float = 0.1, k: int = 10) -> DataFrame
     )
 
 
+def customer_concentration(lines: DataFrame, fraction: float = 0.1, k: int = 10) -> DataFrame:
+    """One row: n, total, Gini and top shares of identified-customer revenue, from one ranking."""
+    out = cc.concentration(customers.customer_revenue(lines), "revenue", fraction, k)
+    return out.select("n", F.coalesce(F.col("total"), F.lit(0.0)).alias("total"), "gini", "top_fraction_share", "top_k_share")
+
+
 def herfindahl(lines: DataFrame) -> DataFrame:
     cust = customers.customer_revenue(lines).select(F.lit("customer").alias("entity"), "revenue")
     prod = product_revenue(lines).select(F.lit("product").alias("entity"), "revenue")
@@ -138,12 +143,26 @@ def return_concentration(lines: DataFrame) -> DataFrame:
         .agg((-F.coalesce(F.sum(F.when(value < 0, value)), F.lit(0))).cast("double").alias("return_value"))
         .where(F.col("return_value") > 0)
     )
-    g_all = cc.gini(per_customer, "return_value").select(F.col("gini").alias("customer_gini_all"), F.col("total").alias("total_return_value"))
-    g_ret = cc.gini(returning, "return_value").select(F.col("gini").alias("customer_gini_returning"))
-    t_ret = cc.top_shares(returning, "return_value", 0.1, None).select(F.col("top_fraction_share").alias("top10pct_share_returning"))
-    g_prod = cc.gini(per_product, "return_value").select(F.col("gini").alias("product_gini"))
-    t_prod = cc.top_shares(per_product, "return_value", None, 10).select(F.col("top_k_share").alias("product_top10_share"))
-    one = g_all.crossJoin(g_ret).crossJoin(t_ret).crossJoin(g_prod).crossJoin(t_prod)
+    # The three populations are tagged and measured in one grouped call, so
+    # they share one ranking; the three result rows are folded into one.
+    populations = (
+        per_customer.select(F.lit("all").alias("_pop"), "return_value")
+        .unionByName(returning.select(F.lit("returning").alias("_pop"), "return_value"))
+        .unionByName(per_product.select(F.lit("product").alias("_pop"), "return_value"))
+    )
+    measured = cc.concentration(populations, "return_value", 0.1, 10, by=["_pop"], every_group=False)
+
+    def pick(pop: str, col: str) -> F.Column:
+        return F.max(F.when(F.col("_pop") == pop, F.col(col)))
+
+    one = measured.agg(
+        pick("all", "gini").alias("customer_gini_all"),
+        pick("returning", "gini").alias("customer_gini_returning"),
+        pick("returning", "top_fraction_share").alias("top10pct_share_returning"),
+        pick("product", "gini").alias("product_gini"),
+        pick("product", "top_k_share").alias("product_top10_share"),
+        F.coalesce(pick("all", "total"), F.lit(0.0)).alias("total_return_value"),
+    )
     metrics = [
         "customer_gini_all",
         "customer_gini_returning",
@@ -246,20 +265,53 @@ SHARE_METRICS = (
 )
 
 
-def scenario_lines(lines: DataFrame) -> DataFrame:
-    """Lines tagged with a ``scenario`` column, once per scenario they belong to.
+def scenario_grain(lines: DataFrame) -> DataFrame:
+    """Lines reduced to (business key, sheet) grain with one weight per scenario.
 
-    The duplicate-dropped scenario keeps the first line of each business-key
-    group, found by a map-side ``min`` and a join on the unique lineage, so a
-    large group of copies never lands in one task.
+    Every metric of the sensitivity table is a weighted sum, so a scenario is
+    a weight on each distinct (business columns, sheet) row: ``baseline``
+    counts its copies, ``drop_duplicate_extras`` counts 1 on the row holding
+    the first line in source order of its business-key group and 0 elsewhere,
+    and ``exclude_flag_mismatch`` counts its copies when the cancellation and
+    negative-quantity flags agree.  Rows with weight 0 are dropped.
+
+    The first aggregation combines map-side, so a group of copies holding a
+    third of all lines costs one partial row per task; the window that finds
+    each group's first sheet then sees at most one row per sheet of a group.
     """
-    firsts = drop_duplicate_extras(lines).select(*LINEAGE)
-    base = lines.withColumn("scenario", F.lit("baseline"))
-    deduped = lines.join(firsts, LINEAGE, "left_semi").withColumn("scenario", F.lit("drop_duplicate_extras"))
-    no_mismatch = lines.where(F.col("is_cancelled") == F.col("is_negative_quantity")).withColumn(
-        "scenario", F.lit("exclude_flag_mismatch")
+    first = F.min(
+        F.struct(
+            F.col("source_file").alias("f"),
+            sheet_rank(F.col("source_sheet")).alias("s"),
+            F.col("source_sheet").alias("sheet"),
+            F.col("source_row_number").alias("r"),
+        )
+    )
+    # Columns derived from the business columns and the sheet are equal
+    # within a group, so any value of the group is the value.
+    derived = ["order_key", "amount", "is_cancelled", "is_negative_quantity", "_sale"]
+    by_sheet = lines.withColumn("_sale", is_sale()).groupBy(*BUSINESS_KEY, "source_sheet").agg(
+        F.count(F.lit(1)).alias("_copies"),
+        first.alias("_first"),
+        *[F.any_value(c).alias(c) for c in derived],
+    )
+    group = Window.partitionBy(*BUSINESS_KEY)
+    by_sheet = by_sheet.withColumn("_is_first", F.col("_first") == F.min("_first").over(group))
+    is_first = F.col("_is_first")
+    copies = F.col("_copies")
+    weights = F.array(
+        F.struct(F.lit("baseline").alias("scenario"), copies.alias("weight")),
+        F.struct(F.lit("drop_duplicate_extras").alias("scenario"), F.when(is_first, 1).otherwise(0).cast("long").alias("weight")),
+        F.struct(
+            F.lit("exclude_flag_mismatch").alias("scenario"),
+            F.when(F.col("is_cancelled") == F.col("is_negative_quantity"), copies).otherwise(0).cast("long").alias("weight"),
+        ),
+    )
+    return (
+        by_sheet.select("customer_id", "stock_code", "country", *derived, F.explode(weights).alias("_w"))
+        .select("_w.scenario", "customer_id", "order_key", "stock_code", "country", "amount", "_sale", F.col("_w.weight").alias("weight"))
+        .where(F.col("weight") > 0)
     )
-    return base.unionByName(deduped).unionByName(no_mismatch)
 
 
 def sensitivity_table(lines: DataFrame, home_country: str = HOME_COUNTRY) -> DataFrame:
@@ -270,38 +322,43 @@ def sensitivity_table(lines: DataFrame, home_country: str = HOME_COUNTRY) -> Dat
     missing baseline value skips that metric.
     """
     by = ["scenario"]
-    # The three scenario copies, narrowed to what the metrics read, are
-    # materialised once; every metric below reads this instead of the lines.
-    tagged = freeze(
-        scenario_lines(lines).select(
-            "scenario", "customer_id", "order_key", "stock_code", "country", "amount", is_sale().alias("_sale")
-        )
-    )
+    # The weighted grain of all three scenarios is materialised once; every
+    # metric below reads it instead of the lines.
+    tagged = freeze(scenario_grain(lines))
     sale = F.col("_sale")
+    weight = F.col("weight")
     amount = F.col("amount")
+    # Exact decimal line value times its weight (a count of lines).
+    value = amount * weight.cast("int")
     basic = tagged.groupBy(*by).agg(
-        F.count(F.lit(1)).cast("double").alias("rows_raw"),
-        F.count_if(sale).cast("double").alias("rows_sales"),
-        F.sum(F.when(sale, amount)).cast("double").alias("gross_sales"),
-        F.sum(F.when(sale & (F.col("country") == F.lit(home_country)), amount)).cast("double").alias("_home"),
-        (-F.coalesce(F.sum(F.when(amount < 0, amount)), F.lit(0))).cast("double").alias("_neg"),
+        F.sum(weight).cast("double").alias("rows_raw"),
+        F.coalesce(F.sum(F.when(sale, weight)), F.lit(0)).cast("double").alias("rows_sales"),
+        F.sum(F.when(sale, value)).cast("double").alias("gross_sales"),
+        F.sum(F.when(sale & (F.col("country") == F.lit(home_country)), value)).cast("double").alias("_home"),
+        (-F.coalesce(F.sum(F.when(amount < 0, value)), F.lit(0))).cast("double").alias("_neg"),
     )
     cust_orders = (
         tagged.where(sale & F.col("customer_id").isNotNull())
         .groupBy(*by, "customer_id", "order_key")
-        .agg(F.sum("amount").alias("amount"))
+        .agg(F.sum(value).alias("amount"))
         .groupBy(*by, "customer_id")
         .agg(F.sum("amount").cast("double").alias("revenue"), F.count(F.lit(1)).alias("orders"))
     )
     repeat = cust_orders.groupBy(*by).agg(
         (F.count_if(F.col("orders") >= 2) / F.count(F.lit(1))).alias("repeat_customer_rate")
     )
-    g = cc.gini(cust_orders, "revenue", by).select(*by, F.col("gini").alias("customer_gini"))
-    t = cc.top_shares(cust_orders, "revenue", 0.1, None, by).select(*by, F.col("top_fraction_share").alias("top_10pct_customer_share"))
-    prod = tagged.where(sale).groupBy(*by, "stock_code").agg(F.sum("amount").cast("double").alias("revenue"))
-    tp = cc.top_shares(prod, "revenue", None, 10, by).select(*by, F.col("top_k_share").alias("top_10_stockcode_share"))
+    prod = tagged.where(sale).groupBy(*by, "stock_code").agg(F.sum(value).cast("double").alias("revenue"))
+    # Customers and products of every scenario share one ranking.
+    entities = cust_orders.select(*by, F.lit("customer").alias("_entity"), "revenue").unionByName(
+        prod.select(*by, F.lit("product").alias("_entity"), "revenue")
+    )
+    measured = cc.concentration(entities, "revenue", 0.1, 10, [*by, "_entity"], every_group=False)
+    g = measured.where(F.col("_entity") == "customer").select(
+        *by, F.col("gini").alias("customer_gini"), F.col("top_fraction_share").alias("top_10pct_customer_share")
+    )
+    tp = measured.where(F.col("_entity") == "product").select(*by, F.col("top_k_share").alias("top_10_stockcode_share"))
     wide = basic
-    for part in (g, t, tp, repeat):
+    for part in (g, tp, repeat):
         wide = null_safe_join(wide, part, by, "left")
     gross = F.col("gross_sales")
     wide = wide.select(

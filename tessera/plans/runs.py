@@ -43,7 +43,7 @@ def retail_parts(lines: DataFrame) -> dict[str, DataFrame]:
         "kpis": revenue.retail_kpis(lines),
         "populations": profiling.population_funnel(lines),
         "returns": statistics.return_concentration(lines),
-        "concentration": statistics.gini(lines).crossJoin(statistics.top_share(lines).drop("n")),
+        "concentration": statistics.customer_concentration(lines),
         "hypotheses": statistics.retail_hypotheses(lines),
         "sensitivity": statistics.sensitivity_table(lines),
         "segments": customers.segment_summary(rfm),
