@@ -101,6 +101,11 @@ def invoice_rollup(
         F.min_by(F.col("country"), F.when(F.col("country").isNotNull(), order)).alias("country"),
         F.max("month").alias("_last_line_month"),
     )
+    return _rollup_orders(orders, home_country, partial_months)
+
+
+def _rollup_orders(orders: DataFrame, home_country: str, partial_months: Sequence[date] | None) -> DataFrame:
+    """Month, home-market and partial-month flags of per-order aggregates."""
     # The extremes of every order's line months are the sales bounds.
     bounds = orders.agg(
         F.trunc(F.min("first_ts"), "month").alias("first_month"), F.max("_last_line_month").alias("last_month")
@@ -113,7 +118,7 @@ def invoice_rollup(
         F.trunc("first_ts", "month").alias("month"),
         (F.col("country") == F.lit(home_country)).alias("is_home"),
     )
-    return with_partial_flag(out, lines, "month", "is_partial", partial_months, bounds=bounds)
+    return with_partial_flag(out, None, "month", "is_partial", partial_months, bounds=bounds)
 
 
 def country_summary(lines: DataFrame, home_country: str = HOME_COUNTRY) -> DataFrame:
@@ -333,6 +338,10 @@ def cancellation_orders(lines: DataFrame, home_country: str = HOME_COUNTRY) -> D
             F.min_by(F.col("country"), F.when(F.col("country").isNotNull(), order)).alias("country"),
         )
     )
+    return _market_of_orders(orders, home_country)
+
+
+def _market_of_orders(orders: DataFrame, home_country: str) -> DataFrame:
     return orders.where(F.col("country").isNotNull()).select(
         "order_key", (F.col("country") == F.lit(home_country)).alias("is_home"), "is_cancelled"
     )
@@ -340,9 +349,12 @@ def cancellation_orders(lines: DataFrame, home_country: str = HOME_COUNTRY) -> D
 
 def cancellation_rates(lines: DataFrame, home_country: str = HOME_COUNTRY) -> DataFrame:
     """Orders per (home market, cancelled) and the cancel rate within each market."""
-    counts = cancellation_orders(lines, home_country).groupBy("is_home", "is_cancelled").agg(
-        F.count(F.lit(1)).alias("orders")
-    )
+    return rates_of_orders(cancellation_orders(lines, home_country))
+
+
+def rates_of_orders(orders: DataFrame) -> DataFrame:
+    """The two-by-two order counts and cancel rates of :func:`cancellation_orders` rows."""
+    counts = orders.groupBy("is_home", "is_cancelled").agg(F.count(F.lit(1)).alias("orders"))
     # At most four rows.
     market = Window.partitionBy("is_home")
     return counts.select(
@@ -353,3 +365,80 @@ def cancellation_rates(lines: DataFrame, home_country: str = HOME_COUNTRY) -> Da
             "cancel_rate"
         ),
     )
+
+
+# One pass for the order-level tests ---------------------------------------------
+
+
+def order_month_parts(lines: DataFrame) -> DataFrame:
+    """Lines with an invoice pre-aggregated to (order, month), sales and all lines side by side.
+
+    Monthly sales revenue, the sales-order rollup and the cancellation orders
+    all re-aggregate this grain (see :func:`monthly_revenue_of_parts`,
+    :func:`invoice_rollup_of_parts` and :func:`cancellation_orders_of_parts`),
+    so a job needing all three reads the lines once.  "First" values are
+    ``min`` of (order key, value) structs, which combine map-side and give the
+    same row as ``min_by`` over the lines.
+    """
+    sale = is_sale()
+    country = F.col("country")
+    sale_order = F.struct(
+        F.col("invoice_date"),
+        F.col("invoice"),
+        F.col("stock_code"),
+        F.col("source_file"),
+        sheet_rank(F.col("source_sheet")),
+        F.col("source_sheet"),
+        F.col("source_row_number"),
+    )
+    any_order = F.struct(
+        F.col("source_file"), sheet_rank(F.col("source_sheet")), F.col("source_sheet"), F.col("source_row_number")
+    )
+    return (
+        lines.where(F.col("invoice").isNotNull())
+        .groupBy("order_key", "month")
+        .agg(
+            F.bool_or(sale).alias("has_sale"),
+            F.sum(F.when(sale, F.col("amount"))).alias("sale_amount"),
+            F.min(F.when(sale, F.col("invoice_date"))).alias("sale_first_ts"),
+            F.min(F.when(sale & country.isNotNull(), F.struct(sale_order.alias("k"), country.alias("c")))).alias("sale_country"),
+            F.bool_or("is_cancelled").alias("is_cancelled"),
+            F.min(F.when(country.isNotNull(), F.struct(any_order.alias("k"), country.alias("c")))).alias("any_country"),
+        )
+    )
+
+
+def monthly_revenue_of_parts(parts: DataFrame) -> DataFrame:
+    """Sales revenue per month with year, calendar month and the partial-month flag."""
+    monthly = parts.where(F.col("has_sale")).groupBy("month").agg(_money("sale_amount").alias("revenue"))
+    every_month = Window.partitionBy()
+    m = F.col("month")
+    return monthly.select(
+        "month",
+        F.year("month").alias("year"),
+        F.month("month").alias("calendar_month"),
+        "revenue",
+        ((m == F.min(m).over(every_month)) | (m == F.max(m).over(every_month))).alias("is_partial"),
+    )
+
+
+def invoice_rollup_of_parts(
+    parts: DataFrame, home_country: str = HOME_COUNTRY, partial_months: Sequence[date] | None = None
+) -> DataFrame:
+    """:func:`invoice_rollup` from :func:`order_month_parts`."""
+    orders = parts.where(F.col("has_sale")).groupBy("order_key").agg(
+        _money("sale_amount").alias("revenue"),
+        F.min("sale_first_ts").alias("first_ts"),
+        F.min("sale_country").getField("c").alias("country"),
+        F.max("month").alias("_last_line_month"),
+    )
+    return _rollup_orders(orders, home_country, partial_months)
+
+
+def cancellation_orders_of_parts(parts: DataFrame, home_country: str = HOME_COUNTRY) -> DataFrame:
+    """:func:`cancellation_orders` from :func:`order_month_parts`."""
+    orders = parts.groupBy("order_key").agg(
+        F.bool_or("is_cancelled").alias("is_cancelled"),
+        F.min("any_country").getField("c").alias("country"),
+    )
+    return _market_of_orders(orders, home_country)

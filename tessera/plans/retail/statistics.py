@@ -183,7 +183,10 @@ def return_concentration(lines: DataFrame) -> DataFrame:
 
 def wilcoxon_signed_rank(lines: DataFrame, earlier: int = 2021, later: int = 2022) -> DataFrame:
     """Signed-rank test of later-minus-earlier revenue over months complete in both years."""
-    pairs = revenue.yoy_pairs(revenue.monthly_sales(lines), earlier, later)
+    return _signed_rank_of_pairs(revenue.yoy_pairs(revenue.monthly_sales(lines), earlier, later))
+
+
+def _signed_rank_of_pairs(pairs: DataFrame) -> DataFrame:
     ratio = F.col("later_revenue") / F.col("earlier_revenue")
     return rt.wilcoxon_signed_rank(pairs.withColumn("_ratio", ratio), "diff", "_ratio")
 
@@ -210,9 +213,15 @@ def chi_square(lines: DataFrame, home_country: str = HOME_COUNTRY) -> DataFrame:
 
 
 def retail_hypotheses(lines: DataFrame, alpha: float = ALPHA) -> DataFrame:
-    """Four rows: H1 year-over-year, H2 month effect, H3 home vs other, H4 home vs cancellation."""
-    orders = freeze(complete_orders(lines))
-    h1 = wilcoxon_signed_rank(lines).select(
+    """Four rows: H1 year-over-year, H2 month effect, H3 home vs other, H4 home vs cancellation.
+
+    The lines are read once: the four tests re-aggregate one frozen
+    (order, month) grain.
+    """
+    parts = freeze(revenue.order_month_parts(lines))
+    orders = revenue.invoice_rollup_of_parts(parts).where(~F.col("is_partial"))
+    pairs = revenue.yoy_pairs(revenue.monthly_revenue_of_parts(parts))
+    h1 = _signed_rank_of_pairs(pairs).select(
         F.lit("H1").alias("hypothesis"), F.lit("wilcoxon_signed_rank").alias("test"),
         F.col("w").alias("statistic"), "p_value", F.col("rank_biserial").alias("effect"),
     )
@@ -224,7 +233,8 @@ def retail_hypotheses(lines: DataFrame, alpha: float = ALPHA) -> DataFrame:
         F.lit("H3").alias("hypothesis"), F.lit("mann_whitney").alias("test"),
         F.col("u").alias("statistic"), "p_value", F.col("delta").alias("effect"),
     )
-    h4 = chi_square(lines).select(
+    table = revenue.rates_of_orders(revenue.cancellation_orders_of_parts(parts))
+    h4 = rt.chi_square(table, "is_home", "is_cancelled", "orders").select(
         F.lit("H4").alias("hypothesis"), F.lit("chi_square").alias("test"),
         F.col("chi2").alias("statistic"), "p_value", F.col("v").alias("effect"),
     )
