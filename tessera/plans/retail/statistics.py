@@ -97,18 +97,19 @@ def concentration_report(
     trimmed = cc.trim_top_fraction(entities, "revenue", "key", trim, by=["entity"]).withColumn(
         "scope", F.lit("without_top_1pct")
     )
-    tagged = full.unionByName(trimmed)
+    # Materialised once: shares, Herfindahl and the bootstrap all read it.
+    tagged = freeze(full.unionByName(trimmed))
     by = ["entity", "scope"]
-    shares = cc.top_shares(tagged, "revenue", 0.1, top_n, by=by)
+    shares = cc.concentration(tagged, "revenue", 0.1, top_n, by=by)
     hhi = cc.herfindahl(tagged, "revenue", by=by).select(*by, "hhi")
-    boot = cc.bootstrap_ci(tagged, "revenue", "key", replicates=replicates, seed=seed, by=by)
+    boot = cc.bootstrap_ci(tagged, "revenue", "key", replicates=replicates, seed=seed, by=by, estimates=shares)
     g = boot.where(F.col("metric") == "gini").select(
         *by, F.col("estimate").alias("gini"), F.col("lower").alias("gini_lower"), F.col("upper").alias("gini_upper")
     )
     t = boot.where(F.col("metric") == "top_share").select(
         *by, F.col("lower").alias("top10pct_lower"), F.col("upper").alias("top10pct_upper")
     )
-    out = null_safe_join(null_safe_join(null_safe_join(shares, hhi, by), g, by, "left"), t, by, "left")
+    out = null_safe_join(null_safe_join(null_safe_join(shares.drop("gini"), hhi, by), g, by, "left"), t, by, "left")
     return out.select(
         *by,
         "n",
