@@ -31,10 +31,26 @@ def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def attach_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Add the columns of ``one_row`` (exactly one row, such as a global aggregate) to every row of ``df``.
+
+    The single row is broadcast (its size is one row by construction) and
+    joined without keys, so ``df`` streams through once, keeps its
+    partitioning and gains the row's columns; an empty ``one_row`` gives
+    nulls.  Unlike a scalar subquery, the row's plan stays in the same query,
+    so Spark reuses any shuffle it shares with ``df``.
+    """
+    return df.join(F.broadcast(one_row), how="left")
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` treating nulls as equal, keeping one copy of each key."""
+    """Join on ``keys`` treating nulls as equal, keeping one copy of each key.
+
+    Without keys, ``right`` must be one row (a global aggregate) and its
+    columns are attached to every row of ``left``.
+    """
     if not keys:
-        return left.crossJoin(F.broadcast(right)) if how == "inner" else left.join(right, how=how)
+        return attach_row(left, right)
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys], *[c for c in right.columns if c not in keys])
     cond = reduce(lambda a, b: a & b, [left[k].eqNullSafe(r[f"_r_{k}"]) for k in keys])
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])

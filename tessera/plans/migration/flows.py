@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import rank_tests as rt
+from tessera.operators.ranking import attach_row
 from tessera.plans.migration.regions import (
     CAPITAL_CITY,
     CAPITAL_SIDOS,
@@ -329,7 +330,8 @@ def flow_kpis(
         F.first("total_movers").alias("total_movers"),
         F.first("youth_movers").alias("youth_movers"),
         F.first("youth_share").alias("youth_share"),
-    ).crossJoin(prev.groupBy().agg(F.first("_prev").alias("_prev")))
+    )
+    one = attach_row(one, prev.groupBy().agg(F.first("_prev").alias("_prev")))
     inter = inter_region_edges(od_movers, year).agg(F.sum("movers").cast("long").alias("inter_movers"))
     typ = region_typology(sido_age_net, year)
     cap = typ.agg(
@@ -338,7 +340,7 @@ def flow_kpis(
         F.max("youth_net").alias("top_youth"),
         F.max(F.when(F.col("sido") == CAPITAL_CITY, F.col("youth_net"))).alias("seoul_youth"),
     )
-    all_ = one.crossJoin(inter).crossJoin(cap)
+    all_ = attach_row(attach_row(one, inter), cap)
     rows = [
         ("total_movers", F.col("total_movers"), None, "persons", "Movers of all ages in the snapshot year"),
         ("movers_change", F.col("total_movers") - F.col("_prev"), None, "persons", "Total movers minus the previous year's"),

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.ranking import attach_row
+
 #: The seventeen provinces (sido), in the statistical office's order.
 SIDOS = (
     "서울",
@@ -95,7 +97,7 @@ def conform_region_dimension(regions: DataFrame) -> DataFrame:
         & (F.col("_expected_names") == n)
         & (F.col("_codes") == n)
     )
-    return rows.crossJoin(F.broadcast(summary.select(set_ok.alias("set_ok")))).select(
+    return attach_row(rows, summary.select(set_ok.alias("set_ok"))).select(
         "code2", "sido", "name_eng", "geometry", "in_expected", "set_ok"
     )
 
@@ -112,8 +114,8 @@ def validated_region_join(regions: DataFrame, measures: DataFrame) -> DataFrame:
     m_dups = measures.groupBy("sido").agg(F.count(F.lit(1)).alias("_n")).agg(F.count_if(F.col("_n") > 1).alias("_m_dups"))
     joined = dim.join(measures.select("sido", "type", "youth_net").withColumn("_has", F.lit(True)), "sido", "left")
     missing = joined.agg(F.count_if(F.col("_has").isNull()).alias("_missing"))
-    checks = dim_dups.crossJoin(m_dups).crossJoin(missing)
-    guarded = joined.crossJoin(F.broadcast(checks))
+    checks = attach_row(attach_row(dim_dups, m_dups), missing)
+    guarded = attach_row(joined, checks)
     guarded = fail_unless(guarded, F.col("_dim_dups") == 0, "region dimension has a duplicate region")
     guarded = fail_unless(guarded, F.col("_m_dups") == 0, "regional measures have a duplicate region")
     guarded = fail_unless(guarded, F.col("_missing") == 0, "a region of the dimension has no measure")

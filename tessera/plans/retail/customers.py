@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.ranking import exact_percentiles, null_safe_join, row_positions
+from tessera.operators.ranking import attach_row, exact_percentiles, null_safe_join, row_positions
 from tessera.plans.retail.lines import customer_lines, with_partial_flag
 
 #: RFM segments, tested in this order; the first match wins.
@@ -129,7 +129,7 @@ def with_quintile_score(
     tmp_rank = rank_col or f"_rank_{score_col}"
     ranked = row_positions(df, [F.col(value).asc_nulls_first(), F.col(key).asc_nulls_first()], name=tmp_rank)
     size = ranked.agg(F.count(F.lit(1)).alias("_n"))
-    joined = ranked.crossJoin(F.broadcast(size))
+    joined = attach_row(ranked, size)
     n = F.col("_n")
     score = quintile_score_expr(F.col(tmp_rank), n)
     if reverse:
@@ -185,7 +185,7 @@ def rfm_segments(lines: DataFrame) -> DataFrame:
     snapshot = customer_lines(lines).agg(
         (F.max("invoice_date") + F.expr("INTERVAL 1 DAY")).alias("snapshot")
     )
-    base = summary.crossJoin(F.broadcast(snapshot)).select(
+    base = attach_row(summary, snapshot).select(
         "customer_id",
         F.expr("timestampdiff(DAY, last_purchase, snapshot)").cast("int").alias("recency_days"),
         F.col("orders").alias("frequency"),
@@ -317,6 +317,6 @@ def cohort_matrix(retention: DataFrame, periods: int = 6) -> DataFrame:
     med = exact_percentiles(p1, "retention", {"median_p1": 0.5}, by=["_g"]).agg(
         F.max("median_p1").alias("median_p1")
     )
-    return wide.crossJoin(F.broadcast(med)).select(
+    return attach_row(wide, med).select(
         "cohort", *[F.col(str(p)).cast("double").alias(f"p{p}") for p in range(periods + 1)], "median_p1"
     )

@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import clean_text
+from tessera.operators.ranking import attach_row
 
 #: Home market of the retail business.
 HOME_COUNTRY = "United Kingdom"
@@ -147,7 +148,7 @@ def with_partial_flag(
         return df.withColumn(out, flag)
     if bounds is None:
         bounds = sales_month_bounds(lines)
-    joined = df.crossJoin(F.broadcast(bounds))
+    joined = attach_row(df, bounds)
     flag = (m == F.col("first_month")) | (m == F.col("last_month"))
     return joined.withColumn(out, F.coalesce(flag, F.lit(False))).drop(
         "first_month", "last_month"

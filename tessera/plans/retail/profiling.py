@@ -14,7 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.ranking import percentiles_from_counts, value_counts
+from tessera.operators.ranking import attach_row, percentiles_from_counts, value_counts
 from tessera.plans.retail.lines import (
     BUSINESS_KEY,
     LINEAGE,
@@ -122,7 +122,7 @@ def time_coverage(raw: DataFrame) -> DataFrame:
         F.max("invoice_date").alias("last_ts"),
     )
     table = raw.agg(F.count(F.lit(1)).alias("total_rows"), F.countDistinct("country").alias("countries"))
-    return per_month.crossJoin(F.broadcast(table)).select(
+    return attach_row(per_month, table).select(
         "month",
         "rows",
         "first_ts",
@@ -343,7 +343,7 @@ def quality_gate_checks(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("customer_id").isNotNull()).alias("customer_rows"),
     )
     cust_agg = customer_lines(lines).agg(F.count_if(F.col("customer_id").isNull()).alias("v_identified"))
-    one = sales_agg.crossJoin(cust_agg)
+    one = attach_row(sales_agg, cust_agg)
     checks = [
         ("sales_positive", F.col("v_positive")),
         ("sales_dated", F.col("v_dated")),

@@ -15,7 +15,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.ranking import row_positions
+from tessera.operators.ranking import attach_row, row_positions
 from tessera.plans.retail.lines import (
     HOME_COUNTRY,
     customer_lines,
@@ -174,7 +174,7 @@ def product_summary(lines: DataFrame) -> DataFrame:
         F.min_by("description", F.struct((-F.col("n")).alias("k"), F.col("description"))).alias("description")
     )
     total = per_product.agg(F.sum("amount").cast("double").alias("_total"))
-    joined = per_product.join(top_desc, "stock_code", "left").crossJoin(F.broadcast(total))
+    joined = attach_row(per_product.join(top_desc, "stock_code", "left"), total)
     ranked = row_positions(
         joined, [F.col("amount").desc(), F.col("stock_code").asc_nulls_last()], name="rank"
     )
@@ -241,12 +241,15 @@ def retail_kpis(
     # from the order-grain pre-aggregate so no line is expanded.
     sale = is_sale()
     amount = F.col("amount")
-    totals = lines.agg(
-        F.sum(amount).cast("double").alias("net_value"),
-        F.sum(F.when(amount < 0, amount)).cast("double").alias("negative_value"),
-        F.sum(F.when(sale, amount)).cast("double").alias("gross"),
-        F.sum(F.when(sale & (F.col("country") == F.lit(home_country)), amount)).cast("double").alias("home_revenue"),
-    ).crossJoin(order_month_grain(lines).agg(F.countDistinct("order_key").alias("orders")))
+    totals = attach_row(
+        lines.agg(
+            F.sum(amount).cast("double").alias("net_value"),
+            F.sum(F.when(amount < 0, amount)).cast("double").alias("negative_value"),
+            F.sum(F.when(sale, amount)).cast("double").alias("gross"),
+            F.sum(F.when(sale & (F.col("country") == F.lit(home_country)), amount)).cast("double").alias("home_revenue"),
+        ),
+        order_month_grain(lines).agg(F.countDistinct("order_key").alias("orders")),
+    )
     per_customer = (
         customer_lines(lines)
         .groupBy("customer_id", "order_key")
@@ -266,7 +269,7 @@ def retail_kpis(
         .select(F.col("month").alias("peak_month"), F.col("revenue").alias("peak_revenue"))
     )
     peak_row = peak.groupBy().agg(F.first("peak_month").alias("peak_month"), F.first("peak_revenue").alias("peak_revenue"))
-    one = totals.crossJoin(cust).crossJoin(peak_row)
+    one = attach_row(attach_row(totals, cust), peak_row)
     g = F.col("gross")
 
     def ratio(num: F.Column, den: F.Column) -> F.Column:

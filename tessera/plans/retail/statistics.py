@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import concentration as cc
 from tessera.operators import rank_tests as rt
-from tessera.operators.ranking import null_safe_join
+from tessera.operators.ranking import attach_row, null_safe_join
 from tessera.plans.retail import customers, revenue
 from tessera.plans.retail.lines import BUSINESS_KEY, HOME_COUNTRY, is_sale, sales_lines, sheet_rank
 from tessera.session import freeze
@@ -385,7 +385,7 @@ def sensitivity_table(lines: DataFrame, home_country: str = HOME_COUNTRY) -> Dat
         F.when(gross != 0, F.col("_neg") / gross).alias("negative_to_gross"),
     )
     base = wide.where(F.col("scenario") == "baseline").select(*[F.col(m).alias(f"_b_{m}") for m in SCENARIO_METRICS])
-    joined = wide.crossJoin(F.broadcast(base))
+    joined = attach_row(wide, base)
     changes = []
     for m in SCENARIO_METRICS:
         b = F.col(f"_b_{m}")

@@ -13,6 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.ranking import attach_row
 from tessera.plans import reports
 from tessera.plans.migration import checks, flows, tidy
 from tessera.plans.retail import customers, profiling, revenue, statistics
@@ -178,7 +179,7 @@ def migration_reconcile_run(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "report_cells"),
     )
     gate = checked.agg(F.coalesce(F.bool_and("passed"), F.lit(False)).alias("publishable"))
-    return checked.crossJoin(F.broadcast(gate))
+    return attach_row(checked, gate)
 
 
 def migration_analysis_run(spark: SparkSession, folder: str, out: str | None = None, require_reconciled: bool = False) -> DataFrame:
