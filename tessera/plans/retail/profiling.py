@@ -253,7 +253,9 @@ def distribution_summary(lines: DataFrame) -> DataFrame:
         F.max(x).alias("max"),
     )
     # Second pass for a numerically stable sample variance: sum of w (x - mean)^2.
-    spread = vc.join(first.select("series", "mean"), "series").groupBy("series").agg(
+    # One mean per series (four rows): broadcast, so the value counts are not
+    # shuffled by a four-value key.
+    spread = vc.join(F.broadcast(first.select("series", "mean")), "series").groupBy("series").agg(
         F.sum(w * (x - F.col("mean")) * (x - F.col("mean"))).alias("_ss")
     )
     moments = first.join(spread, "series").select(
