@@ -96,25 +96,30 @@ def normalize_lines(raw: DataFrame) -> DataFrame:
     )
 
 
-def is_sale() -> Column:
-    """Predicate of the sales population over normalised lines (never null)."""
-    return F.coalesce(
+def _sale_conditions() -> Column:
+    return (
         F.col("invoice").isNotNull()
         & F.col("stock_code").isNotNull()
         & F.col("invoice_date").isNotNull()
         & (F.col("quantity") > 0)
         & (F.col("price") > 0)
-        & ~F.col("is_flagged"),
-        F.lit(False),
+        & ~F.col("is_flagged")
     )
 
 
+def is_sale() -> Column:
+    """Predicate of the sales population over normalised lines (never null)."""
+    return F.coalesce(_sale_conditions(), F.lit(False))
+
+
 def sales_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(is_sale())
+    # As a filter the bare conjunction is equivalent (null drops the row) and
+    # its conditions on raw columns reach the Parquet scan.
+    return lines.where(_sale_conditions())
 
 
 def customer_lines(lines: DataFrame) -> DataFrame:
-    return lines.where(is_sale() & F.col("customer_id").isNotNull())
+    return lines.where(_sale_conditions() & F.col("customer_id").isNotNull())
 
 
 def sales_month_bounds(lines: DataFrame) -> DataFrame:
