@@ -147,6 +147,7 @@ def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD) -> tuple
         .join(whole("b"), "b")
         .select("a", "b", _jaccard("a_text", "b_text").alias("similarity"))
         .where(F.col("similarity") >= threshold)
+        .distinct()
     )
     return copies, store(links, "near-links")
 
@@ -167,6 +168,10 @@ def duplicate_classes(documents: DataFrame) -> DataFrame:
 
 
 def keep_one_of_each(documents: DataFrame) -> DataFrame:
-    """The documents with the smallest id of their class; the columns stay."""
+    """The documents with the smallest id of their class; the columns stay.
+
+    Null texts are all kept, as nothing is known to equal them.  Rows that repeat a
+    ``doc_id`` stay or go together, and rows without a ``doc_id`` go.
+    """
     kept = duplicate_classes(documents).where("doc_id = class_id").select("doc_id")
     return documents.join(kept, "doc_id", "left_semi")

@@ -147,9 +147,6 @@ def fit_quality(labelled: DataFrame, seed: int = 0) -> QualityModel:
     Rows with a null are left out.  Without any labelled row every score is 0.5.
     """
     rows = labelled.select("statistics", F.col("label").cast("double").alias("label")).dropna()
-    summary = rows.agg(
-        Summarizer.metrics("count", "mean", "std").summary(array_to_vector("statistics")).alias("s")
-    ).first()["s"]
     rng = np.random.default_rng(seed)
     width = len(STATISTICS)
     model = QualityModel(
@@ -160,8 +157,11 @@ def fit_quality(labelled: DataFrame, seed: int = 0) -> QualityModel:
         np.zeros(FEATURES + 1),
         (np.array([0.0]), np.array([0.5])),
     )
-    if summary is None or not summary["count"]:
+    if rows.isEmpty():
         return model
+    summary = rows.agg(
+        Summarizer.metrics("mean", "std").summary(array_to_vector("statistics")).alias("s")
+    ).first()["s"]
     model.mean = summary["mean"].toArray()
     deviation = summary["std"].toArray()
     model.scale = np.where(deviation > 1e-9, deviation, 1)

@@ -105,7 +105,7 @@ def count_tokens(documents: DataFrame, model: Broadcast, chunk: int = CHUNK_CHAR
     result = own.where(~is_long).select("doc_id", "n_bytes", _whole_counts(model)("text").alias("n_tokens"))
     waiting = store(own.where(is_long), "long-texts")
     while not waiting.isEmpty():
-        counted = store(_spliced(waiting, model, chunk, overlap), "spliced")
+        counted = store(_spliced(waiting.dropDuplicates(["doc_id"]), model, chunk, overlap), "spliced")
         result = result.unionByName(waiting.select("doc_id", "n_bytes").join(counted.dropna(), "doc_id"))
         waiting = waiting.join(counted.where("n_tokens IS NULL").select("doc_id"), "doc_id", "left_semi")
         chunk, overlap = 8 * chunk, 8 * overlap

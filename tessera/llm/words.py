@@ -139,7 +139,7 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     left = np.repeat(words.bounds[1:], counts) - np.arange(n)
     total = words.hashes.copy()
     factor = 1
-    for k in range(1, size):
+    for k in range(1, min(size, n)):
         factor = factor * 0xD6E8FEB86659FD93 % (1 << 64)
         total[: n - k] += np.where(left[: n - k] > k, words.hashes[k:] * np.uint64(factor), np.uint64(0))
     keep = left >= size
