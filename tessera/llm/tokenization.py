@@ -12,7 +12,7 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 
 #: Words whose ids a worker remembers; the memory of a worker stays bounded by it.
-REMEMBERED_WORDS = 900_000
+REMEMBERED_WORDS = 300_000
 
 
 def vocabulary(spark: SparkSession, path: str) -> Broadcast:

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are hashed in blocks of about so many bytes, which bounds the memory of a task.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
 #: Bytes hashed at once inside a block; only a single longer word makes a longer step.
 STEP_BYTES = 1 << 19
 
