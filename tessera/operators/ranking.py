@@ -1,7 +1,7 @@
 """Exact global order statistics without a single-task window.
 
-A window with ``orderBy`` and no ``partitionBy`` runs in one task.  Above a
-checked size the rows are range-partitioned on the ordering key instead, the
+A window with ``orderBy`` and no ``partitionBy`` runs in one task.  Here the
+rows are range-partitioned on the ordering key instead, the
 partition assignment is frozen with a reliable checkpoint, each range is
 totalled, the small table of per-range totals is prefix-summed, and the
 offsets are added to a window that is partitioned by range.  Range boundaries only affect balance,
@@ -61,19 +61,12 @@ def range_buckets(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-#: Inputs of at most this many rows are ordered in a single task: sorting a
-#: million rows in one task takes well under a second, far less than the
-#: extra jobs of the range-partitioned path.  The bound is checked by counting.
-SINGLE_TASK_ROWS = 1_000_000
-
-
 def prefix_sums(
     df: DataFrame,
     order: Sequence[Column | str],
     sums: Mapping[str, Column | str],
     by: Sequence[str] = (),
     buckets: int | None = None,
-    single_task_rows: int | None = None,
 ) -> DataFrame:
     """Add inclusive running sums in ``order`` within each ``by`` group.
 
@@ -81,25 +74,20 @@ def prefix_sums(
     ``F.lit(1)`` gives the 1-based row position.  ``order`` should be a total
     order (append a unique tie-breaker) when positions must be deterministic.
 
-    The input is materialised once.  When it has at most ``single_task_rows``
-    rows the running sums come from one ordered window; otherwise from range
-    partitions, per-range totals and broadcast offsets.
+    Rows are dealt into ranges of the full order and materialised once; the
+    running sums come from one window per range and the totals of the ranges
+    before it.
     """
-    limit = SINGLE_TASK_ROWS if single_task_rows is None else single_task_rows
     n = buckets or range_buckets(df)
     by = list(by)
     order_cols = [_as_col(c) for c in order]
     keep = df.columns
     values = {name: _as_col(expr) for name, expr in sums.items()}
-    base = freeze(df.select("*", *[v.alias(f"_v_{k}") for k, v in values.items()]))
-    if base.count() <= limit:
-        # Checked size: one ordered task per group is cheap at this size.
-        running = Window.partitionBy(*by).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
-        return base.select(*keep, *[F.sum(f"_v_{k}").over(running).alias(k) for k in values])
-    ranged = base.repartitionByRange(n, *[F.col(b) for b in by], *order_cols).withColumn(
-        _BUCKET, F.spark_partition_id()
+    ranged = freeze(
+        df.select("*", *[v.alias(f"_v_{k}") for k, v in values.items()])
+        .repartitionByRange(n, *[F.col(b) for b in by], *order_cols)
+        .withColumn(_BUCKET, F.spark_partition_id())
     )
-    ranged = freeze(ranged)
     totals = ranged.groupBy(*by, _BUCKET).agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in values])
     before = Window.partitionBy(*by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans.migration import checks, flows, regions, tidy
 from tessera.sources.tables import read_table
+from tessera.sources.workbooks import workbook_table_cells
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -137,3 +138,8 @@ def tidy_period_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_contract(spark: SparkSession, folder: str) -> DataFrame:
     return tidy.source_contract(_t(spark, folder, "report_cells"))
+
+
+def workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Cells of every delivered report workbook, with file, sheet and row; broken files are named."""
+    return workbook_table_cells(read_table(spark, folder, "report_workbooks"))

@@ -35,17 +35,12 @@ _YEAR = r"(19|20)[0-9]{2}"
 CELL_KEY = ["source_file", "sheet_index", "row", "col"]
 
 
-def unique_cells(cells: DataFrame) -> DataFrame:
-    """Cells with repeated copies of the same coordinate dropped."""
-    return cells.dropDuplicates(CELL_KEY)
-
-
 def cell_number(text: Column) -> tuple[Column, Column]:
     """(status, value) of a cell's text: ``null`` marker, ``number`` or ``text``."""
     stripped = strip_space(text)
     # Commas, spaces and no-break spaces are thousands separators.
     compact = F.regexp_replace(stripped, r"[,\u0020\u00a0]", "")
-    is_null = stripped.isNull() | stripped.isin(*NULL_MARKERS) | compact.isin(*NULL_MARKERS)
+    is_null = stripped.isNull() | stripped.isin(*NULL_MARKERS)
     is_num = compact.rlike(_NUMBER)
     status = F.when(is_null, F.lit("null")).when(is_num, F.lit("number")).otherwise(F.lit("text"))
     value = F.when(~is_null & is_num, compact.cast("double"))
@@ -53,9 +48,9 @@ def cell_number(text: Column) -> tuple[Column, Column]:
 
 
 def _typed(cells: DataFrame) -> DataFrame:
-    """Unique cells with their kind, text, status, value and year."""
+    """Cells with their kind, text, status, value and year."""
     status, value = cell_number(F.col("text"))
-    typed = unique_cells(cells).select(*CELL_KEY, "source_sheet", "kind", "text", status.alias("status"), value.alias("value"))
+    typed = cells.select(*CELL_KEY, "source_sheet", "kind", "text", status.alias("status"), value.alias("value"))
     found = F.regexp_extract(F.col("text"), _YEAR, 0)
     truncated = F.when(F.col("value") < 0, F.ceil("value")).otherwise(F.floor("value"))
     year = F.when(F.col("kind") == "number", F.when(F.col("value").isNotNull(), truncated)).otherwise(
@@ -96,7 +91,7 @@ def conform_gender(raw: Column) -> Column:
 
 def conform_labels(cells: DataFrame) -> DataFrame:
     """Distinct raw gender and age labels of the age sheet with their canonical value."""
-    labels = unique_cells(cells).where(
+    labels = cells.where(
         (F.col("source_sheet") == AGE_SHEET)
         & (F.col("row") >= FIRST_ROW[AGE_SHEET])
         & (F.col("kind") == "text")
@@ -115,7 +110,7 @@ def conform_labels(cells: DataFrame) -> DataFrame:
 def _row_labels(cells: DataFrame, sheet: str) -> DataFrame:
     """Per data row of a sheet: trimmed column-0 and column-1 texts."""
     first = FIRST_ROW[sheet]
-    sub = unique_cells(cells).where((F.col("source_sheet") == sheet) & (F.col("row") >= first) & F.col("col").isin(0, 1))
+    sub = cells.where((F.col("source_sheet") == sheet) & (F.col("row") >= first) & F.col("col").isin(0, 1))
     text = strip_space(F.col("text"))
     nonblank = F.when(text != "", text)
     return sub.groupBy("source_file", "sheet_index", "row").agg(

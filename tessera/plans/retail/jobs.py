@@ -116,7 +116,8 @@ def population_funnel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_gate(spark: SparkSession, folder: str) -> DataFrame:
-    return profiling.quality_gate_checks(lines(spark, folder))
+    """The population checks; raises when one of them fails."""
+    return profiling.enforce_gate(profiling.quality_gate_checks(lines(spark, folder)))
 
 
 # Revenue ---------------------------------------------------------------------

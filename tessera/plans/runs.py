@@ -148,15 +148,18 @@ def summary_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def migration_tidy_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Check each workbook's sheets, then tidy the workbooks that pass into Parquet tables."""
+    """Tidy every sheet that the workbooks hold into Parquet tables.
+
+    A workbook without a required sheet still gives its other sheets; the table
+    ``missing_sheets`` names such workbooks and what they lack.
+    """
     cells = read_table(spark, folder, "report_cells")
-    passing = tidy.source_contract(cells).where(F.col("passed")).select("source_file")
-    good = cells.join(passing, "source_file", "left_semi")
     tables = {
-        "national_movers_yearly": tidy.tidy_record_rows(good),
-        "age_movers_yearly": tidy.tidy_paired_columns(good),
-        "od_movers": tidy.tidy_matrix(good),
-        "monthly_movers": tidy.tidy_period_rows(good),
+        "national_movers_yearly": tidy.tidy_record_rows(cells),
+        "age_movers_yearly": tidy.tidy_paired_columns(cells),
+        "od_movers": tidy.tidy_matrix(cells),
+        "monthly_movers": tidy.tidy_period_rows(cells),
+        "missing_sheets": tidy.source_contract(cells).where(~F.col("passed")).select("source_file", "missing_sheets"),
     }
     root = out or output_folder(spark, "tidy")
     rows = []
@@ -182,17 +185,17 @@ def migration_reconcile_run(spark: SparkSession, folder: str) -> DataFrame:
     return attach_row(checked, gate)
 
 
-def migration_analysis_run(spark: SparkSession, folder: str, out: str | None = None, require_reconciled: bool = False) -> DataFrame:
-    """Export the result tables and the migration summary document.
+def migration_analysis_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Reconcile the tables; if every check passes, export the result tables and the summary.
 
-    With ``require_reconciled`` the run stops before publishing when any
-    reconciliation check fails.
+    Returns the checks with ``published_to``, the output folder, which is null when a
+    check failed and nothing was written.
     """
-    if require_reconciled:
-        profiling.enforce_gate(migration_reconcile_run(spark, folder), "check_name")
+    checked = freeze(migration_reconcile_run(spark, folder))
+    if checked.isEmpty() or not checked.where("NOT publishable").isEmpty():
+        return checked.withColumn("published_to", F.lit(None).cast("string"))
     root = out or output_folder(spark, "migration-analysis")
-    manifest = reports.export_tables(migration_result_tables(spark, folder), f"{root}/tables")
-    doc_path = f"{root}/summary"
-    reports.write_documents(migration_documents(spark, folder), doc_path)
-    doc = spark.read.text(doc_path).select(F.lit("summary").alias("table"), F.lit(doc_path).alias("path"), F.lit(1).cast("long").alias("rows"))
-    return manifest.unionByName(doc)
+    tables = migration_result_tables(spark, folder)
+    reports.export_tables(tables, f"{root}/tables")
+    reports.write_documents(migration_documents(spark, folder, tables), f"{root}/summary")
+    return checked.withColumn("published_to", F.lit(root))

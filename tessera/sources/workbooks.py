@@ -97,17 +97,25 @@ def workbook_cells(name: str, content: bytes) -> list[tuple]:
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     columns = ["source_file", "sheet_index", "source_sheet", "row", "col", "kind", "text"]
     for batch in batches:
-        rows: list[tuple] = []
-        for path, content in zip(batch["path"], batch["content"]):
-            rows.extend(workbook_cells(path.rstrip("/").rsplit("/", 1)[-1], bytes(content)))
-        yield pd.DataFrame(rows, columns=columns).astype({"sheet_index": "int32", "row": "int32", "col": "int32"})
+        for name, content in zip(batch["source_file"], batch["content"]):
+            try:
+                rows = workbook_cells(name, bytes(content))
+            except (zipfile.BadZipFile, ElementTree.ParseError, KeyError, EOFError) as error:
+                rows = [(name, -1, None, -1, -1, "unreadable", str(error))]
+            yield pd.DataFrame(rows, columns=columns).astype({"sheet_index": "int32", "row": "int32", "col": "int32"})
+
+
+def workbook_table_cells(files: DataFrame) -> DataFrame:
+    """The cells of delivered workbooks with the columns ``source_file`` and ``content``.
+
+    A file that is no whole workbook gives one row of kind ``unreadable`` with the reason,
+    so a broken delivery is seen and does not stop the others.
+    """
+    dealt = files.select("source_file", "content").repartition("source_file")
+    return dealt.mapInPandas(_parse_batches, CELLS_SCHEMA).where(F.col("text").isNotNull())
 
 
 def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
-    """The cells of every workbook under ``path`` (one task per file batch)."""
+    """The cells of every workbook file under ``path``."""
     listing = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(path)
-    # Counting the listing reads file metadata only, not contents.
-    n_files = listing.select("path").count()
-    # About one workbook per partition: a task holds one file's bytes at a time.
-    files = listing.select("path", "content").repartition(max(1, n_files), "path")
-    return files.mapInPandas(_parse_batches, CELLS_SCHEMA).where(F.col("text").isNotNull())
+    return workbook_table_cells(listing.select(F.element_at(F.split("path", "/"), -1).alias("source_file"), "content"))
