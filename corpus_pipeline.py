@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from tessera.llm import decontamination, language_id, ngram_join, packing, substring_dedup
 from tessera.llm.queries import PACKING_VOCABULARY
-from tessera.llm.storage import store
+from tessera.llm.storage import bound_batches, store
 from tessera.llm.tokenization import vocabulary, vocabulary_path
 from tessera.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a determinable language: null texts, and texts without a letter."""
+    bound_batches(spark)
     network = language_id.fit_language_network(docs)
     found = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), language_id.predicted(network, "text").alias("found"))
     return found.where(F.col("found.lang_pred") != language_id.UNDETERMINED).select("row.*")
@@ -26,21 +27,25 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates."""
+    bound_batches(spark)
     return ngram_join.keep_one_of_each(docs)
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document has too."""
+    bound_batches(spark)
     return substring_dedup.remove_repeats(docs)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold benchmark passages."""
+    bound_batches(spark)
     return decontamination.drop_contaminated(docs, read_table(spark, folder, "benchmark"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pack what is left into training sequences."""
+    bound_batches(spark)
     return packing.pack_documents(docs, vocabulary(spark, vocabulary_path(PACKING_VOCABULARY)))
 
 

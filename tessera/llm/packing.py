@@ -64,6 +64,8 @@ def token_pieces(documents: DataFrame, vocabulary: Broadcast, tokens: int) -> Da
                     rows, size = [], 0
             if rows:
                 yield _batch(rows, batch.schema.field("doc_id").type)
+        # The words it remembers go with the task, so idle workers stay small.
+        word_encoder.cache_clear()
 
     schema = StructType(
         [kind, StructField("piece", IntegerType()), StructField("start", LongType()), StructField("length", LongType()), StructField("ids", BinaryType())]

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import decontamination, language_id, ngram_join, packing, quality, sharding, substring_dedup, token_counts
-from tessera.llm.storage import store
+from tessera.llm.storage import bound_batches, store
 from tessera.llm.tokenization import vocabulary, vocabulary_path
 from tessera.sources.tables import read_table
 
@@ -25,17 +25,22 @@ def _fold(folds: int) -> Column:
     return F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % folds
 
 
+def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    bound_batches(spark)
+    return read_table(spark, folder, "documents")
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Place of every document piece in training sequences of at most 2048 tokens."""
     words = vocabulary(spark, vocabulary_path(PACKING_VOCABULARY))
-    return packing.pack_documents(read_table(spark, folder, "documents"), words).select(
+    return packing.pack_documents(_documents(spark, folder), words).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"
     )
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Calibrated quality of every document, learnt from four fifths of the labelled ones."""
-    documents = read_table(spark, folder, "documents")
+    documents = _documents(spark, folder)
     scored = store(documents.select("doc_id", quality.text_statistics("text").alias("statistics")), "statistics")
     labels = read_table(spark, folder, "labels").select("doc_id", F.col("quality").alias("label"))
     model = quality.fit_quality(scored.where(_fold(5) != 0).join(labels, "doc_id"))
@@ -46,7 +51,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and slot of every document, and its shard if one more were added."""
-    rows = read_table(spark, folder, "documents").select(
+    rows = _documents(spark, folder).select(
         "doc_id",
         (F.coalesce(F.octet_length("text"), F.lit(0)) + 16).cast("long").alias("size"),
         F.crc32(F.encode(F.coalesce("text", F.lit("")), "UTF-8")).alias("text_crc32"),
@@ -60,7 +65,7 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes and tokens of every document, and whether it exceeds the context of 4096 tokens."""
     pieces = vocabulary(spark, vocabulary_path(COUNTING_VOCABULARY))
-    counted = token_counts.count_tokens(read_table(spark, folder, "documents"), pieces)
+    counted = token_counts.count_tokens(_documents(spark, folder), pieces)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
 
 
@@ -68,7 +73,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document stands in benchmark items, and in which."""
     blocks = decontamination.benchmark_blocks(read_table(spark, folder, "benchmark"))
     hits = decontamination.benchmark_hits(blocks, F.col("text"))
-    found = read_table(spark, folder, "documents").select("doc_id", hits.alias("hits"))
+    found = _documents(spark, folder).select("doc_id", hits.alias("hits"))
     return found.select(
         "doc_id",
         "hits.n_words",
@@ -81,7 +86,7 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learnt from two thirds of the labelled ones."""
-    documents = read_table(spark, folder, "documents")
+    documents = _documents(spark, folder)
     network = language_id.fit_language_network(documents.where(_fold(3) != 1))
     return language_id.identify(documents.select("doc_id", "text"), network).select(
         "doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score"
@@ -90,9 +95,9 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
     """Class of near-duplicate texts of every document, and its number of links."""
-    return ngram_join.duplicate_classes(read_table(spark, folder, "documents"))
+    return ngram_join.duplicate_classes(_documents(spark, folder))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of at least 50 words that stand in an earlier document too."""
-    return substring_dedup.repeated_passages(read_table(spark, folder, "documents"))
+    return substring_dedup.repeated_passages(_documents(spark, folder))
