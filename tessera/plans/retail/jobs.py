@@ -240,12 +240,13 @@ def row_count_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def retail_load_and_validate(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivery checks of the extracts against the manifest, the landed rows and the audit."""
-    return landing.validate_delivery(
+    """Land the extracts in a fresh target and check them; raises when a file fails."""
+    return landing.load_and_validate(
         read_table(spark, folder, "source_manifest"),
         read_table(spark, folder, "source_blobs"),
         landed_lines(spark, folder),
         read_table(spark, folder, "load_audit"),
+        landing.new_target(spark),
     )
 
 

@@ -71,7 +71,7 @@ def retail_analysis_run(spark: SparkSession, folder: str, out: str | None = None
 
 
 def migration_result_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The nine published migration result tables."""
+    """The migration result tables that the summary documents show."""
     san = read_table(spark, folder, "sido_age_net")
     od = read_table(spark, folder, "od_movers")
     age = read_table(spark, folder, "age_movers_yearly")
@@ -90,9 +90,20 @@ def migration_result_tables(spark: SparkSession, folder: str) -> dict[str, DataF
     }
 
 
+def published_tables(spark: SparkSession, folder: str, tables: dict[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """The nine tables published as files: six results, and the yearly capital net, the edges and the checks."""
+    tables = tables or migration_result_tables(spark, folder)
+    shown = ("region_age_profile", "typology_summary", "region_priority", "top_routes", "mobility_series", "flow_kpis")
+    return {name: tables[name] for name in shown} | {
+        "capital_yearly_net": flows.capital_yearly_net(read_table(spark, folder, "sido_age_net")),
+        "inter_region_edges": flows.inter_region_edges(read_table(spark, folder, "od_movers")),
+        "quality_checks": migration_reconcile_run(spark, folder).drop("publishable"),
+    }
+
+
 def export_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    """Write the nine migration result tables as CSV with a header row."""
-    return reports.export_tables(migration_result_tables(spark, folder), out or output_folder(spark, "migration-tables"))
+    """Write the nine published migration tables as CSV with a header row."""
+    return reports.export_tables(published_tables(spark, folder), out or output_folder(spark, "migration-tables"))
 
 
 def migration_documents(spark: SparkSession, folder: str, tables: dict[str, DataFrame] | None = None) -> DataFrame:
@@ -196,6 +207,6 @@ def migration_analysis_run(spark: SparkSession, folder: str, out: str | None = N
         return checked.withColumn("published_to", F.lit(None).cast("string"))
     root = out or output_folder(spark, "migration-analysis")
     tables = migration_result_tables(spark, folder)
-    reports.export_tables(tables, f"{root}/tables")
+    reports.export_tables(published_tables(spark, folder, tables), f"{root}/tables")
     reports.write_documents(migration_documents(spark, folder, tables), f"{root}/summary")
     return checked.withColumn("published_to", F.lit(root))

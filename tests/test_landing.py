@@ -71,6 +71,56 @@ def test_resume_skips_loaded_files_and_replace_hides_history(spark):
     assert landing.current_audit(spark, target).count() == 1
 
 
+def test_rows_of_a_crashed_attempt_are_never_counted_again(spark, monkeypatch):
+    lines, blobs = _lines_and_blobs(spark)
+    target = landing.LoadTarget(tempfile.mkdtemp(prefix="load-", dir="/tmp") + "/t")
+
+    def crash(*_):
+        raise RuntimeError("lost before the audit row")
+
+    with monkeypatch.context() as m:
+        m.setattr(landing, "_reconciled", crash)
+        with pytest.raises(RuntimeError, match="lost before"):
+            landing.audited_load(lines, blobs, target)
+    assert landing.read_landed(spark, target).count() == 0
+    with pytest.raises(landing.TargetNotEmpty):
+        landing.audited_load(lines, blobs, target)
+    resumed = {r["source_file_name"]: r for r in landing.audited_load(lines, blobs, target, resume=True).collect()}
+    assert [(f, r["status"], r["loaded_row_count"]) for f, r in sorted(resumed.items())] == [("a.xlsx", "succeeded", 3), ("b.xlsx", "succeeded", 1)]
+    assert min(r["load_id"] for r in resumed.values()) > 2
+    assert landing.read_landed(spark, target).count() == 4
+
+
+def test_failed_load_leaves_no_rows(spark, monkeypatch):
+    lines, blobs = _lines_and_blobs(spark)
+    target = landing.LoadTarget(tempfile.mkdtemp(prefix="load-", dir="/tmp") + "/t")
+    planned = landing._planned
+    one_more = F.col("rows") + F.when(F.col("source_file") == "a.xlsx", 1).otherwise(0)
+    monkeypatch.setattr(landing, "_planned", lambda *a: planned(*a).withColumn("rows", one_more))
+    audit = {r["source_file_name"]: r["status"] for r in landing.audited_load(lines, blobs, target).collect()}
+    assert audit == {"a.xlsx": "failed", "b.xlsx": "succeeded"}
+    left = spark.read.parquet(target.lines_path)
+    assert [r["source_file"] for r in left.collect()] == ["b.xlsx"]
+
+
+def test_load_and_validate_lands_rows_and_raises_on_a_wrong_hash(spark):
+    lines, blobs = _lines_and_blobs(spark)
+    audit = landing.audited_load(lines, blobs, landing.new_target(spark))
+    manifest = blobs.select(
+        "source_file",
+        landing.content_sha256(F.col("content")).alias("expected_sha256"),
+        F.length("content").cast("long").alias("expected_size_bytes"),
+        F.lit(True).alias("required"),
+    )
+    target = landing.new_target(spark)
+    assert landing.load_and_validate(manifest, blobs, lines, audit, target).where("passed").count() == 2
+    assert landing.read_landed(spark, target).count() == 4
+    wrong = manifest.withColumn("expected_sha256", F.lower("expected_sha256"))
+    with pytest.raises(landing.DeliveryRejected, match="2 delivered files"):
+        landing.load_and_validate(wrong, blobs, lines, audit, target)
+    assert landing.read_landed(spark, target).count() == 4
+
+
 def test_profile_load_writes_nothing(spark):
     lines, blobs = _lines_and_blobs(spark)
     rows = {r["source_file_name"]: r for r in landing.profile_load(lines, blobs).collect()}
