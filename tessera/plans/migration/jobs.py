@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.plans.migration import checks, flows, regions, tidy
+from tessera.sources import sheets
 from tessera.sources.tables import read_table
 from tessera.sources.workbooks import workbook_table_cells
 
@@ -143,3 +144,24 @@ def source_contract(spark: SparkSession, folder: str) -> DataFrame:
 def workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Cells of every delivered report workbook, with file, sheet and row; broken files are named."""
     return workbook_table_cells(read_table(spark, folder, "report_workbooks"))
+
+
+#: Sheets of periods: how many items each has, and how many of them count persons; the others are rates.
+PERIOD_SHEETS = {tidy.NATIONAL_SHEET: (15, 6), tidy.MONTHLY_SHEET: (9, 3)}
+
+
+def union_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """The yearly and the monthly sheet of every workbook in one table, as delivered text."""
+    cells = _t(spark, folder, "report_cells")
+    frames = {sheet: tidy.raw_rows(cells, sheet, items) for sheet, (items, _) in PERIOD_SHEETS.items()}
+    return sheets.union_sources(frames, required=("source_file", "source_row_number", "period", "item_1"))
+
+
+def typed_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Values of the yearly and monthly sheets that are not stored as the number they should be."""
+    cells = _t(spark, folder, "report_cells")
+    found = {}
+    for sheet, (items, counts) in PERIOD_SHEETS.items():
+        types = {f"item_{k}": "bigint" if k <= counts else "decimal(12,4)" for k in range(1, items + 1)}
+        found[sheet] = sheets.typed_landing(tidy.raw_rows(cells, sheet, items), types)[1]
+    return sheets.union_sources(found, required=("source_file", "source_row_number", "raw_value"))

@@ -141,6 +141,15 @@ def _row_values(typed: DataFrame) -> DataFrame:
     )
 
 
+def raw_rows(cells: DataFrame, sheet: str, items: int) -> DataFrame:
+    """The data rows of one sheet as delivered text: ``period``, and ``item_1`` to the last item."""
+    text = lambda col: F.max(F.when(F.col("col") == col, F.col("text")))
+    own = cells.where((F.col("source_sheet") == sheet) & (F.col("row") >= FIRST_ROW[sheet]))
+    return own.groupBy("source_file", (F.col("row") + 1).alias("source_row_number")).agg(
+        text(0).alias("period"), *[text(k).alias(f"item_{k}") for k in range(1, items + 1)]
+    )
+
+
 def tidy_record_rows(cells: DataFrame, measures: int = 15) -> DataFrame:
     """The national yearly sheet: one row per (file, year, measure column)."""
     sheet = NATIONAL_SHEET

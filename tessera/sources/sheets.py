@@ -12,7 +12,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 #: Columns every retail sheet must carry (extra columns are allowed).
 REQUIRED_COLUMNS = ("invoice", "stock_code", "description", "quantity", "invoice_date", "price", "customer_id", "country")
@@ -88,18 +87,3 @@ def typed_landing(raw: DataFrame, types: Mapping[str, str] = LANDING_TYPES) -> t
     typed = with_problems.drop("_problems")
     violations = with_problems.select(*lineage, F.explode("_problems").alias("p")).select(*lineage, "p.*")
     return typed, violations
-
-
-def raw_text_frame(df: DataFrame, columns: Sequence[str] = tuple(LANDING_TYPES)) -> DataFrame:
-    """The columns of ``df`` as the text a spreadsheet extract would carry."""
-    text = []
-    for c in df.columns:
-        if c in columns:
-            dtype = df.schema[c].dataType
-            if isinstance(dtype, T.TimestampNTZType):
-                text.append(F.date_format(c, "yyyy-MM-dd HH:mm:ss").alias(c))
-            else:
-                text.append(F.col(c).cast("string").alias(c))
-        else:
-            text.append(F.col(c))
-    return df.select(*text)

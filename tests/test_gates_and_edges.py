@@ -10,6 +10,7 @@ from conftest import data_dir
 
 from tessera.operators import concentration
 from tessera.plans import runs
+from tessera.plans.migration import jobs as migration
 from tessera.plans.migration import tidy
 from tessera.plans.retail import profiling, statistics
 from tessera.sources.workbooks import workbook_table_cells
@@ -58,6 +59,36 @@ def test_a_workbook_without_one_sheet_keeps_the_others(spark, tmp_path):
     assert name in [r["source_file"] for r in spark.read.parquet(found["missing_sheets"]).collect()]
 
 
+def test_period_sheets_are_joined_as_text_and_typed_strictly(spark, tmp_path):
+    # Invented rows of both sheets; the first yearly count has thousands separators, one rate is a word.
+    year, month = tidy.NATIONAL_SHEET, tidy.MONTHLY_SHEET
+    rows = [
+        ("f", 0, year, 6, 0, "text", "1995"), ("f", 0, year, 6, 1, "text", "1,234"), ("f", 0, year, 6, 2, "number", "50"),
+        ("f", 1, month, 6, 0, "text", "1"), ("f", 1, month, 6, 1, "number", "7.5"), ("f", 1, month, 6, 4, "text", "none"),
+        ("f", 1, month, 2, 0, "text", "heading"),
+    ]
+    spark.createDataFrame(rows, CELLS).write.parquet(f"{tmp_path}/report_cells.parquet")
+    joined = {r["source_sheet"]: r for r in migration.union_sources(spark, str(tmp_path)).collect()}
+    assert (joined[year]["period"], joined[year]["item_1"], joined[year]["item_2"]) == ("1995", "1,234", "50")
+    assert (joined[month]["item_1"], joined[month]["item_4"], joined[month]["item_15"]) == ("7.5", "none", None)
+    bad = migration.typed_landing(spark, str(tmp_path)).select("source_sheet", "source_row_number", "column", "raw_value", "problem")
+    assert {tuple(r) for r in bad.collect()} == {
+        (year, 7, "item_1", "1,234", "not a number"),
+        (month, 7, "item_1", "7.5", "fractional integer"),
+        (month, 7, "item_4", "none", "not a decimal(12,4)"),
+    }
+
+
+def test_nine_tables_are_exported_whole(spark, tmp_path):
+    found = {r["table"]: r for r in runs.export_tables(spark, data_dir("sf0.001"), f"{tmp_path}/out").collect()}
+    assert sorted(found) == [
+        "capital_yearly_net", "flow_kpis", "inter_region_edges", "mobility_series", "quality_checks",
+        "region_age_profile", "region_priority", "top_routes", "typology_summary",
+    ]
+    assert found["top_routes"]["rows"] == 10
+    assert found["quality_checks"]["rows"] == runs.migration_reconcile_run(spark, data_dir("sf0.001")).count()
+
+
 def test_a_broken_workbook_is_named_and_the_others_are_read(spark):
     # An invented workbook of one sheet with one number, and a file that was cut off.
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
