@@ -21,6 +21,8 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Drop documents without a determinable language: null texts, and texts without a letter."""
     bound_batches(spark)
     network = language_id.fit_language_network(docs)
+    if not network.languages:  # no document is labelled, so only the letters can tell
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), language_id.predicted(network, "text").alias("found"))
     return found.where(F.col("found.lang_pred") != language_id.UNDETERMINED).select("row.*")
 
