@@ -104,9 +104,9 @@ def likely_pairs(values: np.ndarray, sides: np.ndarray, band: int) -> tuple[np.n
     return a, b
 
 
-def common_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def common_shingles(sets: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Size of each text's shingle set, and the number of shingles that each two texts share."""
-    sets, bounds = shingles(hash_words(texts), SHINGLE_WORDS)
+    texts = range(len(bounds) - 1)
     known, column = np.unique(sets, return_inverse=True)
     text = np.repeat(np.arange(len(texts)), np.diff(bounds))
     cells = np.unique(column * len(texts) + text)
@@ -151,7 +151,7 @@ def _linked(threshold: float):
         found = []
         for rows, values, sides, band in _blocks(members, bands):
             a, b = likely_pairs(values, sides, band)
-            sizes, common = common_shingles(rows.field("text"))
+            sizes, common = common_shingles(*shingles(hash_words(rows.field("text")), SHINGLE_WORDS))
             keep = common[a, b] / np.maximum(1, sizes[a] + sizes[b] - common[a, b]) >= threshold
             a, b = a[keep], b[keep]
             counts = np.bincount(a, minlength=len(rows)) + np.bincount(b, minlength=len(rows))
