@@ -6,7 +6,7 @@ import io
 import zipfile
 
 import pytest
-from conftest import data_dir
+from tables import data_dir
 
 from tessera.operators import concentration
 from tessera.plans import runs

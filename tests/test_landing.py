@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import compare_with_sql, data_dir
+from tables import compare_with_sql, data_dir
 from tessera.plans.retail import jobs
 from tessera.sources import landing
 from tessera.sources import sql as ref

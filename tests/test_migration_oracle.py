@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import compare_with_sql, data_dir
+from tables import compare_with_sql, data_dir
 from tessera.plans.migration import jobs
 from tessera.plans.migration import sql as ref
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_frames_match, data_dir
+from tables import assert_frames_match, data_dir
 from tessera.plans.retail import revenue, statistics
 from tessera.plans.retail.lines import normalize_lines
 

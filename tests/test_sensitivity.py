@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from tables import data_dir
 from tessera.operators import concentration as cc
 from tessera.plans.retail import revenue, statistics
 from tessera.plans.retail.lines import LINEAGE, customer_lines, normalize_lines, sales_lines

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import assert_frames_match, data_dir
+from tables import assert_frames_match, data_dir
 from tessera.plans.retail import revenue
 from tessera.plans.retail.lines import LINEAGE, is_sale, normalize_lines
 from tessera.streaming import ingest, monthly_sales
