@@ -5,12 +5,15 @@ Every function takes a session and a folder and works on whole tables.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontamination, language_id, ngram_join, packing, quality, sharding, substring_dedup, token_counts
+from tessera.llm import collocations, decontamination, language_id, ngram_join, packing, quality, sharding, spelling, substring_dedup, token_counts, warc
 from tessera.llm.storage import bound_batches, store
 from tessera.llm.tokenization import vocabulary, vocabulary_path
+from tessera.session import checkpoint_dir
 from tessera.sources.tables import read_table
 
 SHARDS = 40
@@ -101,3 +104,32 @@ def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of at least 50 words that stand in an earlier document too."""
     return substring_dedup.repeated_passages(_documents(spark, folder))
+
+
+def ranked_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 phrases of each language whose parts meet most often beyond chance."""
+    return collocations.collocations(_documents(spark, folder))
+
+
+def document_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Frequent words of all documents with the more frequent words one edit away."""
+    words = spelling.word_counts(_documents(spark, folder), spelling.without_marked_letter)
+    return spelling.spelling_forms(words)
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive all pages, copies as revisits, and report what the archives hold."""
+    warc.register(spark)
+    bound_batches(spark)
+    archive = f"{checkpoint_dir(spark)}/archive-{uuid.uuid4().hex}"
+    pages = read_table(spark, folder, "pages").select("page_id", "url", F.encode("html", "UTF-8").alias("payload"))
+    warc.with_revisits(pages).write.format("warc").mode("append").save(archive)
+    stored = F.col("record_type") == "response"
+    page = lambda c: F.substring_index(c, ":", -1).cast("long")
+    return spark.read.format("warc").load(archive).select(
+        page("record_id").alias("page_id"),
+        F.when(stored, F.octet_length("payload")).otherwise(F.col("payload_length")).cast("long").alias("payload_bytes"),
+        F.when(stored, F.sha2("payload", 256)).otherwise(F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
+        "record_type",
+        page("refers_to").alias("refers_to"),
+    )

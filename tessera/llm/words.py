@@ -68,9 +68,9 @@ def _power_table(name: str, base: int, size: int) -> np.ndarray:
     return known
 
 
-def _hash_step(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _hash_step(data: np.ndarray, table: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes, starts and ends of the words in ``data``."""
-    letters = WORD_BYTES[data]
+    letters = table[data]
     inside = np.zeros(len(letters) + 2, dtype=np.int8)
     inside[1:-1] = letters != 0
     edges = np.flatnonzero(np.diff(inside))
@@ -81,20 +81,23 @@ def _hash_step(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return mix(hashes), starts, ends
 
 
-def _whole_words(data: np.ndarray, at: int) -> np.ndarray:
+def _whole_words(data: np.ndarray, at: int, letters: np.ndarray) -> np.ndarray:
     """About ``STEP_BYTES`` of ``data`` from ``at`` on, ended after a separator."""
     size = STEP_BYTES
     while at + size < len(data):
-        gaps = np.flatnonzero(WORD_BYTES[data[at + size - min(size, 4096) : at + size]] == 0)
+        gaps = np.flatnonzero(letters[data[at + size - min(size, 4096) : at + size]] == 0)
         if len(gaps):
             return data[at : at + size - min(size, 4096) + gaps[-1] + 1]
         size += 4096
     return data[at:]
 
 
-def hash_words(texts: pa.Array) -> Words:
-    """Hash every word of a column of texts; null texts have no words."""
-    end = pa.scalar("\n", pa.large_string())
+def hash_words(texts: pa.Array, letters: np.ndarray = WORD_BYTES) -> Words:
+    """Hash every word of a column of texts; null texts have no words.
+
+    ``letters`` gives each byte its code in a word, and 0 to those between words.
+    """
+    end = pa.scalar(bytes([int(np.flatnonzero(letters == 0)[0])]).decode(), pa.large_string())
     filled = pc.fill_null(texts.cast(pa.large_string()), "")
     ended = pc.binary_join_element_wise(filled, end, pa.scalar("", pa.large_string()))
     offsets = np.frombuffer(ended.buffers()[1], dtype=np.int64)[: len(ended) + 1]
@@ -102,8 +105,8 @@ def hash_words(texts: pa.Array) -> Words:
     hashes, starts, ends = [], [], []
     at = 0
     while at < len(data):
-        step = _whole_words(data, at)
-        h, s, e = _hash_step(step)
+        step = _whole_words(data, at, letters)
+        h, s, e = _hash_step(step, letters)
         hashes.append(h)
         starts.append(s + at)
         ends.append(e + at)
@@ -117,14 +120,14 @@ def hash_words(texts: pa.Array) -> Words:
     return Words(np.concatenate(hashes), bounds, first - begin, np.concatenate(ends) - begin)
 
 
-def word_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int, Words]]:
+def word_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES, letters: np.ndarray = WORD_BYTES) -> Iterator[tuple[int, int, Words]]:
     """Yield ``(first row, row after the last, words)`` for blocks of about ``block_bytes``."""
     filled = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
     first = 0
     while first < len(texts):
         before = filled[first - 1] if first else 0
         last = max(first + 1, int(np.searchsorted(filled, before + block_bytes, side="right")))
-        yield first, last, hash_words(texts.slice(first, last - first))
+        yield first, last, hash_words(texts.slice(first, last - first), letters)
         first = last
 
 
