@@ -33,13 +33,15 @@ DOMINANCE = 2
 BLOCK = 4096
 #: Words that a task counts before it hands them on.
 GATHERED = 1 << 19
-#: Pairs of words in a leaf of the trie.
-LEAF = 2048
+#: Branches of the search that are followed at once.
+BRANCHES = 1 << 16
+#: Above every count of letters that a word can have, and one less than none.
+COUNTS = 1 << 31
 
 #: Letter groups whose counts make a cell; all other letters make one more.
 CELL_GROUPS = ("aeiouy", "nrstl")
 #: Letter groups of the trie; again, all other letters make one more.
-TRIE_GROUPS = ("e", "a", "i", "o", "n", "r", "s", "t", "u", "d", "h", "c", "m", "g", "b", "p", "w")
+TRIE_GROUPS = ("e", "a", "n", "t", "r", "i", "o", "hd", "sc")
 
 _RUN = re.compile("[A-Za-zÀ-ÿ]+")
 _LOWER = {k: k + 32 for k in range(65, 91)}
@@ -107,36 +109,56 @@ def _vectors(letters: np.ndarray) -> np.ndarray:
     return np.stack([*groups, letters.shape[1] - sum(groups)], axis=1)
 
 
+def _trie(vectors: np.ndarray) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
+    """Trie over the rows of ``vectors``: their order, the sorted keys of each level's nodes, and where each leaf begins in that order.
+
+    The key of a node is made of the number of its parent and its own count.
+    """
+    order = np.lexsort(vectors.T[::-1])
+    node, levels = np.zeros(len(vectors), dtype=np.int64), []
+    for counts in vectors[order].T:
+        keys, node = np.unique(node * COUNTS + counts, return_inverse=True)
+        levels.append(keys)
+    return order, levels, np.searchsorted(node, np.arange(len(levels[-1]) + 1))
+
+
 def near_pairs(words: list[str], others: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Places of words and others that are one edit apart.  All words are equally long, and so are all others."""
-    if not words or not others:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+    found = [(np.zeros(0, dtype=np.int64),) * 2]
+    if not words or not others or abs(len(words[0]) - len(others[0])) > 1:
+        return found[0]
     if len(words[0]) > len(others[0]):
         return near_pairs(others, words)[::-1]
     own, other = _letters(words), _letters(others)
-    if other.shape[1] > own.shape[1] + 1:
-        return near_pairs([], [])
-    vectors, trie = _vectors(own), _vectors(other)
-    found: list[tuple[np.ndarray, np.ndarray]] = []
-
-    def search(level: int, mine: np.ndarray, node: np.ndarray, surplus: int, deficit: int) -> None:
-        if len(mine) * len(node) <= LEAF or level == trie.shape[1]:
-            for part in np.array_split(mine, -(-len(mine) * len(node) // (1 << 18))):
-                a, b = np.repeat(part, len(node)), np.tile(node, len(part))
-                near = _one_edit_apart(own[a], other[b])
-                found.append((a[near], b[near]))
-            return
-        counts, asked = trie[node, level], vectors[mine, level]
-        for count in np.unique(counts):
-            child = node[counts == count]
+    vectors = _vectors(own)
+    order, levels, leaves = _trie(_vectors(other))
+    # Branches wait on a stack: the level, the words that follow it, their nodes, and the budgets that are left.
+    ones = np.ones(len(own), dtype=np.int64)
+    stack = [(0, np.arange(len(own)), 0 * ones, ones, ones * (own.shape[1] == other.shape[1]))]
+    while stack:
+        level, mine, node, surplus, deficit = stack.pop()
+        if len(mine) > BRANCHES:
+            half = len(mine) // 2
+            stack += [(level, *(x[part] for x in (mine, node, surplus, deficit))) for part in (slice(half), slice(half, None))]
+        elif level < len(levels):
+            keys, deeper = levels[level], []
             for step in (0, 1, -1):
                 left = surplus - (step == 1), deficit - (step == -1)
-                going = mine[asked + step == count]
-                if min(left) >= 0 and len(going):
-                    search(level + 1, going, child, *left)
-
-    search(0, np.arange(len(own)), np.arange(len(other)), 1, int(own.shape[1] == other.shape[1]))
-    return tuple(np.concatenate(x) if found else np.zeros(0, dtype=np.int64) for x in ([f[0] for f in found], [f[1] for f in found]))
+                key = node * COUNTS + vectors[mine, level] + step
+                child = np.minimum(np.searchsorted(keys, key), len(keys) - 1)
+                going = (keys[child] == key) & (left[0] >= 0) & (left[1] >= 0)
+                deeper.append((mine[going], child[going], left[0][going], left[1][going]))
+            stack.append((level + 1, *map(np.concatenate, zip(*deeper))))
+        elif len(mine):
+            sizes = leaves[node + 1] - leaves[node]
+            ends = np.cumsum(sizes)
+            for first in range(0, int(ends[-1]), BRANCHES):
+                pair = np.arange(first, min(first + BRANCHES, int(ends[-1])))
+                branch = np.searchsorted(ends, pair, side="right")
+                a, b = mine[branch], order[leaves[node[branch]] + pair - ends[branch] + sizes[branch]]
+                near = _one_edit_apart(own[a], other[b])
+                found.append((a[near], b[near]))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 @F.arrow_udf(ArrayType(StructType([StructField("word", StringType()), StructField("other", StringType()), StructField("other_n", LongType())])))

@@ -34,9 +34,9 @@ def test_forms_equal_brute_force(spark, monkeypatch):
     words = {"".join(rng.choice("aabeénstÿt") for _ in range(rng.randint(5, 8))): rng.randint(3, 4000) for _ in range(900)}
     words |= {"colour": 100, "color": 900, "colours": 40, "x" * 300: 5, "x" * 299: 10, "x" * 301: 2500}
     table = spark.createDataFrame(list(words.items()), "word string, n long")
-    for block, leaf in ((spelling.BLOCK, spelling.LEAF), (50, 4)):
+    for block, branches in ((spelling.BLOCK, spelling.BRANCHES), (50, 7)):
         monkeypatch.setattr(spelling, "BLOCK", block)
-        monkeypatch.setattr(spelling, "LEAF", leaf)
+        monkeypatch.setattr(spelling, "BRANCHES", branches)
         found = {r["word"]: tuple(r)[1:] for r in spelling.spelling_forms(table).collect()}
         assert found == _forms(words)
     assert spelling.spelling_forms(table.where("n < 0")).count() == 0
