@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.ranking import attach_row, exact_percentiles, null_safe_join, row_positions
 from tessera.plans.retail.lines import customer_lines, with_partial_flag
+from tessera.session import freeze
 
 #: RFM segments, tested in this order; the first match wins.
 SEGMENT_RULES = (
@@ -210,6 +211,57 @@ def rfm_segments(lines: DataFrame) -> DataFrame:
     )
 
 
+#: Where customers come from in the month of their first purchase.
+NEW_CUSTOMER = "New customer"
+
+
+def customer_months(lines: DataFrame) -> DataFrame:
+    """Per customer and month with a purchase: revenue, latest purchase, and orders begun."""
+    parts = customer_lines(lines).groupBy("customer_id", "order_key", "month").agg(F.sum("amount").alias("amount"), F.max("invoice_date").alias("last_ts"))
+    # An order whose lines carry dates of several months counts in the first.
+    orders = parts.groupBy("customer_id", "order_key").agg(F.min("month").alias("begun"), F.collect_list(F.struct("month", "amount", "last_ts")).alias("p"))
+    return orders.select("customer_id", "begun", F.explode("p").alias("p")).groupBy("customer_id", "p.month").agg(
+        F.sum("p.amount").alias("amount"), F.max("p.last_ts").alias("last_ts"), F.count_if(F.col("p.month") == F.col("begun")).alias("orders")
+    )
+
+
+def monthly_segments(lines: DataFrame) -> DataFrame:
+    """Segment of every known customer at every month's end, with the revenue of that month.
+
+    A customer has one row for each month from the first purchase on, so rows grow with
+    customers times months, never with lines times months.
+    """
+    months = freeze(customer_months(lines))
+    last = months.agg(F.max("month").alias("last_month"))
+    firsts = months.groupBy("customer_id").agg(F.min("month").alias("first"))
+    calendar = attach_row(firsts, last).select("customer_id", F.explode(F.expr("sequence(first, last_month, INTERVAL 1 MONTH)")).alias("month"))
+    so_far = Window.partitionBy("customer_id").orderBy("month")
+    known = calendar.join(months, ["customer_id", "month"], "left").select(
+        "customer_id",
+        "month",
+        F.coalesce("amount", F.lit(0)).alias("amount"),
+        F.sum("orders").over(so_far).alias("frequency"),
+        F.sum("amount").over(so_far).cast("double").alias("monetary"),
+        F.expr("timestampdiff(DAY, max(last_ts) OVER (PARTITION BY customer_id ORDER BY month), CAST(add_months(month, 1) AS TIMESTAMP_NTZ))").alias("recency_days"),
+    )
+    scored = freeze(known)
+    # One row per calendar month.
+    sizes = F.broadcast(scored.groupBy("month").agg(F.count("*").alias("_n")))
+    for value, score in (("recency_days", "r"), ("frequency", "f"), ("monetary", "m")):
+        ranked = row_positions(scored, [F.col(value), F.col("customer_id")], by=["month"], name="_rank").join(sizes, "month")
+        found = quintile_score_expr(F.col("_rank"), F.col("_n"))
+        found = (F.least(F.lit(5), F.col("_n")) + 1 - found).cast("int") if score == "r" else found
+        scored = ranked.withColumn(score, found).drop("_rank", "_n")
+    return scored.select("customer_id", "month", "amount", segment_expr(F.col("r"), F.col("f"), F.col("m")).alias("segment"))
+
+
+def segment_transitions(lines: DataFrame) -> DataFrame:
+    """Per month, how many customers went from which segment to which, and their revenue in it."""
+    before = F.lag("segment", 1, NEW_CUSTOMER).over(Window.partitionBy("customer_id").orderBy("month"))
+    moved = monthly_segments(lines).select("month", before.alias("from_segment"), F.col("segment").alias("to_segment"), "amount")
+    return moved.groupBy("month", "from_segment", "to_segment").agg(F.count("*").alias("customers"), F.sum("amount").cast("double").alias("revenue"))
+
+
 def segment_summary(rfm: DataFrame) -> DataFrame:
     """Per segment: customers, orders, revenue, exact medians and shares, in priority order."""
     totals = rfm.groupBy("segment", "action").agg(

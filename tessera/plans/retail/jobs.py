@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans.retail import customers, profiling, revenue, statistics
+from tessera.plans.retail import baskets, customers, profiling, repurchase, returns, revenue, statistics
 from tessera.plans.retail.lines import normalize_lines
 from tessera.sources import landing
 from tessera.sources.tables import read_table
@@ -59,6 +59,29 @@ def cohort_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return customers.cohort_matrix(customers.cohort_retention(lines(spark, folder)))
 
 
+def segment_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.segment_transitions(lines(spark, folder))
+
+
+def repurchase_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return repurchase.repurchase_scores(lines(spark, folder))
+
+
+# Returns and baskets -----------------------------------------------------------
+
+
+def return_matching(spark: SparkSession, folder: str) -> DataFrame:
+    return returns.return_matching(landed_lines(spark, folder))
+
+
+def refund_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return returns.refund_rates(landed_lines(spark, folder))
+
+
+def basket_rules(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.basket_rules(lines(spark, folder))
+
+
 # Preparation and profiling ---------------------------------------------------
 
 

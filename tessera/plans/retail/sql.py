@@ -571,7 +571,7 @@ pc AS (SELECT customer_id,
               CAST(-coalesce(sum(amount) FILTER (WHERE amount < 0), 0) AS DOUBLE) AS rv
        FROM norm WHERE customer_id IS NOT NULL GROUP BY customer_id),
 pp AS (SELECT stock_code, CAST(-coalesce(sum(amount) FILTER (WHERE amount < 0), 0) AS DOUBLE) AS rv
-       FROM norm WHERE stock_code IS NOT NULL GROUP BY stock_code HAVING -coalesce(sum(amount) FILTER (WHERE amount < 0), 0) > 0),
+       FROM norm WHERE stock_code IS NOT NULL AND customer_id IS NOT NULL GROUP BY stock_code HAVING -coalesce(sum(amount) FILTER (WHERE amount < 0), 0) > 0),
 ga AS (SELECT rv, row_number() OVER (ORDER BY rv) AS i FROM pc),
 gr AS (SELECT rv, row_number() OVER (ORDER BY rv) AS i,
               row_number() OVER (ORDER BY rv DESC) AS j, count(*) OVER () AS n FROM pc WHERE rv > 0),

@@ -140,7 +140,7 @@ def return_concentration(lines: DataFrame) -> DataFrame:
     )
     returning = per_customer.where(F.col("return_value") > 0)
     per_product = (
-        lines.where(F.col("stock_code").isNotNull())
+        identified.where(F.col("stock_code").isNotNull())
         .groupBy("stock_code")
         .agg((-F.coalesce(F.sum(F.when(value < 0, value)), F.lit(0))).cast("double").alias("return_value"))
         .where(F.col("return_value") > 0)
