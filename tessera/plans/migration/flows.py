@@ -221,6 +221,29 @@ def inter_region_edges(od_movers: DataFrame, year: int = SNAPSHOT_YEAR, gender:
     )
 
 
+#: Column names of the capital regions.
+CAPITAL_NAMES = {"서울": "seoul", "인천": "incheon", "경기": "gyeonggi"}
+
+
+def capital_yearly(od_movers: DataFrame) -> DataFrame:
+    """Per year, movers between each capital region and the rest of the country, and their balance.
+
+    Moves inside either part count nowhere.  Two different values for one cell fail the job.
+    """
+    cells = distinct_od(od_movers).where(F.col("gender") == "all").groupBy("year", "destination", "origin")
+    cells = cells.agg(F.count("*").alias("versions"), F.max(F.coalesce("movers", F.lit(0))).alias("movers"))
+    cells = fail_unless(cells, F.col("versions") == 1, "an origin-destination cell has two different values")
+    to, since = F.col("destination"), F.col("origin")
+    between = is_region(to) & is_region(since) & (is_capital(to) != is_capital(since))
+    movers = lambda region, name: F.coalesce(F.sum(F.when(between & (region == name), F.col("movers"))), F.lit(0)).cast("long")
+    sums = [movers(region, name).alias(f"{way}_{column}") for way, region in (("in", to), ("out", since)) for name, column in CAPITAL_NAMES.items()]
+    total = lambda way: sum((F.col(f"{way}_{c}") for c in CAPITAL_NAMES.values()), F.lit(0).cast("long"))
+    columns = lambda way: [f"{way}_{c}" for c in CAPITAL_NAMES.values()]
+    return cells.groupBy("year").agg(*sums).select(
+        "year", (total("in") - total("out")).alias("net"), total("in").alias("in_from_noncapital"), *columns("in"), total("out").alias("out_to_noncapital"), *columns("out")
+    )
+
+
 def flow_blocks(edges: DataFrame) -> DataFrame:
     """Movers and share per capital/non-capital block, ranked by movers."""
     per_block = edges.groupBy("block").agg(F.sum("movers").cast("long").alias("movers"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.plans.migration import checks, flows, regions, tidy
+from tessera.plans.migration import checks, flows, reasons, regions, tidy
 from tessera.sources import sheets
 from tessera.sources.tables import read_table
 from tessera.sources.workbooks import workbook_table_cells
@@ -146,6 +146,19 @@ def workbook_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return workbook_table_cells(read_table(spark, folder, "report_workbooks"))
 
 
+def reason_workbook_tidy(spark: SparkSession, folder: str) -> DataFrame:
+    """The reason-of-move sheet of every delivered workbook, one row per flow, reason and region."""
+    return reasons.tidy_reasons(workbook_ingest(spark, folder))
+
+
+def reason_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    return reasons.reason_pivot(_t(spark, folder, "reason_flows"))
+
+
+def capital_yearly(spark: SparkSession, folder: str) -> DataFrame:
+    return flows.capital_yearly(_t(spark, folder, "od_movers"))
+
+
 #: Sheets of periods: how many items each has, and how many of them count persons; the others are rates.
 PERIOD_SHEETS = {tidy.NATIONAL_SHEET: (15, 6), tidy.MONTHLY_SHEET: (9, 3)}
 
