@@ -5,34 +5,12 @@ from __future__ import annotations
 import pytest
 
 from tables import compare_with_sql, data_dir
-from tessera.plans.migration import flows, jobs, reasons
-
-CAPITAL_YEARLY_SQL = """
-WITH cells AS (SELECT DISTINCT year, destination AS d, origin AS o, coalesce(movers, 0) AS m,
-                      destination IN ('서울', '인천', '경기') AS dc, origin IN ('서울', '인천', '경기') AS oc
-               FROM od_movers WHERE gender = 'all'),
-moves AS (SELECT year, d, o, CASE WHEN dc <> oc AND d <> '전국' AND o <> '전국' THEN m ELSE 0 END AS m, dc, oc FROM cells)
-SELECT year, sum(CASE WHEN dc THEN m ELSE -m END)::BIGINT AS net, sum(CASE WHEN dc THEN m ELSE 0 END)::BIGINT AS in_from_noncapital,
-       sum(CASE WHEN d = '서울' THEN m ELSE 0 END)::BIGINT AS in_seoul, sum(CASE WHEN d = '인천' THEN m ELSE 0 END)::BIGINT AS in_incheon,
-       sum(CASE WHEN d = '경기' THEN m ELSE 0 END)::BIGINT AS in_gyeonggi, sum(CASE WHEN oc THEN m ELSE 0 END)::BIGINT AS out_to_noncapital,
-       sum(CASE WHEN o = '서울' THEN m ELSE 0 END)::BIGINT AS out_seoul, sum(CASE WHEN o = '인천' THEN m ELSE 0 END)::BIGINT AS out_incheon,
-       sum(CASE WHEN o = '경기' THEN m ELSE 0 END)::BIGINT AS out_gyeonggi
-FROM moves GROUP BY year
-"""
-
-REASON_PIVOT_SQL = """
-SELECT year, sido, max(value) FILTER (WHERE reason = 'job') AS job, max(value) FILTER (WHERE reason = 'family') AS family,
-       max(value) FILTER (WHERE reason = 'housing') AS housing, max(value) FILTER (WHERE reason = 'education') AS education,
-       max(value) FILTER (WHERE reason = 'residential_environment') AS residential_environment,
-       max(value) FILTER (WHERE reason = 'natural_environment') AS natural_environment, max(value) FILTER (WHERE reason = 'other') AS other
-FROM reason_flows WHERE flow = 'net' AND sido <> '전국' AND year = (SELECT max(year) FROM reason_flows) GROUP BY year, sido
-"""
-
+from tessera.plans.migration import flows, jobs, reasons, sql
 
 def test_capital_flows_and_reasons_match_sql(spark):
     folder = data_dir("sf0.001")
-    compare_with_sql(jobs.capital_yearly(spark, folder), CAPITAL_YEARLY_SQL, folder, key=["year"])
-    compare_with_sql(jobs.reason_pivot(spark, folder), REASON_PIVOT_SQL, folder, key=["sido"])
+    compare_with_sql(jobs.capital_yearly(spark, folder), sql.CAPITAL_YEARLY_SQL, folder, key=["year"])
+    compare_with_sql(jobs.reason_pivot(spark, folder), sql.REASON_PIVOT_SQL, folder, key=["sido"])
 
 
 def test_two_values_for_one_capital_flow_fail(spark):
