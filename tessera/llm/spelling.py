@@ -43,7 +43,8 @@ CELL_GROUPS = ("aeiouy", "nrstl")
 #: Letter groups of the trie; again, all other letters make one more.
 TRIE_GROUPS = ("e", "a", "n", "t", "r", "i", "o", "hd", "sc")
 
-_RUN = re.compile("[A-Za-zÀ-ÿ]+")
+#: Shorter runs are no words, and only cost time.
+_RUN = re.compile(f"[A-Za-zÀ-ÿ]{{{FEWEST_LETTERS},}}")
 _LOWER = {k: k + 32 for k in range(65, 91)}
 
 #: Changes of the counts of a cell that one edit can make, each pair of cells in one direction only.
@@ -51,7 +52,7 @@ _STEPS = [s for s in product((-1, 0, 1), repeat=len(CELL_GROUPS) + 1) if s >= (0
 
 
 def lower_runs(text: str | None) -> Counter:
-    """Runs of letters of a text with A to Z in lower case, and how often each occurs."""
+    """Runs of enough letters in a text, with A to Z in lower case, and how often each occurs."""
     found: Counter = Counter()
     for run, n in Counter(_RUN.findall(text or "")).items():
         found[run if run.islower() and run.isascii() else run.translate(_LOWER)] += n
@@ -61,7 +62,7 @@ def lower_runs(text: str | None) -> Counter:
 def word_counts(documents: DataFrame, alter: Callable[[object, str], str] | None = None) -> DataFrame:
     """``word`` and ``n`` for all words of all texts that are long and frequent enough.
 
-    ``alter`` may replace a word, given the ``doc_id`` and the word.
+    ``alter`` may shorten a word, given the ``doc_id`` and the word.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
