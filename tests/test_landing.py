@@ -116,8 +116,10 @@ def test_load_and_validate_lands_rows_and_raises_on_a_wrong_hash(spark):
     assert landing.load_and_validate(manifest, blobs, lines, audit, target).where("passed").count() == 2
     assert landing.read_landed(spark, target).count() == 4
     wrong = manifest.withColumn("expected_sha256", F.lower("expected_sha256"))
+    with pytest.raises(landing.TargetNotEmpty):
+        landing.load_and_validate(manifest, blobs, lines, audit, target)
     with pytest.raises(landing.DeliveryRejected, match="2 delivered files"):
-        landing.load_and_validate(wrong, blobs, lines, audit, target)
+        landing.load_and_validate(wrong, blobs, lines, audit, target, resume=True)
     assert landing.read_landed(spark, target).count() == 4
 
 
