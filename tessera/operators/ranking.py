@@ -67,6 +67,7 @@ def prefix_sums(
     sums: Mapping[str, Column | str],
     by: Sequence[str] = (),
     buckets: int | None = None,
+    totals: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Add inclusive running sums in ``order`` within each ``by`` group.
 
@@ -76,7 +77,9 @@ def prefix_sums(
 
     Rows are dealt into ranges of the full order and materialised once; the
     running sums come from one window per range and the totals of the ranges
-    before it.
+    before it.  ``totals`` maps a further output column to one of ``sums``, whose
+    total over the whole group it holds; it travels with the range totals, so
+    large groups are never joined or shuffled on the few values of ``by``.
     """
     n = buckets or range_buckets(df)
     by = list(by)
@@ -88,11 +91,13 @@ def prefix_sums(
         .repartitionByRange(n, *[F.col(b) for b in by], *order_cols)
         .withColumn(_BUCKET, F.spark_partition_id())
     )
-    totals = ranged.groupBy(*by, _BUCKET).agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in values])
+    totals = dict(totals or {})
+    ranges = ranged.groupBy(*by, _BUCKET).agg(*[F.sum(f"_v_{k}").alias(f"_t_{k}") for k in values])
     before = Window.partitionBy(*by).orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
+    offsets = ranges.select(
         *by,
         _BUCKET,
+        *[F.sum(f"_t_{k}").over(Window.partitionBy(*by)).alias(f"_g_{name}") for name, k in totals.items()],
         *[F.coalesce(F.sum(f"_t_{k}").over(before), F.lit(0)).alias(f"_o_{k}") for k in values],
     )
     if by:
@@ -104,14 +109,15 @@ def prefix_sums(
     return joined.select(
         *keep,
         *[(F.col(f"_o_{k}") + F.sum(f"_v_{k}").over(running)).alias(k) for k in values],
+        *[F.col(f"_g_{name}").alias(name) for name in totals],
     )
 
 
 def row_positions(
-    df: DataFrame, order: Sequence[Column | str], by: Sequence[str] = (), name: str = "rank"
+    df: DataFrame, order: Sequence[Column | str], by: Sequence[str] = (), name: str = "rank", size: str | None = None
 ) -> DataFrame:
-    """Add a 1-based position in ``order`` within each ``by`` group."""
-    return prefix_sums(df, order, {name: F.lit(1).cast("long")}, by=by)
+    """Add a 1-based position in ``order`` within each ``by`` group, and in ``size`` the group's rows."""
+    return prefix_sums(df, order, {name: F.lit(1).cast("long")}, by=by, totals={size: name} if size else None)
 
 
 def value_counts(df: DataFrame, value: Column | str, by: Sequence[str] = (), weights: Mapping[str, Column] | None = None) -> DataFrame:
@@ -130,13 +136,13 @@ def value_counts(df: DataFrame, value: Column | str, by: Sequence[str] = (), wei
 
 
 def cumulative_counts(vc: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """From :func:`value_counts`, add ``_c``: rows with a value <= this one."""
-    return prefix_sums(vc, [F.col("_x")], {"_c": F.col("_w")}, by=by)
+    """From :func:`value_counts`, add ``_c``: rows with a value <= this one, and ``_n``: all rows of the group."""
+    return prefix_sums(vc, [F.col("_x")], {"_c": F.col("_w")}, by=by, totals={"_n": "_c"})
 
 
 def with_mid_ranks(vc: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Mid-rank ``_r`` of each distinct value (ties share the average rank)."""
-    cum = cumulative_counts(vc, by)
+    cum = cumulative_counts(vc, by).drop("_n")
     return cum.withColumn("_r", F.col("_c").cast("double") - (F.col("_w").cast("double") - 1.0) / 2.0)
 
 
@@ -160,9 +166,6 @@ def percentiles_from_counts(vc: DataFrame, probs: Mapping[str, float], by: Seque
     """:func:`exact_percentiles` from a :func:`value_counts` table (``_x``, ``_w``)."""
     by = list(by)
     cum = cumulative_counts(vc, by)
-    # Sizes come from the checkpointed ranks, not from a second pass over the input.
-    sizes = cum.groupBy(*by).agg(F.sum("_w").alias("_n"))
-    joined = null_safe_join(cum, sizes, by)
     aggs = []
     for name, p in probs.items():
         pos = F.lit(float(p)) * (F.col("_n") - 1).cast("double")
@@ -176,7 +179,7 @@ def percentiles_from_counts(vc: DataFrame, probs: Mapping[str, float], by: Seque
             F.max(F.when(hit_hi, F.col("_x").cast("double"))).alias(f"_hi_{name}"),
             F.first(pos - lo).alias(f"_fr_{name}"),
         ]
-    per_group = joined.groupBy(*by).agg(*aggs)
+    per_group = cum.groupBy(*by).agg(*aggs)
     return per_group.select(
         *by,
         *[

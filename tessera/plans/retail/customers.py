@@ -128,14 +128,12 @@ def with_quintile_score(
     different scores.  ``reverse`` gives ``b + 1 - score``.
     """
     tmp_rank = rank_col or f"_rank_{score_col}"
-    ranked = row_positions(df, [F.col(value).asc_nulls_first(), F.col(key).asc_nulls_first()], name=tmp_rank)
-    size = ranked.agg(F.count(F.lit(1)).alias("_n"))
-    joined = attach_row(ranked, size)
+    ranked = row_positions(df, [F.col(value).asc_nulls_first(), F.col(key).asc_nulls_first()], name=tmp_rank, size="_n")
     n = F.col("_n")
     score = quintile_score_expr(F.col(tmp_rank), n)
     if reverse:
         score = (F.least(F.lit(5), n) + 1 - score).cast("int")
-    out = joined.withColumn(score_col, score).drop("_n")
+    out = ranked.withColumn(score_col, score).drop("_n")
     return out if rank_col else out.drop(tmp_rank)
 
 
@@ -245,10 +243,8 @@ def monthly_segments(lines: DataFrame) -> DataFrame:
         F.expr("timestampdiff(DAY, max(last_ts) OVER (PARTITION BY customer_id ORDER BY month), CAST(add_months(month, 1) AS TIMESTAMP_NTZ))").alias("recency_days"),
     )
     scored = freeze(known)
-    # One row per calendar month.
-    sizes = F.broadcast(scored.groupBy("month").agg(F.count("*").alias("_n")))
     for value, score in (("recency_days", "r"), ("frequency", "f"), ("monetary", "m")):
-        ranked = row_positions(scored, [F.col(value), F.col("customer_id")], by=["month"], name="_rank").join(sizes, "month")
+        ranked = row_positions(scored, [F.col(value), F.col("customer_id")], by=["month"], name="_rank", size="_n")
         found = quintile_score_expr(F.col("_rank"), F.col("_n"))
         found = (F.least(F.lit(5), F.col("_n")) + 1 - found).cast("int") if score == "r" else found
         scored = ranked.withColumn(score, found).drop("_rank", "_n")

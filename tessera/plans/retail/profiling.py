@@ -10,9 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from tessera.operators.ranking import attach_row, percentiles_from_counts, value_counts
 from tessera.plans.retail.lines import (
@@ -93,25 +95,21 @@ def flag_mismatches(lines: DataFrame) -> DataFrame:
 
 def column_profile(raw: DataFrame) -> DataFrame:
     """Type, nulls, null percent and exact distinct count of every landed column."""
-    cols = raw.columns
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(cols):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"_n{i}"))
-        aggs.append(F.countDistinct(F.col(c)).alias(f"_d{i}"))
-    one = raw.agg(*aggs)
-    types = {f.name: f.dataType.simpleString() for f in raw.schema.fields}
-    rows = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.lit(types[c]).alias("data_type"),
-            F.col("_rows").alias("rows"),
-            F.col(f"_n{i}").alias("null_count"),
-            F.when(F.col("_rows") > 0, F.round(F.lit(100.0) * F.col(f"_n{i}") / F.col("_rows"), 4)).alias("null_pct"),
-            F.col(f"_d{i}").alias("distinct_count"),
+
+    def profile(field: StructField) -> DataFrame:
+        # Reads one column; copies of a value meet before the shuffle.
+        values = raw.groupBy(F.col(field.name).alias("v")).agg(F.count("*").alias("n"))
+        total = lambda n: F.coalesce(F.sum(n), F.lit(0)).cast("long")
+        return values.agg(total(F.col("n")).alias("rows"), total(F.when(F.col("v").isNull(), F.col("n"))).alias("null_count"), F.count("v").alias("distinct_count")).select(
+            F.lit(field.name).alias("column_name"),
+            F.lit(field.dataType.simpleString()).alias("data_type"),
+            "rows",
+            "null_count",
+            F.when(F.col("rows") > 0, F.round(F.lit(100.0) * F.col("null_count") / F.col("rows"), 4)).alias("null_pct"),
+            "distinct_count",
         )
-        for i, c in enumerate(cols)
-    ]
-    return one.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+    return reduce(DataFrame.unionByName, [profile(f) for f in raw.schema.fields])
 
 
 def time_coverage(raw: DataFrame) -> DataFrame:

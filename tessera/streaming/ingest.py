@@ -6,8 +6,7 @@ overwritten or deleted: a batch replayed after a failure is simply appended
 again, and readers keep one row per lineage key (the newest batch wins), which
 makes the table exactly-once in effect and safe across restarts.  Progress is
 kept in the query's checkpoint folder, so a restarted query reads only files it
-has not committed yet.  A periodic compaction writes a snapshot of the merged
-table, after which reads merge only the batches that arrived since.
+has not committed yet.
 """
 
 from __future__ import annotations
@@ -99,94 +98,16 @@ def start_ingest(
     return writer.start()
 
 
-def _snapshots_path(target: str) -> str:
-    return f"{target.rstrip('/')}/snapshots"
-
-
-def _snapshot_path(target: str, upto: int) -> str:
-    return f"{_snapshots_path(target)}/upto-{upto}"
-
-
-def latest_snapshot(spark: SparkSession, target: str) -> int | None:
-    """Highest batch id covered by a complete snapshot of ``target`` (None without one).
-
-    A snapshot counts only once Spark's writer has committed it (its
-    ``_SUCCESS`` marker exists), so a compaction that died half-way is ignored.
-    """
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(_snapshots_path(target))
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return None
-    best = None
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if not (status.isDirectory() and name.startswith("upto-") and name[5:].isdigit()):
-            continue
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            best = max(best or 0, int(name[5:]))
-    return best
-
-
-def _newest_per_lineage(batches: DataFrame) -> DataFrame:
-    newest = batches.groupBy(*LINEAGE).agg(
+def read_landed(spark: SparkSession, target: str) -> DataFrame:
+    """The landed table: one row per lineage key, from the newest batch that carried it."""
+    newest = spark.read.parquet(_batches_path(target)).groupBy(*LINEAGE).agg(
         F.max_by(F.struct(*[c for c in LANDED_COLUMNS if c not in LINEAGE]), F.col("batch_id")).alias("r")
     )
     return newest.select(*LINEAGE, "r.*").select(*LANDED_COLUMNS)
 
 
-def read_landed(spark: SparkSession, target: str, upto: int | None = None) -> DataFrame:
-    """The landed table: one row per lineage key, from the newest batch that carried it.
-
-    With a snapshot (see :func:`compact_landed`), only batches after it are
-    merged: their newest rows replace the snapshot's rows of the same lineage
-    key through an anti-join, so a read shuffles the recent batches rather
-    than the whole history.  ``upto`` reads the table as of that batch id.
-    """
-    snap = latest_snapshot(spark, target)
-    if snap is not None and upto is not None and snap > upto:
-        snap = None
-    batches = spark.read.parquet(_batches_path(target))
-    if upto is not None:
-        batches = batches.where(F.col("batch_id") <= F.lit(upto))
-    if snap is None:
-        return _newest_per_lineage(batches)
-    recent = _newest_per_lineage(batches.where(F.col("batch_id") > F.lit(snap)))
-    base = spark.read.parquet(_snapshot_path(target, snap)).select(*LANDED_COLUMNS)
-    return base.join(recent.select(*LINEAGE), LINEAGE, "left_anti").unionByName(recent)
-
-
-def compact_landed(spark: SparkSession, target: str) -> int | None:
-    """Write a snapshot of the landed table as of its newest batch and return that batch id.
-
-    The snapshot is built from the previous snapshot plus the batches after
-    it, and written to a new folder named by the batch id it covers; readers
-    switch to it once Spark commits it.  Batches that arrive meanwhile are
-    merged by later reads as usual.  Nothing is removed: batch folders at or
-    below the returned id are no longer read and may be expired by the
-    table's owner.  Returns None when nothing has landed yet.
-    """
-    if not _exists(spark, _batches_path(target)):
-        return None
-    upto = spark.read.parquet(_batches_path(target)).agg(F.max("batch_id")).first()[0]
-    if upto is None:
-        return None
-    upto = int(upto)
-    if latest_snapshot(spark, target) == upto:
-        return upto
-    read_landed(spark, target, upto=upto).write.mode("errorifexists").parquet(_snapshot_path(target, upto))
-    return upto
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
-
-
 def ingest(spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the ingest until every file now under ``source`` is landed, then return the landed table."""
     query = start_ingest(invoice_stream(spark, source, max_files_per_trigger), target, checkpoint)
     query.awaitTermination()
-    compact_landed(spark, target)
     return read_landed(spark, target)

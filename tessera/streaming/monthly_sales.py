@@ -1,10 +1,10 @@
 """Monthly sales totals maintained over a stream of invoice lines.
 
 Revenue, units and line counts are additive, so each micro-batch contributes a
-per-month delta.  Distinct orders and customers are not additive: each batch
-keeps the (month, key) pairs it saw and counts only the pairs absent from
-earlier batches, looking them up in a key table partitioned by month so that
-only the months touched by the batch are read.  A late row simply updates its
+per-month delta.  Distinct orders and customers are not additive: a key table
+partitioned by month holds every (month, key) pair once, under the batch that
+saw it first.  Each batch adds and counts only its new pairs, and looks up
+only the months that it touches.  A late row simply updates its
 own month.  Every output is appended under its ``batch_id`` and read back with
 duplicates removed, so a batch replayed after a failure changes nothing, and
 the query's checkpoint lets a restart resume without double counting.
@@ -41,10 +41,20 @@ def _new_keys(batch_keys: DataFrame, seen_path: str, key: str, batch_id: int, mo
     spark = batch_keys.sparkSession
     if not months or not _exists(spark, seen_path):
         return batch_keys
-    seen = spark.read.parquet(seen_path).where(F.col("month").isin(*months) & (F.col("batch_id") < batch_id))
+    seen = spark.read.schema(f"{key} string, batch_id long, month date").parquet(seen_path).where(F.col("month").isin(*months) & (F.col("batch_id") < batch_id))
     return batch_keys.join(seen.select("month", key), ["month", key], "left_anti")
 
 
+def _count_new_keys(sales: DataFrame, path: str, key: str, batch_id: int, months: list) -> DataFrame:
+    """Store the keys that this batch brings first, and count them per month."""
+    keys = sales.where(F.col(key).isNotNull()).select("month", key).distinct()
+    new = _new_keys(keys, path, key, batch_id, months).withColumn("batch_id", F.lit(batch_id).cast("long"))
+    new.write.mode("append").partitionBy("month").parquet(path)
+    stored = sales.sparkSession.read.schema(new.schema).parquet(path).where(F.col("month").isin(*months) & (F.col("batch_id") == batch_id))
+    # A batch that is replayed stores its keys again.
+    return stored.distinct().groupBy("month").agg(F.count("*").alias(f"new_{key}"))
+
+
 def start_monthly_sales(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Start maintaining monthly totals of the sales lines of ``stream`` under ``target``."""
     paths = _paths(target)
@@ -57,15 +67,11 @@ def start_monthly_sales(stream: DataFrame, target: str, checkpoint: str, availab
         if not months:
             sales.unpersist()
             return
-        orders = sales.select("month", "order_key").distinct()
-        custs = sales.where(F.col("customer_id").isNotNull()).select("month", "customer_id").distinct()
-        new_orders = _new_keys(orders, paths["orders"], "order_key", batch_id, months)
-        new_custs = _new_keys(custs, paths["customers"], "customer_id", batch_id, months)
+        n_orders = _count_new_keys(sales, paths["orders"], "order_key", batch_id, months)
+        n_custs = _count_new_keys(sales, paths["customers"], "customer_id", batch_id, months)
         sums = sales.groupBy("month").agg(
             F.sum("amount").alias("amount"), F.sum("quantity").cast("long").alias("units")
         )
-        n_orders = new_orders.groupBy("month").agg(F.count(F.lit(1)).alias("new_orders"))
-        n_custs = new_custs.groupBy("month").agg(F.count(F.lit(1)).alias("new_customers"))
         delta = (
             sums.join(n_orders, "month", "left")
             .join(n_custs, "month", "left")
@@ -73,14 +79,12 @@ def start_monthly_sales(stream: DataFrame, target: str, checkpoint: str, availab
                 "month",
                 "amount",
                 "units",
-                F.coalesce(F.col("new_orders"), F.lit(0)).cast("long").alias("new_orders"),
-                F.coalesce(F.col("new_customers"), F.lit(0)).cast("long").alias("new_customers"),
+                F.coalesce(F.col("new_order_key"), F.lit(0)).cast("long").alias("new_orders"),
+                F.coalesce(F.col("new_customer_id"), F.lit(0)).cast("long").alias("new_customers"),
                 F.lit(batch_id).cast("long").alias("batch_id"),
             )
         )
         delta.write.mode("append").parquet(paths["deltas"])
-        for keys, path in ((orders, paths["orders"]), (custs, paths["customers"])):
-            keys.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("month").parquet(path)
         # Rows of the months this batch changed, as of this batch: the update stream.
         changed = monthly_totals(batch.sparkSession, target, upto=batch_id).where(F.col("month").isin(*months))
         changed.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(paths["updates"])

@@ -75,47 +75,3 @@ def test_ingest_and_monthly_sales_survive_restarts(spark):
     last_batch = updates.agg(F.max("batch_id")).collect()[0][0]
     touched = {r["month"] for r in updates.where(F.col("batch_id") == last_batch).select("month").collect()}
     assert late_months <= touched
-
-
-def test_compacted_reads_equal_the_full_merge(spark):
-    raw, src, parts, late_rows = _arrivals(spark)
-    out = tempfile.mkdtemp(prefix="stream-compact-", dir="/tmp")
-    target = f"{out}/landed"
-
-    def run():
-        q = ingest.start_ingest(
-            spark.readStream.schema(raw.schema).option("maxFilesPerTrigger", "1").parquet(f"{src}/*"),
-            target,
-            f"{out}/progress",
-        )
-        q.awaitTermination()
-
-    assert ingest.compact_landed(spark, target) is None
-    _write(parts[0], f"{src}/f0")
-    _write(parts[1], f"{src}/f1")
-    run()
-    first = ingest.compact_landed(spark, target)
-    assert first is not None and ingest.latest_snapshot(spark, target) == first
-    # Compacting again without new batches reuses the snapshot.
-    assert ingest.compact_landed(spark, target) == first
-    _write(parts[2], f"{src}/f2")
-    _write(parts[1], f"{src}/f1_again")
-    _write(late_rows, f"{src}/late")
-    run()
-
-    def full_merge():
-        return ingest._newest_per_lineage(spark.read.parquet(f"{target}/batches"))
-
-    cols = ingest.LANDED_COLUMNS
-    merged = ingest.read_landed(spark, target)
-    assert_frames_match(merged.collect(), full_merge().select(*cols).collect(), cols, key=LINEAGE)
-    # Reading as of the snapshot's batch gives the table the snapshot holds.
-    as_of = ingest.read_landed(spark, target, upto=first).collect()
-    snap = spark.read.parquet(f"{target}/snapshots/upto-{first}").select(*cols).collect()
-    assert_frames_match(as_of, snap, cols, key=LINEAGE)
-    second = ingest.compact_landed(spark, target)
-    assert second > first
-    again = ingest.read_landed(spark, target)
-    assert_frames_match(again.collect(), full_merge().select(*cols).collect(), cols, key=LINEAGE)
-    expected_keys = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(late_rows).select(*LINEAGE).distinct().count()
-    assert again.count() == expected_keys
