@@ -17,6 +17,7 @@ from tessera.operators.ranking import attach_row
 from tessera.plans.migration.regions import (
     CAPITAL_CITY,
     CAPITAL_SIDOS,
+    NATIONAL,
     RATE_BANDS,
     TOTAL_AGE,
     YOUTH_20_34,
@@ -104,6 +105,30 @@ def region_age_profile(sido_age_net: DataFrame, year: int = SNAPSHOT_YEAR) -> Da
     )
 
 
+#: Age bands of a cohort, and how many years after its first one.
+COHORT_BANDS = {"20-24": 0, "25-29": 5, "30-34": 10, "35-39": 15}
+
+
+def youth_cohorts(sido_age_net: DataFrame) -> DataFrame:
+    """Net migration of each region's youth as it ages, by the year in which it was 20-24.
+
+    Each band's net is that of a single year; one that is unknown stays null, and so do the sums
+    with it.  ``lost_share`` is the part of an early gain that was lost again.
+    """
+    shift = F.create_map(*[F.lit(x) for pair in COHORT_BANDS.items() for x in pair])
+    names = [f"net_{band.replace('-', '_')}" for band in COHORT_BANDS]
+    rows = sido_age_net.where(F.col("age_group").isin(*COHORT_BANDS) & (F.col("sido") != NATIONAL))
+    cohorts = rows.groupBy("gender", "sido", (F.col("year") - shift[F.col("age_group")]).cast("int").alias("year")).agg(
+        F.max(F.col("age_group") == "20-24").alias("begun"),
+        *[F.max(F.when(F.col("age_group") == band, F.col("net"))).cast("long").alias(name) for band, name in zip(COHORT_BANDS, names)],
+    )
+    first, *later = (F.col(name) for name in names)
+    later_net = sum(later[1:], later[0])
+    return cohorts.where("begun").select(
+        "gender", "sido", "year", *names, later_net.alias("later_net"), (first + later_net).alias("balance"), F.when(first > 0, -later_net / first).alias("lost_share")
+    )
+
+
 def typology_expr(net_20s: Column, net_30s: Column) -> Column:
     """Type from the strict signs of 20s and 30s net migration (zero is not positive)."""
     return (

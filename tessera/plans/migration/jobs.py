@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.plans.migration import checks, flows, reasons, regions, tidy
+from tessera.plans.migration import briefs, checks, flows, reasons, regions, series, tidy
 from tessera.sources import sheets
 from tessera.sources.tables import read_table
 from tessera.sources.workbooks import workbook_table_cells
@@ -56,6 +56,14 @@ def validated_region_join(spark: SparkSession, folder: str) -> DataFrame:
     return regions.validated_region_join(_t(spark, folder, "region_dim"), measures)
 
 
+def youth_cohorts(spark: SparkSession, folder: str) -> DataFrame:
+    return flows.youth_cohorts(_t(spark, folder, "sido_age_net"))
+
+
+def region_briefs(spark: SparkSession, folder: str) -> DataFrame:
+    return briefs.region_briefs(_t(spark, folder, "sido_age_net"), _t(spark, folder, "reason_flows"), _t(spark, folder, "od_movers"))
+
+
 # Flows ---------------------------------------------------------------------------
 
 
@@ -151,6 +159,10 @@ def reason_workbook_tidy(spark: SparkSession, folder: str) -> DataFrame:
     return reasons.tidy_reasons(workbook_ingest(spark, folder))
 
 
+def published_series(spark: SparkSession, folder: str) -> DataFrame:
+    return series.published_series(_t(spark, folder, "report_workbooks"))
+
+
 def reason_pivot(spark: SparkSession, folder: str) -> DataFrame:
     return reasons.reason_pivot(_t(spark, folder, "reason_flows"))
 
@@ -171,10 +183,10 @@ def union_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def typed_landing(spark: SparkSession, folder: str) -> DataFrame:
-    """Values of the yearly and monthly sheets that are not stored as the number they should be."""
+    """The yearly and monthly sheets with typed values; ``problems`` lists those that are no such number."""
     cells = _t(spark, folder, "report_cells")
-    found = {}
+    typed = {}
     for sheet, (items, counts) in PERIOD_SHEETS.items():
-        types = {f"item_{k}": "bigint" if k <= counts else "decimal(12,4)" for k in range(1, items + 1)}
-        found[sheet] = sheets.typed_landing(tidy.raw_rows(cells, sheet, items), types)[1]
-    return sheets.union_sources(found, required=("source_file", "source_row_number", "raw_value"))
+        types = {"period": "string"} | {f"item_{k}": "bigint" if k <= counts else "decimal(12,4)" for k in range(1, items + 1)}
+        typed[sheet] = sheets.typed_landing(tidy.raw_rows(cells, sheet, items), types)[0]
+    return sheets.union_sources(typed, required=("source_file", "source_row_number", "period", "problems"))

@@ -409,3 +409,32 @@ SELECT year, sido, max(value) FILTER (WHERE reason = 'job') AS job, max(value) F
        max(value) FILTER (WHERE reason = 'natural_environment') AS natural_environment, max(value) FILTER (WHERE reason = 'other') AS other
 FROM reason_flows WHERE flow = 'net' AND sido <> '전국' AND year = (SELECT max(year) FROM reason_flows) GROUP BY year, sido
 """
+
+YOUTH_COHORTS_SQL = """
+WITH n AS (SELECT DISTINCT gender, sido, year, age_group, net FROM sido_age_net WHERE sido <> '전국'),
+c AS (SELECT a.gender, a.sido, a.year, a.net AS n1, b.net AS n2, c.net AS n3, d.net AS n4 FROM n a
+      LEFT JOIN n b ON b.gender = a.gender AND b.sido = a.sido AND b.year = a.year + 5 AND b.age_group = '25-29'
+      LEFT JOIN n c ON c.gender = a.gender AND c.sido = a.sido AND c.year = a.year + 10 AND c.age_group = '30-34'
+      LEFT JOIN n d ON d.gender = a.gender AND d.sido = a.sido AND d.year = a.year + 15 AND d.age_group = '35-39'
+      WHERE a.age_group = '20-24')
+SELECT gender, sido, year, n1 AS net_20_24, n2 AS net_25_29, n3 AS net_30_34, n4 AS net_35_39,
+       n2 + n3 + n4 AS later_net, n1 + n2 + n3 + n4 AS balance, CASE WHEN n1 > 0 THEN -(n2 + n3 + n4) / n1 END AS lost_share
+FROM c
+"""
+
+REGION_BRIEFS_SQL = f"""
+WITH {_PROFILE_CTE},
+m AS (SELECT DISTINCT destination AS d, origin AS o, movers FROM od_movers
+      WHERE year = 2025 AND gender = 'all' AND destination <> '전국' AND origin <> '전국' AND destination <> origin),
+v AS (SELECT 'reason' AS kind, sido, reason AS name, value FROM reason_flows WHERE year = 2025 AND flow = 'net' AND reason <> 'total'
+      UNION ALL SELECT 'partner', a.d, a.o, a.movers - b.movers FROM m a JOIN m b ON a.d = b.o AND a.o = b.d),
+r AS (SELECT *, row_number() OVER (PARTITION BY kind, sido, value > 0 ORDER BY abs(value) DESC, name) AS k FROM v WHERE value <> 0),
+b AS (SELECT * FROM r WHERE k = 1)
+SELECT t.sido, t.type, t.youth_net, t.total_net, g.name AS gain_reason, g.value AS gain_reason_value, l.name AS loss_reason, l.value AS loss_reason_value,
+       f.name AS gains_from, f.value AS gains_from_value, o.name AS loses_to, o.value AS loses_to_value
+FROM typ t
+LEFT JOIN b g ON g.sido = t.sido AND g.kind = 'reason' AND g.value > 0
+LEFT JOIN b l ON l.sido = t.sido AND l.kind = 'reason' AND l.value < 0
+LEFT JOIN b f ON f.sido = t.sido AND f.kind = 'partner' AND f.value > 0
+LEFT JOIN b o ON o.sido = t.sido AND o.kind = 'partner' AND o.value < 0
+"""

@@ -18,12 +18,13 @@ from tessera.plans.migration.regions import AGE_BANDS, GENDER_LABELS, NATIONAL,
 
 #: Sheet names of the layouts tidied here.
 NATIONAL_SHEET = "1.이동자수"
+CAPITAL_SHEET = "8.수도권 인구이동 추이"
 AGE_SHEET = "2.연령별 이동자수"
 OD_SHEET = "6.전입출지별(이동자)"
 MONTHLY_SHEET = "9.월별"
 
 #: First data row (0-based) of each layout, and the heading row.
-FIRST_ROW = {NATIONAL_SHEET: 6, AGE_SHEET: 5, OD_SHEET: 4, MONTHLY_SHEET: 6}
+FIRST_ROW = {NATIONAL_SHEET: 6, CAPITAL_SHEET: 6, AGE_SHEET: 5, OD_SHEET: 4, MONTHLY_SHEET: 6}
 HEADING_ROW = 2
 
 #: Cell texts that stand for a missing value: empty, hyphen, full-width hyphen, asterisk.
@@ -150,9 +151,8 @@ def raw_rows(cells: DataFrame, sheet: str, items: int) -> DataFrame:
     )
 
 
-def tidy_record_rows(cells: DataFrame, measures: int = 15) -> DataFrame:
-    """The national yearly sheet: one row per (file, year, measure column)."""
-    sheet = NATIONAL_SHEET
+def tidy_record_rows(cells: DataFrame, measures: int = 15, sheet: str = NATIONAL_SHEET) -> DataFrame:
+    """A sheet of yearly rows, by default the national one: one row per (file, year, measure column)."""
     typed = _typed_sheet(cells, sheet).where(F.col("row") >= FIRST_ROW[sheet])
     label = strip_space(F.col("text"))
     key = typed.where(F.col("col") == 0).select(
@@ -167,7 +167,7 @@ def tidy_record_rows(cells: DataFrame, measures: int = 15) -> DataFrame:
     )
     years = kept.groupBy("source_file", "sheet_index", "row_year").agg(F.count(F.lit(1)).alias("_n"))
     kept = kept.join(years, ["source_file", "sheet_index", "row_year"])
-    kept = fail_unless(kept, F.col("_n") == 1, "a year appears twice in the national yearly sheet")
+    kept = fail_unless(kept, F.col("_n") == 1, f"a year appears twice in sheet {sheet}")
     out = kept.select(
         "source_file", "row_year", "row", "values", F.explode(F.sequence(F.lit(1), F.lit(measures))).alias("col")
     )

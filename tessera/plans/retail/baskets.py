@@ -11,12 +11,12 @@ from tessera.plans.retail.lines import sales_lines
 from tessera.session import freeze
 
 
-def basket_rules(lines: DataFrame, one_in: int = 100) -> DataFrame:
+def counted_rules(lines: DataFrame, one_in: int = 100) -> DataFrame:
     """A rule for each product of each set that at least one in ``one_in`` orders contains.
 
-    The product is the ``consequent``, the rest of its set the ``antecedent``: stock codes in
-    ascending order, joined with ``|``.  Baskets are sets, so quantities and repeated lines
-    don't matter.
+    The product is the ``consequent``; ``rest`` lists the others of its set in ascending order.
+    The columns ``orders``, ``rest_orders`` and ``consequent_orders`` count the orders with the
+    set, the rest and the product, ``total`` all orders.
     """
     baskets = freeze(sales_lines(lines).groupBy("order_key").agg(F.collect_set("stock_code").alias("items")))
     total = baskets.agg(F.count("*").alias("total"))
@@ -25,7 +25,16 @@ def basket_rules(lines: DataFrame, one_in: int = 100) -> DataFrame:
     sets = freeze(attach_row(found.select(F.sort_array("items").alias("items"), F.col("freq").alias("orders")), total).where(F.col("orders") * one_in >= F.col("total")))
     rules = sets.where(F.size("items") > 1).select("*", F.explode("items").alias("consequent")).withColumn("rest", F.array_remove("items", F.col("consequent")))
     part = lambda name, orders: sets.select(F.col("items").alias(name), F.col("orders").alias(orders))
-    rules = rules.join(part("rest", "rest_orders"), "rest").withColumn("one", F.array("consequent")).join(part("one", "consequent_orders"), "one")
+    return rules.join(part("rest", "rest_orders"), "rest").withColumn("one", F.array("consequent")).join(part("one", "consequent_orders"), "one").drop("one")
+
+
+def basket_rules(lines: DataFrame, one_in: int = 100) -> DataFrame:
+    """The rules of :func:`counted_rules` with support, confidence and lift.
+
+    The ``antecedent`` joins its stock codes with ``|``.  Baskets are sets, so quantities and
+    repeated lines don't matter.
+    """
+    rules = counted_rules(lines, one_in)
     confidence = F.col("orders") / F.col("rest_orders")
     return rules.select(
         F.array_join("rest", "|").alias("antecedent"),

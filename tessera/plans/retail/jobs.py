@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans.retail import baskets, customers, profiling, repurchase, returns, revenue, statistics
+from tessera.plans.retail import baskets, customers, profiling, reactivation, repurchase, returns, revenue, statistics
 from tessera.plans.retail.lines import normalize_lines
 from tessera.sources import landing
 from tessera.sources.tables import read_table
@@ -67,6 +67,10 @@ def repurchase_scores(spark: SparkSession, folder: str) -> DataFrame:
     return repurchase.repurchase_scores(lines(spark, folder))
 
 
+def reactivation_list(spark: SparkSession, folder: str) -> DataFrame:
+    return reactivation.reactivation_list(lines(spark, folder))
+
+
 # Returns and baskets -----------------------------------------------------------
 
 
@@ -165,6 +169,10 @@ def yoy_pairs(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.yoy_pairs(revenue.monthly_sales(lines(spark, folder)))
 
 
+def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    return revenue.revenue_bridge(lines(spark, folder))
+
+
 def peak_month(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.peak_month(revenue.monthly_sales(lines(spark, folder)))
 

@@ -210,6 +210,47 @@ def yoy_pairs(monthly: DataFrame, earlier: int = 2021, later: int = 2022) -> Dat
     )
 
 
+def revenue_bridge(lines: DataFrame, earlier: int = 2021, later: int = 2022) -> DataFrame:
+    """Why revenue changed between two years, by products and by customers, in their common complete months.
+
+    Products: codes dropped and added, and the change of quantity and of average price of those
+    sold in both years.  Customers: those lost, won and kept, and guests without an id.  Each
+    view's four values add up to the whole change; a component without any case is 0.
+    """
+    sales = sales_lines(lines)
+    # One row per calendar month.
+    ends = Window.partitionBy()
+    months = sales.groupBy("month").agg(_money("amount").alias("revenue")).select(
+        F.year("month").alias("year"), F.month("month").alias("calendar_month"), "revenue", F.col("month").isin(F.min("month").over(ends), F.max("month").over(ends)).alias("is_partial")
+    )
+    compared = F.broadcast(yoy_pairs(months, earlier, later).select("calendar_month"))
+    sales = sales.where(F.year("month").isin(earlier, later)).withColumn("calendar_month", F.month("month")).join(compared, "calendar_month")
+    is_later = F.year("month") == later
+
+    def by_year(key: str) -> DataFrame:
+        total = lambda year, column: F.coalesce(F.sum(F.when(year, F.col(column))), F.lit(0)).cast("double")
+        return sales.groupBy(key).agg(
+            total(~is_later, "amount").alias("before"), total(is_later, "amount").alias("after"), total(~is_later, "quantity").alias("units_before"), total(is_later, "quantity").alias("units_after")
+        )
+
+    def view(name: str, totals: DataFrame, components: dict[str, F.Column]) -> DataFrame:
+        sums = totals.agg(*[F.coalesce(F.sum(value), F.lit(0.0)).alias(component) for component, value in components.items()])
+        return sums.select(F.lit(name).alias("view"), F.explode(F.create_map(*[x for c in components for x in (F.lit(c), F.col(c))])).alias("component", "value"))
+
+    before, after, units_before, units_after = (F.col(c) for c in ("before", "after", "units_before", "units_after"))
+    # Every sales line has units, so a year without units is a year without sales.
+    only_before, only_after, both = units_after == 0, units_before == 0, (units_before > 0) & (units_after > 0)
+    known = F.col("customer_id").isNotNull()
+    products = {
+        "dropped": F.when(only_before, -before),
+        "added": F.when(only_after, after),
+        "quantity": F.when(both, (units_after - units_before) * before / units_before),
+        "price": F.when(both, (after / units_after - before / units_before) * units_after),
+    }
+    customers = {"lost": F.when(known & only_before, -before), "won": F.when(known & only_after, after), "kept": F.when(known & both, after - before), "guest": F.when(~known, after - before)}
+    return view("product", by_year("stock_code"), products).unionByName(view("customer", by_year("customer_id"), customers))
+
+
 def peak_month(monthly: DataFrame) -> DataFrame:
     """Highest-revenue complete month per year (earliest on ties) and overall (year null).
 

@@ -310,6 +310,31 @@ SELECT a.calendar_month, a.revenue AS earlier_revenue, b.revenue AS later_revenu
 FROM complete a JOIN complete b ON a.calendar_month = b.calendar_month AND a.year = 2021 AND b.year = 2022
 """
 
+REVENUE_BRIDGE_SQL = f"""
+WITH {LINES_CTE}, {_MONTHLY_CTE},
+s AS (
+  SELECT *, year(month) = 2022 AS later FROM sales
+  WHERE year(month) IN (2021, 2022) AND month(month) IN (
+    SELECT a.calendar_month FROM complete a JOIN complete b USING (calendar_month) WHERE a.year = 2021 AND b.year = 2022)),
+p AS (
+  SELECT stock_code, sum(revenue) FILTER (WHERE NOT later) AS r1, sum(revenue) FILTER (WHERE later) AS r2,
+         sum(quantity) FILTER (WHERE NOT later) AS u1, sum(quantity) FILTER (WHERE later) AS u2
+  FROM s GROUP BY stock_code),
+c AS (
+  SELECT customer_id, sum(revenue) FILTER (WHERE NOT later) AS r1, sum(revenue) FILTER (WHERE later) AS r2
+  FROM s GROUP BY customer_id),
+v AS (
+  SELECT 'product' AS view, unnest(['dropped', 'added', 'quantity', 'price']) AS component,
+         unnest([sum(-r1) FILTER (WHERE r2 IS NULL), sum(r2) FILTER (WHERE r1 IS NULL),
+                 sum((u2 - u1) * r1 / u1), sum((r2 / u2 - r1 / u1) * u2)]) AS value FROM p
+  UNION ALL
+  SELECT 'customer', unnest(['lost', 'won', 'kept', 'guest']),
+         unnest([sum(-r1) FILTER (WHERE r2 IS NULL AND customer_id IS NOT NULL), sum(r2) FILTER (WHERE r1 IS NULL AND customer_id IS NOT NULL),
+                 sum(r2 - r1) FILTER (WHERE customer_id IS NOT NULL),
+                 sum(coalesce(r2, 0) - coalesce(r1, 0)) FILTER (WHERE customer_id IS NULL)]) FROM c)
+SELECT view, component, coalesce(value, 0) AS value FROM v
+"""
+
 PEAK_MONTH_SQL = f"""
 WITH {LINES_CTE}, {_MONTHLY_CTE}
 SELECT year, month, revenue FROM (

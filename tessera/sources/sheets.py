@@ -70,6 +70,8 @@ def _strict(col: Column, type_name: str) -> tuple[Column, Column]:
 def typed_landing(raw: DataFrame, types: Mapping[str, str] = LANDING_TYPES) -> tuple[DataFrame, DataFrame]:
     """Type the raw text columns of ``raw``; return (typed rows, violations).
 
+    A typed row keeps its violations in ``problems`` and has null in their columns.
+
     Text is kept as given (empty text lands as null).  Integral values written
     with a ``.0`` fraction land as integers; any other fraction, a non-number
     or a non-date is a violation naming the sheet, the row and the column.
@@ -83,7 +85,6 @@ def typed_landing(raw: DataFrame, types: Mapping[str, str] = LANDING_TYPES) -> t
             F.when(problem.isNotNull(), F.struct(F.lit(name).alias("column"), F.col(name).cast("string").alias("raw_value"), problem.alias("problem")))
         )
     lineage = [c for c in ("source_file", "source_sheet", "source_row_number") if c in raw.columns]
-    with_problems = raw.select(*lineage, *typed_cols, F.filter(F.array(*problems), lambda p: p.isNotNull()).alias("_problems"))
-    typed = with_problems.drop("_problems")
-    violations = with_problems.select(*lineage, F.explode("_problems").alias("p")).select(*lineage, "p.*")
+    typed = raw.select(*lineage, *typed_cols, F.filter(F.array(*problems), lambda p: p.isNotNull()).alias("problems"))
+    violations = typed.select(*lineage, F.explode("problems").alias("p")).select(*lineage, "p.*")
     return typed, violations

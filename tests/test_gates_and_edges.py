@@ -6,10 +6,12 @@ import io
 import zipfile
 
 import pytest
+from pyspark.sql import functions as F
 from tables import data_dir
 
 from tessera.operators import concentration
 from tessera.plans import runs
+from tessera.plans.migration import checks
 from tessera.plans.migration import jobs as migration
 from tessera.plans.migration import tidy
 from tessera.plans.retail import profiling, statistics
@@ -71,7 +73,9 @@ def test_period_sheets_are_joined_as_text_and_typed_strictly(spark, tmp_path):
     joined = {r["source_sheet"]: r for r in migration.union_sources(spark, str(tmp_path)).collect()}
     assert (joined[year]["period"], joined[year]["item_1"], joined[year]["item_2"]) == ("1995", "1,234", "50")
     assert (joined[month]["item_1"], joined[month]["item_4"], joined[month]["item_15"]) == ("7.5", "none", None)
-    bad = migration.typed_landing(spark, str(tmp_path)).select("source_sheet", "source_row_number", "column", "raw_value", "problem")
+    typed = migration.typed_landing(spark, str(tmp_path))
+    assert {(r["source_sheet"], r["period"], r["item_1"], r["item_2"]) for r in typed.collect()} == {(year, "1995", None, 50), (month, "1", None, None)}
+    bad = typed.select("source_sheet", "source_row_number", F.explode("problems").alias("p")).select("source_sheet", "source_row_number", "p.*")
     assert {tuple(r) for r in bad.collect()} == {
         (year, 7, "item_1", "1,234", "not a number"),
         (month, 7, "item_1", "7.5", "fractional integer"),
@@ -103,3 +107,20 @@ def test_a_broken_workbook_is_named_and_the_others_are_read(spark):
     found = {r["source_file"]: r for r in workbook_table_cells(spark.createDataFrame(files, "source_file string, content binary")).collect()}
     assert tuple(found["good.xlsx"])[1:] == (0, "S", 1, 1, "number", "7")
     assert found["cut.xlsx"]["kind"] == found["text.xlsx"]["kind"] == "unreadable"
+
+
+def test_pinned_values_must_be_met(spark):
+    # Invented nets of the capital city and of the country's movers.
+    net = [(2025, "all", "서울", age, n) for age, n in (("total", 5), ("20-24", 9), ("25-29", 1), ("30-34", -4), ("35-39", -1))]
+    movers = [(2025, "all", "total", 100, 1.0), (2025, "all", "20-24", 30, 1.0), (2025, "all", "35-39", 12, 1.0)]
+    tables = (
+        spark.createDataFrame(net, "year int, gender string, sido string, age_group string, net long"),
+        spark.createDataFrame(movers, "year int, gender string, age_group string, movers long, mobility_rate double"),
+        spark.createDataFrame([("f", 0, "8.월별", 0, 0, "text", "x")], CELLS),
+    )
+    pins = {"headline_total": 100, "youth_total": 43, "capital_city_20_24": 9, "capital_city_30_34": 4}
+    found = {r["check_name"]: (r["passed"], r["actual"]) for r in checks.expectation_checks(*tables, expected=pins).collect()}
+    assert found == {
+        "headline_total": (True, "100"), "youth_total": (False, "42"), "capital_city_20_24": (True, "9"), "capital_city_30_34": (False, "-4"),
+        "regions_typed": (False, "1"), "stale_sheet_seen": (True, "true"), "capital_city_20s_positive_30s_negative": (True, "10,-5"),
+    }

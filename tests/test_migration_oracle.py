@@ -12,6 +12,8 @@ CASES = [
     ("region_age_profile", ["gender", "sido"]),
     ("region_typology", ["sido"]),
     ("typology_summary", ["type"]),
+    ("youth_cohorts", ["gender", "sido", "year"]),
+    ("region_briefs", ["sido"]),
     ("region_priority", ["position"]),
     ("inflow_concentration", None),
     ("definition_sensitivity", ["sido"]),

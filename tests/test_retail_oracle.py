@@ -28,6 +28,7 @@ CASES = [
     ("country_summary", ["country"]),
     ("product_summary", ["stock_code"]),
     ("yoy_pairs", ["calendar_month"]),
+    ("revenue_bridge", ["view", "component"]),
     ("peak_month", ["year"]),
     ("retail_kpis", ["kpi"]),
     ("returns_overview", None),
