@@ -16,19 +16,20 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, LongType, StringType, StructField, StructType
 
+from tessera.llm.storage import store
 from tessera.llm.words import WORD_TRANSLATION
 
 WINDOW_WORDS = 13
-#: Bytes of benchmark text searched for at once; a larger benchmark is searched in several blocks.
+#: Bytes of benchmark text searched for in one pass over the documents.
 PATTERN_BYTES = 8 << 20
 
 
 class WuManber:
     """Search for many windows of one length in lists of words."""
 
-    def __init__(self, windows: dict[tuple[bytes, ...], set[str]], length: int) -> None:
+    def __init__(self, windows: dict[tuple[bytes, ...], set[str | None]], length: int) -> None:
         self.length = length
         self.block = min(2, length)
         self.farthest = length - self.block + 1
@@ -41,7 +42,7 @@ class WuManber:
             bucket = self.buckets.setdefault(window[-self.block :], {})
             bucket.setdefault(window[: self.block], []).append((window, items))
 
-    def search(self, words: list[bytes]) -> Iterator[tuple[int, set[str]]]:
+    def search(self, words: list[bytes]) -> Iterator[tuple[int, set[str | None]]]:
         """Yield the first word of every occurrence, and the items that hold its window."""
         shifts, farthest, block, length = self.shifts, self.farthest, self.block, self.length
         at = length
@@ -64,8 +65,8 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 @lru_cache(maxsize=1)
-def _searchers(items: tuple[tuple[str, str], ...]) -> list[WuManber]:
-    windows: dict[int, dict[tuple[bytes, ...], set[str]]] = {}
+def _searchers(items: tuple[tuple[str | None, str], ...]) -> list[WuManber]:
+    windows: dict[int, dict[tuple[bytes, ...], set[str | None]]] = {}
     for item, text in items:
         words = tuple(words_of(text))
         length = min(WINDOW_WORDS, len(words))
@@ -74,51 +75,55 @@ def _searchers(items: tuple[tuple[str, str], ...]) -> list[WuManber]:
     return [WuManber(own, length) for length, own in sorted(windows.items())]
 
 
-def benchmark_blocks(benchmark: DataFrame) -> list[Broadcast]:
-    """Broadcast the benchmark in blocks of about PATTERN_BYTES, so each has a bounded size.
+_FOUND = StructType(
+    [StructField("n_words", LongType()), StructField("n_hit", LongType()), StructField("items", ArrayType(StringType())), StructField("marks", BinaryType())]
+)
 
-    Rows without an id or a text are left out.
-    """
-    rows = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").dropna()
-    size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    blocks = size // PATTERN_BYTES + 1
-    own = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    context = benchmark.sparkSession.sparkContext
-    return [context.broadcast(tuple(sorted(map(tuple, rows.where(own == block).collect())))) for block in range(blocks)]
 
+def _search(block: Broadcast):
+    """Function that adds what the texts share with one block of the benchmark to what earlier blocks gave."""
+
+    @F.arrow_udf(_FOUND)
+    def search(texts: pa.Array, before: pa.Array) -> pa.Array:
+        searchers = _searchers(block.value)
+        found = []
+        for text, earlier in zip(texts, before.to_pylist()):
+            words = words_of(text.as_py())
+            marks = bytearray(earlier and earlier["marks"] or b"")
+            items = set(earlier["items"]) if earlier else set()
+            for searcher in searchers:
+                for first, own in searcher.search(words):
+                    marks = marks or bytearray(len(words))
+                    marks[first : first + searcher.length] = b"\1" * searcher.length
+                    items |= own
+            found.append({"n_words": len(words), "n_hit": marks.count(1), "items": sorted(items - {None}), "marks": bytes(marks) or None})
+        return pa.array(found, pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())), ("marks", pa.binary())]))
+
+    return search
 
-def benchmark_hits(blocks: list[Broadcast], text: str | Column) -> Column:
-    """Struct of ``n_words``, ``n_hit`` (words inside a benchmark window) and ``items``.
 
-    ``items`` are the ids of the benchmark items with a window in the text, sorted.
+def with_benchmark_hits(documents: DataFrame, benchmark: DataFrame, pattern_bytes: int = PATTERN_BYTES) -> DataFrame:
+    """Add a struct ``hits`` to documents: ``n_words``, ``n_hit`` (words inside a benchmark window), ``items`` and ``marks``.
+
+    ``items`` are the sorted ids of the benchmark items with a window in the text; ``marks``
+    has a byte for each word, 1 where it is hit, and is null without hits.  Items without
+    a text have no windows; items without an id count as hits, but are not listed.
+
+    The search tables hold about ``pattern_bytes`` of benchmark text.  A larger benchmark is
+    searched in several passes over the documents, so the driver and each task only ever
+    hold one part of it.
     """
-    kind = StructType([StructField("n_words", LongType()), StructField("n_hit", LongType()), StructField("items", ArrayType(StringType()))])
-
-    @F.arrow_udf(kind)
-    def search(texts: pa.Array) -> pa.Array:
-        hit: dict[int, bytearray] = {}
-        items: dict[int, set[str]] = {}
-        counts = [0] * len(texts)
-        for block in blocks:
-            searchers = _searchers(block.value)
-            for row, text in enumerate(texts):
-                words = words_of(text.as_py())
-                counts[row] = len(words)
-                for searcher in searchers:
-                    for first, found in searcher.search(words):
-                        marks = hit.setdefault(row, bytearray(len(words)))
-                        marks[first : first + searcher.length] = b"\1" * searcher.length
-                        items.setdefault(row, set()).update(found)
-        return pa.StructArray.from_arrays(
-            [
-                pa.array(counts, pa.int64()),
-                pa.array([sum(hit.get(row, b"")) for row in range(len(texts))], pa.int64()),
-                pa.array([sorted(items.get(row, ())) for row in range(len(texts))], pa.list_(pa.string())),
-            ],
-            ["n_words", "n_hit", "items"],
-        )
-
-    return search(text)
+    rows = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text IS NOT NULL")
+    size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    blocks = size // pattern_bytes + 1
+    block_of = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
+    found = documents.withColumn("hits", F.lit(None).cast(_FOUND))
+    for block in range(blocks):
+        if block:
+            found = store(found, "benchmark-hits")
+        items = documents.sparkSession.sparkContext.broadcast(tuple(map(tuple, rows.where(block_of == block).collect())))
+        found = found.withColumn("hits", _search(items)("text", "hits"))
+    return found
 
 
 def is_contaminated(hits: Column) -> Column:
@@ -128,6 +133,5 @@ def is_contaminated(hits: Column) -> Column:
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that are not contaminated, with their columns unchanged."""
-    hits = benchmark_hits(benchmark_blocks(benchmark), F.col("text"))
-    found = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"), hits.alias("hits"))
-    return found.where(~is_contaminated(F.col("hits"))).select("row.*")
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in documents.columns]).alias("row"), "text")
+    return with_benchmark_hits(rows, benchmark).where(~is_contaminated(F.col("hits"))).select("row.*")

@@ -23,9 +23,9 @@ WINDOW = 128
 WIDTHS = (2, 3, 4)
 FILTERS = 16
 EMBEDDING = 6
-#: Labelled windows for training, per language, and languages at most.
+#: Labelled windows for training, per language and in all.  With very many languages, each gets fewer.
 WINDOWS_PER_LANGUAGE = 1500
-MAX_LANGUAGES = 500
+TRAINING_WINDOWS = 750_000
 EPOCHS = 6
 BATCH = 64
 #: Windows scored at once, which bounds the memory of a task.
@@ -129,18 +129,19 @@ def windows_of(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_language_network(labelled: DataFrame, text: str = "text", lang: str = "lang") -> ByteNetwork:
-    """Train on at most WINDOWS_PER_LANGUAGE windows of each language of ``labelled``.
+    """Train on about WINDOWS_PER_LANGUAGE windows of each language of ``labelled``.
 
     Each sampled row gives one window from a random place of its text, so a long
     text is never sent to the driver.  Rows without a text, letters or a language
     are left out; without any labelled row the network predicts nothing.
     """
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
-    counts = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    counts = rows.groupBy("lang").count().collect()
     languages = sorted(r["lang"] for r in counts)
     if not languages:
         return ByteNetwork.fresh([])
-    share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], min(1.0, 1.2 * WINDOWS_PER_LANGUAGE / r["count"]))])
+    most = max(1, min(WINDOWS_PER_LANGUAGE, TRAINING_WINDOWS // len(languages)))
+    share = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], min(1.0, 1.2 * most / r["count"]))])
     dealt = F.pmod(F.xxhash64("text", F.lit(1)), F.lit(1 << 30)) / float(1 << 30)
     place = F.pmod(F.xxhash64("text", F.lit(2)), F.greatest(F.length("text") - WINDOW, F.lit(1))) + 1
     sampled = (
@@ -148,7 +149,7 @@ def fit_language_network(labelled: DataFrame, text: str = "text", lang: str = "l
         .select("lang", dealt.alias("dealt"), F.substring(F.col("text"), place.cast("int"), F.lit(WINDOW)).alias("text"))
         .where(F.col("text").rlike(_HAS_LETTER))
     )
-    limit = WINDOWS_PER_LANGUAGE * len(languages) * 2
+    limit = most * len(languages) * 2
     taken = sampled.orderBy("dealt", "text").limit(limit).toPandas()
     windows = np.zeros((len(taken), WINDOW), dtype=np.uint8)
     for row, value in enumerate(taken["text"]):

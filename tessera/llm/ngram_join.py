@@ -36,8 +36,9 @@ BANDS = HASHES // BAND
 #: MinHash values compared between two looks at the posterior.
 STEP = 8
 TOLERANCE = 1e-6
-#: Texts of a band's group in one block.
+#: Texts of a band's group on one side of a block, and about how many bytes they have.
 BLOCK = 512
+BLOCK_BYTES = 16 << 20
 #: Shingles looked up at once when the sets of a block are compared.
 COLUMNS = 4096
 
@@ -172,17 +173,19 @@ _CELL = ["band", "value", "low", "high"]
 def _candidates(texts: DataFrame) -> DataFrame:
     """Texts with a likely pair, in each block where they have one.
 
-    A group of texts that agree in a band is dealt to sides of about BLOCK texts, and
-    each two sides meet in a block of their own, so every pair of the group meets once.
+    A group of texts that agree in a band is dealt to sides of about BLOCK texts, or fewer
+    if they are long, and each two sides meet in a block of their own, so every pair of
+    the group meets once.
     """
     bands = [F.xxhash64(F.lit(k), F.substring("minhashes", 4 * BAND * k + 1, 4 * BAND)) for k in range(BANDS)]
-    rows = texts.where("minhashes IS NOT NULL").select("id", F.posexplode(F.array(*bands)).alias("band", "value"))
-    groups = rows.groupBy("band", "value").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("sides"), F.count("*").alias("n")).where("n > 1").drop("n")
+    rows = texts.where("minhashes IS NOT NULL").select("id", "n_bytes", F.posexplode(F.array(*bands)).alias("band", "value"))
+    sides = F.ceil(F.greatest(F.count("*") / BLOCK, F.least(F.sum("n_bytes") / BLOCK_BYTES, F.count("*")))).cast("int")
+    groups = rows.groupBy("band", "value").agg(sides.alias("sides"), F.count("*").alias("n")).where("n > 1").drop("n")
     placed = rows.join(groups, ["band", "value"]).select(
         "id", "band", "value", F.pmod(F.xxhash64("id"), "sides").cast("int").alias("side"), F.explode(F.sequence(F.lit(0), F.col("sides") - 1)).alias("other")
     )
     placed = placed.select("id", "band", "value", "side", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
-    blocks = placed.join(texts, "id").groupBy(*_CELL).agg(F.collect_set(F.struct("id", "side", "minhashes")).alias("members")).where(F.size("members") > 1)
+    blocks = placed.join(texts.drop("n_bytes"), "id").groupBy(*_CELL).agg(F.collect_set(F.struct("id", "side", "minhashes")).alias("members")).where(F.size("members") > 1)
     likely = blocks.select(*_CELL, "members", _likely("members", "band").alias("places"))
     return likely.select(*_CELL, F.explode(F.expr("transform(places, k -> members[k])")).alias("m")).select(*_CELL, "m.*")
 
@@ -198,12 +201,12 @@ def near_duplicates(documents: DataFrame, threshold: float = THRESHOLD) -> tuple
     words link to nothing but their copies.
     """
     texts = documents.select(F.col("doc_id").alias("id"), "text")
-    signed = store(texts.select("id", _signed("text").alias("s")).select("id", "s.*"), "minhashes")
-    firsts = store(signed.where("digest IS NOT NULL").groupBy("digest").agg(F.min("id").alias("first"), F.min_by("minhashes", "id").alias("minhashes")), "texts")
+    signed = store(texts.select("id", F.octet_length("text").alias("n_bytes"), _signed("text").alias("s")).select("id", "n_bytes", "s.*"), "minhashes")
+    firsts = store(signed.where("digest IS NOT NULL").groupBy("digest").agg(F.min("id").alias("first"), F.min_by("minhashes", "id").alias("minhashes"), F.first("n_bytes").alias("n_bytes")), "texts")
     copies = signed.join(firsts.select("digest", "first"), "digest", "left").select(
         F.col("id").alias("doc_id"), F.coalesce("first", "id").alias("copy_of")
     )
-    likely = store(_candidates(firsts.select(F.col("first").alias("id"), "minhashes")), "candidates")
+    likely = store(_candidates(firsts.select(F.col("first").alias("id"), "minhashes", "n_bytes")), "candidates")
     blocks = likely.join(texts, "id").groupBy(*_CELL).agg(F.collect_set(F.struct("id", "side", "minhashes", "text")).alias("members"))
     found = blocks.select(F.col("members.id").alias("ids"), _linked(threshold)("members", "band").alias("links"))
     links = found.select(F.explode(F.expr("transform(links, l -> struct(ids[l.place] AS a, ids[l.root] AS b, l.n AS n))")).alias("l")).select("l.*")

@@ -74,9 +74,7 @@ def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document stands in benchmark items, and in which."""
-    blocks = decontamination.benchmark_blocks(read_table(spark, folder, "benchmark"))
-    hits = decontamination.benchmark_hits(blocks, F.col("text"))
-    found = _documents(spark, folder).select("doc_id", hits.alias("hits"))
+    found = decontamination.with_benchmark_hits(_documents(spark, folder).select("doc_id", "text"), read_table(spark, folder, "benchmark"))
     return found.select(
         "doc_id",
         "hits.n_words",

@@ -70,10 +70,14 @@ def _encoded(model: Broadcast, chunk: int, overlap: int) -> Column:
 
 def _spliced(long_texts: DataFrame, model: Broadcast, chunk: int, overlap: int) -> DataFrame:
     """Counts of long texts; null where two chunks have no token in common."""
-    last = F.greatest(F.ceil((F.length("text") - overlap) / F.lit(chunk)), F.lit(1)) - 1
+    # One pass cuts the text; each part then takes the overlap from the head of the next.  A last
+    # part no longer than the overlap is already inside the chunk before it.
+    parts = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{chunk}}}"), F.lit(0))
+    with_overlap = F.zip_with("parts", F.slice("parts", F.lit(2), F.size("parts")), lambda part, following: F.concat(part, F.coalesce(F.substring(following, 1, overlap), F.lit(""))))
     chunks = (
-        long_texts.select("doc_id", "text", F.explode(F.sequence(F.lit(0).cast("long"), last.cast("long"))).alias("chunk"))
-        .select("doc_id", "chunk", F.substring(F.col("text"), (F.col("chunk") * chunk + 1).cast("int"), F.lit(chunk + overlap)).alias("text"))
+        long_texts.select("doc_id", parts.alias("parts"))
+        .select("doc_id", F.posexplode(with_overlap).alias("chunk", "text"))
+        .where((F.col("chunk") == 0) | (F.length("text") > overlap))
         .repartition("doc_id", "chunk")
     )
     encoded = store(

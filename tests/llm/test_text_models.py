@@ -33,6 +33,16 @@ def test_languages_of_held_out_texts(spark):
         assert 0 <= row["score"] <= 1
 
 
+def test_every_language_is_learnt_when_windows_are_few(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "TRAINING_WINDOWS", 120)
+    rng = random.Random(2)
+    rows = [(_text(lang, rng), lang) for k, lang in enumerate(LETTERS) for _ in range(60 * 4**k)]
+    network = language_id.fit_language_network(spark.createDataFrame(rows, "text string, lang string"))
+    assert network.languages == sorted(LETTERS)
+    texts = [_text(lang, rng) for lang in LETTERS]
+    assert language_id.predict_array(network, pa.array(texts))[0] == list(LETTERS)
+
+
 def test_without_labels_nothing_is_predicted(spark):
     network = language_id.fit_language_network(spark.createDataFrame([], "text string, lang string"))
     assert language_id.predict_array(network, pa.array(["abc"])) == (["und"], [0.0])

@@ -20,6 +20,7 @@ def test_chunked_counts_equal_whole_text_counts(spark, documents):
     rng = random.Random(2)
     texts = [None, "", "short", prose(1, 900), "a" * 3000, "漢字かな" * 400, " " * 1500]
     texts += ["".join(rng.choice("ab é漢\n<s>") for _ in range(1200)) for _ in range(6)]
+    texts += [prose(3, 900)[:size] for size in (199, 200, 201, 219, 220, 221, 400, 401, 420, 421)]
     model = vocabulary(spark, vocabulary_path(PIECES))
     whole = piece_processor(model.value)
     found = {r["doc_id"]: (r["n_bytes"], r["n_tokens"]) for r in token_counts.count_tokens(documents(texts), model, 200, 20).collect()}
@@ -87,26 +88,25 @@ def test_slots_over_several_buckets(spark, monkeypatch):
     assert all(sorted(own["slot"]) == list(range(len(own))) for _, own in found.groupby("shard"))
 
 
-def test_benchmark_search_equals_brute_force(spark, documents, monkeypatch):
+@pytest.mark.parametrize("pattern_bytes", [1 << 20, 60])
+def test_benchmark_search_equals_brute_force(spark, documents, pattern_bytes):
     rng = random.Random(5)
     line = lambda size: " ".join(rng.choice("abc") for _ in range(size))
-    items = [(k, line(size)) for k, size in enumerate([13, 14, 20, 12, 5, 1])] + [(9, ""), (10, None), (None, "x y"), (2, "other words")]
+    items = [(k, line(size)) for k, size in enumerate([13, 14, 20, 12, 5, 1])] + [(9, ""), (10, None), (None, "b b c a a"), (2, "other words")]
     texts = [line(rng.randint(0, 60)).replace("a ", "A, ") for _ in range(60)] + [None, "", line(20_000)]
-    monkeypatch.setattr(decontamination, "PATTERN_BYTES", 40)
-    blocks = decontamination.benchmark_blocks(spark.createDataFrame(items, "item_id long, text string"))
-    assert len(blocks) > 1
-    hits = documents(texts).select("doc_id", decontamination.benchmark_hits(blocks, "text").alias("h")).collect()
-    for row in hits:
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    for row in decontamination.with_benchmark_hits(documents(texts), benchmark, pattern_bytes).collect():
         words, hit, found = decontamination.words_of(texts[row["doc_id"]]), set(), set()
         for item, text in items:
             own = decontamination.words_of(text)
             size = min(13, len(own))
-            windows = {tuple(own[k : k + size]) for k in range(len(own) - size + 1)} if own and item is not None else set()
+            windows = {tuple(own[k : k + size]) for k in range(len(own) - size + 1)} if own else set()
             for k in range(len(words) - size + 1):
                 if tuple(words[k : k + size]) in windows:
                     hit.update(range(k, k + size))
-                    found.add(str(item))
-        assert (row["h"]["n_words"], row["h"]["n_hit"], row["h"]["items"]) == (len(words), len(hit), sorted(found))
+                    found.update([] if item is None else [str(item)])
+        own = row["hits"]
+        assert (own["n_words"], own["n_hit"], own["items"]) == (len(words), len(hit), sorted(found))
 
 
 def test_only_contaminated_documents_go(spark, documents):
