@@ -6,20 +6,23 @@ phrase's count is the element of its last word in the stripe of the words before
 so the same elements give the extensions of a phrase, the totals of its parts, and the
 largest count of the phrases around it.
 
-A phrase is frequent only if all its words and pairs of words are.  Each task looks
-them up in a bitmap of fixed size before it counts.  Where the bitmap is crowded, more
-rare phrases are counted, and dropped afterwards.
+A phrase is frequent only if the phrases are that it holds.  So phrases are counted size
+by size, and each task first looks up the two next smaller ones of a phrase in a bitmap
+of fixed size.  Where the bitmap is crowded, more rare phrases are counted, and dropped
+afterwards.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tessera.llm.storage import store
 from tessera.llm.words import hash_words, mix, word_blocks
@@ -27,7 +30,7 @@ from tessera.llm.words import hash_words, mix, word_blocks
 LONGEST_PHRASE = 5
 FEWEST = 100
 TOP = 2000
-#: Bits of the bitmap of frequent words or pairs; 4 MB reach the driver and every task.
+#: Bits of the bitmap of frequent phrases of a size; 4 MB reach the driver and every task.
 FILTER_BITS = 1 << 25
 #: Elements of stripes that a task gathers before it hands them on.
 GATHERED = 1 << 20
@@ -82,56 +85,58 @@ def _known(codes: np.ndarray, bitmap: bytes) -> np.ndarray:
     return (np.frombuffer(bitmap, dtype=np.uint8)[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
 
 
-def _stripes(sizes: range, words_known: bytes, pairs_known: bytes | None):
-    """Function that makes the stripes of phrases of these sizes: a prefix, and the words after it with their counts."""
+def _runs(codes: np.ndarray, size: int) -> np.ndarray:
+    """Code of each run of ``size`` words."""
+    runs = codes
+    for k in range(1, size):
+        runs = _pair_codes(runs[:-1], codes[k:])
+    return runs
 
-    def emit(gathered: list[tuple]) -> Iterator[pa.RecordBatch]:
-        for size in sizes:
-            own = [g for g in gathered if g[1].shape[1] == size]
-            if not own:
-                continue
-            langs = pa.chunked_array([g[0] for g in own]).combine_chunks().dictionary_encode()
-            codes, n = np.concatenate([g[1] for g in own]), np.concatenate([g[2] for g in own])
-            order = np.lexsort((*codes.T[::-1], langs.indices.to_numpy()))
-            codes, n, lang = codes[order], n[order], langs.indices.to_numpy()[order]
-            new = np.ones((len(n), 2), dtype=bool)
-            new[1:, 0] = (lang[1:] != lang[:-1]) | (codes[1:, :-1] != codes[:-1, :-1]).any(axis=1)
-            new[1:, 1] = new[1:, 0] | (codes[1:, -1] != codes[:-1, -1])
-            element = np.flatnonzero(new[:, 1])
-            codes, lang, begins, n = codes[element], lang[element], np.flatnonzero(new[element, 0]), np.add.reduceat(n, element)
-            ends = pa.array(np.append(begins, len(n)).astype(np.int32))
-            prefixes = pa.ListArray.from_arrays(pa.array(np.arange(len(begins) + 1, dtype=np.int32) * (size - 1)), pa.array(codes[begins, :-1].ravel().view(np.int64)))
-            yield pa.RecordBatch.from_arrays(
-                [langs.dictionary.take(pa.array(lang[begins])), prefixes, pa.ListArray.from_arrays(ends, pa.array(codes[:, -1].copy().view(np.int64))), pa.ListArray.from_arrays(ends, pa.array(n))],
-                ["lang", "prefix", "next", "n"],
-            )
+
+def _stripes(size: int, smaller: bytes):
+    """Function that makes the stripes of phrases of a size: a prefix, and the words after it with their counts.
+
+    ``smaller`` is the bitmap of the frequent phrases with one word less.
+    """
+
+    def stripes(gathered: list[tuple]) -> pa.RecordBatch:
+        langs = pa.chunked_array([g[0] for g in gathered]).combine_chunks().dictionary_encode()
+        codes, n = np.concatenate([g[1] for g in gathered]), np.concatenate([g[2] for g in gathered])
+        order = np.lexsort((*codes.T[::-1], langs.indices.to_numpy()))
+        codes, n, lang = codes[order], n[order], langs.indices.to_numpy()[order]
+        new = np.ones((len(n), 2), dtype=bool)
+        new[1:, 0] = (lang[1:] != lang[:-1]) | (codes[1:, :-1] != codes[:-1, :-1]).any(axis=1)
+        new[1:, 1] = new[1:, 0] | (codes[1:, -1] != codes[:-1, -1])
+        element = np.flatnonzero(new[:, 1])
+        codes, lang, begins, n = codes[element], lang[element], np.flatnonzero(new[element, 0]), np.add.reduceat(n, element)
+        ends = pa.array(np.append(begins, len(n)).astype(np.int32))
+        prefixes = pa.ListArray.from_arrays(pa.array(np.arange(len(begins) + 1, dtype=np.int32) * (size - 1)), pa.array(codes[begins, :-1].ravel().view(np.int64)))
+        return pa.RecordBatch.from_arrays(
+            [langs.dictionary.take(pa.array(lang[begins])), prefixes, pa.ListArray.from_arrays(ends, pa.array(codes[:, -1].copy().view(np.int64))), pa.ListArray.from_arrays(ends, pa.array(n))],
+            ["lang", "prefix", "next", "n"],
+        )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered: list[tuple] = []
         for _, words, lang, langs in _blocks(batches):
             codes = words.hashes
-            good = (codes != _END_HASH) & _known(codes, words_known)
-            good = good[:-1] & good[1:]
-            if pairs_known is not None:
-                good &= _known(_pair_codes(codes[:-1], codes[1:]), pairs_known)
-            for size in range(2, sizes.stop):
-                if size > 2:
-                    good = good[:-1] & pairs[size - 2 :]
-                else:
-                    pairs = good
-                if size not in sizes or not good.any():
-                    continue
-                at = np.flatnonzero(good)
-                whole = codes[at] + lang[at].astype(np.uint64)
+            if len(codes) < size:
+                continue
+            known = _known(_runs(codes, size - 1), smaller)
+            inside = np.lib.stride_tricks.sliding_window_view(codes != _END_HASH, size).all(axis=1)
+            at = np.flatnonzero(known[:-1] & known[1:] & inside)
+            if len(at):
+                phrases = codes[at[:, None] + np.arange(size)]
+                whole = phrases[:, 0] + lang[at].astype(np.uint64)
                 for k in range(1, size):
-                    whole = _pair_codes(whole, codes[at + k])
+                    whole = _pair_codes(whole, phrases[:, k])
                 _, first, n = np.unique(whole, return_index=True, return_counts=True)
-                at = at[first]
-                gathered.append((langs.take(pa.array(lang[at])), codes[at[:, None] + np.arange(size)], n))
+                gathered.append((langs.take(pa.array(lang[at[first]])), phrases[first], n))
             if sum(len(g[2]) for g in gathered) > GATHERED:
-                yield from emit(gathered)
+                yield stripes(gathered)
                 gathered = []
-        yield from emit(gathered)
+        if gathered:
+            yield stripes(gathered)
 
     return count
 
@@ -147,6 +152,16 @@ def _bitmap(codes: DataFrame) -> bytes:
     return bytes(bitmap)
 
 
+@F.arrow_udf(LongType())
+def _phrase_code(phrases: pa.Array) -> pa.Array:
+    """Code of each phrase as ``_runs`` gives it.  All phrases are equally long."""
+    codes = phrases.flatten().to_numpy().view(np.uint64).reshape(len(phrases), -1)
+    whole = codes[:, 0]
+    for k in range(1, codes.shape[1]):
+        whole = _pair_codes(whole, codes[:, k])
+    return pa.array(whole.view(np.int64))
+
+
 def phrase_counts(documents: DataFrame, fewest: int = FEWEST) -> tuple[DataFrame, DataFrame]:
     """Frequent phrases of 1 to LONGEST_PHRASE words per language, and the number of all words.
 
@@ -158,17 +173,13 @@ def phrase_counts(documents: DataFrame, fewest: int = FEWEST) -> tuple[DataFrame
     words = store(words, "word-counts")
     totals = words.groupBy("lang").agg(F.sum("f").alias("n"))
     frequent = words.where(F.col("f") >= fewest)
-    known = _bitmap(frequent)
-
-    def counted(sizes: range, pairs: bytes | None) -> DataFrame:
-        parts = texts.mapInArrow(_stripes(sizes, known, pairs), "lang string, prefix array<long>, next array<long>, n array<long>")
+    smaller, found = frequent.select("code"), []
+    for size in range(2, LONGEST_PHRASE + 1):
+        parts = texts.mapInArrow(_stripes(size, _bitmap(smaller)), "lang string, prefix array<long>, next array<long>, n array<long>")
         elements = parts.select("lang", "prefix", F.explode(F.arrays_zip("next", "n")).alias("e")).groupBy("lang", "prefix", "e.next").agg(F.sum("e.n").alias("f"))
-        return elements.where(F.col("f") >= fewest).select("lang", F.concat("prefix", F.array("next")).alias("codes"), "f")
-
-    pairs = store(counted(range(2, 3), None), "frequent-pairs")
-    pair_codes = F.arrow_udf(lambda a, b: pa.array(_pair_codes(a.to_numpy().view(np.uint64), b.to_numpy().view(np.uint64)).view(np.int64)), "long")
-    longer = counted(range(3, LONGEST_PHRASE + 1), _bitmap(pairs.select(pair_codes(F.col("codes")[0], F.col("codes")[1]).alias("code"))))
-    phrases = pairs.union(longer).select("lang", "codes", "f", F.posexplode("codes").alias("place", "code"))
+        found.append(store(elements.where(F.col("f") >= fewest).select("lang", F.concat("prefix", F.array("next")).alias("codes"), "f"), f"phrases-of-{size}"))
+        smaller = found[-1].select(_phrase_code("codes").alias("code"))
+    phrases = reduce(DataFrame.union, found).select("lang", "codes", "f", F.posexplode("codes").alias("place", "code"))
     spelt = phrases.join(frequent.select("lang", "code", "word"), ["lang", "code"]).groupBy("lang", "codes", "f").agg(F.sort_array(F.collect_list(F.struct("place", "word"))).alias("w"))
     every = spelt.select("lang", F.col("w.word").alias("words"), "f").union(frequent.select("lang", F.array("word"), "f"))
     return store(every, "phrase-counts"), totals
