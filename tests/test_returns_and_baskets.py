@@ -74,6 +74,14 @@ def test_basket_rules_equal_enumeration(spark):
     assert baskets.basket_rules(normalize_lines(_lines(spark, []))).count() == 0
 
 
+def test_frequent_sets_grow_to_any_size_and_keep_rare_products_out(spark):
+    orders = [list("ABCDE")] * 3 + [["A", "B"], ["C", "x1"], ["x2"]]
+    table = spark.createDataFrame([(o,) for o in orders], "items array<string>")
+    found = baskets.frequent_sets(table, table.agg(F.count("*").alias("total")), one_in=2)
+    expected = {s: sum(set(s) <= set(o) for o in orders) for size in range(1, 6) for s in combinations("ABCDE", size)}
+    assert {tuple(r["items"]): r["orders"] for r in found.collect()} == expected
+
+
 def test_segments_at_a_months_end_are_those_of_the_lines_until_then(spark):
     lines = jobs.lines(spark, data_dir("sf0.001"))
     found = customers.segment_transitions(lines).collect()
