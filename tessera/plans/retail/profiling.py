@@ -22,6 +22,7 @@ from tessera.plans.retail.lines import (
     LINEAGE,
     customer_lines,
     is_sale,
+    row_digest,
     sales_lines,
     sheet_rank,
     with_partial_flag,
@@ -190,7 +191,7 @@ def duplicate_profile(raw: DataFrame) -> DataFrame:
     """Duplicate groups, affected and extra rows for the full and the core business key."""
 
     def profile(name: str, key: list[str]) -> DataFrame:
-        sizes = raw.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+        sizes = raw.groupBy(row_digest(key).alias("_key")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
         return sizes.agg(
             F.lit(name).alias("key_name"),
             F.count(F.lit(1)).alias("duplicate_groups"),

@@ -15,6 +15,7 @@ from tessera.plans.migration import checks
 from tessera.plans.migration import jobs as migration
 from tessera.plans.migration import tidy
 from tessera.plans.retail import profiling, statistics
+from tessera.plans.retail.lines import row_digest
 from tessera.sources.workbooks import workbook_table_cells
 
 CELLS = "source_file string, sheet_index int, source_sheet string, row int, col int, kind string, text string"
@@ -124,3 +125,10 @@ def test_pinned_values_must_be_met(spark):
         "headline_total": (True, "100"), "youth_total": (False, "42"), "capital_city_20_24": (True, "9"), "capital_city_30_34": (False, "-4"),
         "regions_typed": (False, "1"), "stale_sheet_seen": (True, "true"), "capital_city_20s_positive_30s_negative": (True, "10,-5"),
     }
+
+
+def test_row_digests_meet_for_equal_rows_only(spark):
+    rows = [("ab", "c"), ("a", "bc"), ("ab", None), (None, "ab"), ("-", None), (None, None), ("", None), ("", ""), ("1:a", "b"), ("a", "1:b")]
+    found = spark.createDataFrame(rows * 2, "a string, b string").select(row_digest(["a", "b"]).alias("d"), F.struct("a", "b").alias("row"))
+    assert found.distinct().count() == found.select("d").distinct().count() == len(rows)
+    assert {len(r["d"]) for r in found.collect()} == {16}
