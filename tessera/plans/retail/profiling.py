@@ -292,12 +292,13 @@ def population_funnel(lines: DataFrame) -> DataFrame:
     grouping by the business key serves all three populations.
     """
     sale = is_sale()
-    groups = lines.groupBy(*BUSINESS_KEY).agg(
+    groups = lines.groupBy(row_digest(BUSINESS_KEY).alias("_key")).agg(
         F.count(F.lit(1)).alias("n"),
-        F.first(sale).alias("is_sale"),
+        F.max(sale).alias("is_sale"),
+        F.max(F.col("customer_id").isNull()).alias("is_missing"),
     )
-    cust = F.col("is_sale") & F.col("customer_id").isNotNull()
-    missing = F.col("customer_id").isNull()
+    missing = F.col("is_missing")
+    cust = F.col("is_sale") & ~missing
     one = groups.agg(
         F.sum("n").alias("raw_rows"),
         F.count(F.lit(1)).alias("raw_groups"),
