@@ -78,7 +78,7 @@ def drop_duplicate_extras(lines: DataFrame) -> DataFrame:
             F.col("source_row_number").alias("r"),
         )
     )
-    groups = lines.groupBy(*BUSINESS_KEY).agg(first.alias("first"), F.count(F.lit(1)).alias("group_rows"))
+    groups = lines.groupBy(row_digest(BUSINESS_KEY).alias("_key")).agg(first.alias("first"), F.count(F.lit(1)).alias("group_rows"))
     return groups.select(
         F.col("first.f").alias("source_file"),
         F.col("first.sheet").alias("source_sheet"),
