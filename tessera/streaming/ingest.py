@@ -33,6 +33,17 @@ LANDED_COLUMNS = [
     "revenue",
 ]
 
+#: Those of them that follow from the others.
+DERIVED = {
+    "is_cancelled": "coalesce(startswith(upper(invoice), 'C'), false)",
+    "is_negative_quantity": "coalesce(quantity < 0, false)",
+    "revenue": "CAST(quantity * price AS DOUBLE)",
+}
+
+
+def _with_derived(lines: DataFrame) -> DataFrame:
+    return lines.withColumns({name: F.expr(value) for name, value in DERIVED.items()})
+
 
 def _is_file(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -59,22 +70,17 @@ def invoice_stream(spark: SparkSession, source: str, max_files_per_trigger: int
 
 def normalize_stream(lines: DataFrame) -> DataFrame:
     """Trimmed text, flags and revenue of raw lines (works on batch and streaming frames)."""
-    invoice = clean_text("invoice")
-    cancelled = F.coalesce(F.upper(invoice).startswith("C"), F.lit(False))
-    negative = F.coalesce(F.col("quantity") < 0, F.lit(False))
-    return lines.select(
+    trimmed = lines.select(
         *LINEAGE,
-        invoice.alias("invoice"),
+        clean_text("invoice").alias("invoice"),
         clean_text("stock_code").alias("stock_code"),
         clean_text("country").alias("country"),
         "quantity",
         "price",
         "invoice_date",
         "customer_id",
-        cancelled.alias("is_cancelled"),
-        negative.alias("is_negative_quantity"),
-        (F.col("quantity") * F.col("price")).cast("double").alias("revenue"),
     )
+    return _with_derived(trimmed)
 
 
 def _batches_path(target: str) -> str:
@@ -88,10 +94,8 @@ def start_ingest(
     path = _batches_path(target)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        # Rows equal in lineage are copies: keep one per batch.
-        batch.dropDuplicates(LINEAGE).withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode(
-            "append"
-        ).partitionBy("batch_id").parquet(path)
+        # Copies within a batch may stay, as readers keep one row per lineage key anyway.
+        batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").partitionBy("batch_id").parquet(path)
 
     writer = normalize_stream(stream).writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -101,9 +105,9 @@ def start_ingest(
 def read_landed(spark: SparkSession, target: str) -> DataFrame:
     """The landed table: one row per lineage key, from the newest batch that carried it."""
     newest = spark.read.parquet(_batches_path(target)).groupBy(*LINEAGE).agg(
-        F.max_by(F.struct(*[c for c in LANDED_COLUMNS if c not in LINEAGE]), F.col("batch_id")).alias("r")
+        F.max_by(F.struct(*[c for c in LANDED_COLUMNS if c not in LINEAGE and c not in DERIVED]), F.col("batch_id")).alias("r")
     )
-    return newest.select(*LINEAGE, "r.*").select(*LANDED_COLUMNS)
+    return _with_derived(newest.select(*LINEAGE, "r.*")).select(*LANDED_COLUMNS)
 
 
 def ingest(spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:

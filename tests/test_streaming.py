@@ -75,3 +75,13 @@ def test_ingest_and_monthly_sales_survive_restarts(spark):
     last_batch = updates.agg(F.max("batch_id")).collect()[0][0]
     touched = {r["month"] for r in updates.where(F.col("batch_id") == last_batch).select("month").collect()}
     assert late_months <= touched
+
+
+def test_copies_land_unshuffled_and_are_read_once(spark):
+    raw = spark.read.parquet(f"{data_dir('odd')}/invoice_lines.parquet").limit(50)
+    src, out = (tempfile.mkdtemp(prefix="copies-", dir="/tmp") for _ in range(2))
+    _write(raw.unionByName(raw), f"{src}/lines")
+    landed = ingest.ingest(spark, f"{src}/lines", f"{out}/landed", f"{out}/progress")
+    assert spark.read.parquet(f"{out}/landed/batches").count() == 100
+    assert landed.count() == raw.select(*LINEAGE).distinct().count()
+    assert_frames_match(landed.collect(), ingest.normalize_stream(raw).dropDuplicates(LINEAGE).collect(), landed.columns, key=LINEAGE)
