@@ -2,24 +2,24 @@
 
 Concentration is measured over entity totals (customers or products), never
 lines.  The four hypothesis tests reduce to small aggregated rows before any
-p-value is computed.  Sensitivity scenarios are grouping columns: each line is
-tagged with the scenarios it belongs to and every metric is computed once,
-grouped by scenario.
+p-value is computed.  Sensitivity scenarios are reduced to totals per customer
+and product, and every metric is computed once from these, grouped by scenario.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators import concentration as cc
 from tessera.operators import rank_tests as rt
 from tessera.operators.ranking import attach_row, null_safe_join
 from tessera.plans.retail import customers, revenue
-from tessera.plans.retail.lines import BUSINESS_KEY, HOME_COUNTRY, is_sale, sales_lines, sheet_rank
+from tessera.plans.retail.lines import BUSINESS_KEY, HOME_COUNTRY, is_sale, row_digest, sales_lines, sheet_rank
 from tessera.session import freeze
 
 #: Significance level of the hypothesis tests.
@@ -277,53 +277,52 @@ SHARE_METRICS = (
 )
 
 
-def scenario_grain(lines: DataFrame) -> DataFrame:
-    """Lines reduced to (business key, sheet) grain with one weight per scenario.
+def first_copies(lines: DataFrame) -> DataFrame:
+    """One row for each group of lines equal in the business columns, with the order of its first line.
 
-    Every metric of the sensitivity table is a weighted sum, so a scenario is
-    a weight on each distinct (business columns, sheet) row: ``baseline``
-    counts its copies, ``drop_duplicate_extras`` counts 1 on the row holding
-    the first line in source order of its business-key group and 0 elsewhere,
-    and ``exclude_flag_mismatch`` counts its copies when the cancellation and
-    negative-quantity flags agree.  Rows with weight 0 are dropped.
+    The first line in source order decides only which sheet, and so which order, a group
+    counts in.  Sheets are therefore numbered in source order, one row per sheet of a delivered
+    file, and a group keeps its smallest number.  That combines map-side without sorting, and
+    nothing but the columns that the metrics need is moved.
+    """
+    sheets = lines.select("source_file", "source_sheet").distinct()
+    sheets = freeze(sheets.withColumn("_at", F.row_number().over(Window.orderBy("source_file", sheet_rank(F.col("source_sheet")), "source_sheet"))))
+    placed = null_safe_join(lines, F.broadcast(sheets), ["source_file", "source_sheet"])
+    # The other columns follow from the business columns, so they don't split a group.
+    groups = placed.groupBy(row_digest(BUSINESS_KEY).alias("_key"), "invoice", "stock_code", "customer_id", "amount", "_sale", "_home").agg(F.min("_at").alias("_at"))
+    return groups.join(F.broadcast(sheets.select("_at", "source_sheet")), "_at").withColumn("order_key", F.concat("source_sheet", F.lit("|"), "invoice"))
+
+
+def scenario_totals(lines: DataFrame, home_country: str = HOME_COUNTRY) -> DataFrame:
+    """Totals per scenario of all lines, of each customer and of each product.
 
-    The first aggregation combines map-side, so a group of copies holding a
-    third of all lines costs one partial row per task; the window that finds
-    each group's first sheet then sees at most one row per sheet of a group.
+    ``entity`` is ``all``, ``customer`` or ``product``.  Each scenario is one pass over its
+    lines, whose partial totals are as few as customers and products.  A customer
+    ``repeats`` with sales in more than one order.  Two 64-bit hashes tell orders apart, so that
+    all orders of a customer look the same with a chance below 1e-30.
     """
-    first = F.min(
-        F.struct(
-            F.col("source_file").alias("f"),
-            sheet_rank(F.col("source_sheet")).alias("s"),
-            F.col("source_sheet").alias("sheet"),
-            F.col("source_row_number").alias("r"),
+    tagged = lines.withColumn("_sale", is_sale()).withColumn("_home", F.col("country") == F.lit(home_country))
+    scenarios = {
+        "baseline": tagged,
+        "drop_duplicate_extras": first_copies(tagged),
+        "exclude_flag_mismatch": tagged.where(F.col("is_cancelled") == F.col("is_negative_quantity")),
+    }
+    amount, sale = F.col("amount"), F.col("_sale")
+    orders = [F.when(sale, F.xxhash64("order_key")), F.when(sale, F.xxhash64(F.lit(1), "order_key"))]
+
+    def totals(name: str, rows: DataFrame) -> DataFrame:
+        return rows.groupingSets([["customer_id"], ["stock_code"], []], "customer_id", "stock_code").agg(
+            F.lit(name).alias("scenario"),
+            F.element_at(F.array(F.lit("customer"), F.lit("product"), F.lit("all")), F.grouping_id().cast("int")).alias("entity"),
+            F.count("*").alias("rows"),
+            F.count_if(sale).alias("sales"),
+            F.sum(F.when(sale, amount)).cast("double").alias("revenue"),
+            F.sum(F.when(sale & F.col("_home"), amount)).cast("double").alias("home"),
+            (-F.coalesce(F.sum(F.when(amount < 0, amount)), F.lit(0))).cast("double").alias("negative"),
+            reduce(Column.__or__, [F.min(o) != F.max(o) for o in orders]).alias("repeats"),
         )
-    )
-    # Columns derived from the business columns and the sheet are equal
-    # within a group, so any value of the group is the value.
-    derived = ["order_key", "amount", "is_cancelled", "is_negative_quantity", "_sale"]
-    by_sheet = lines.withColumn("_sale", is_sale()).groupBy(*BUSINESS_KEY, "source_sheet").agg(
-        F.count(F.lit(1)).alias("_copies"),
-        first.alias("_first"),
-        *[F.any_value(c).alias(c) for c in derived],
-    )
-    group = Window.partitionBy(*BUSINESS_KEY)
-    by_sheet = by_sheet.withColumn("_is_first", F.col("_first") == F.min("_first").over(group))
-    is_first = F.col("_is_first")
-    copies = F.col("_copies")
-    weights = F.array(
-        F.struct(F.lit("baseline").alias("scenario"), copies.alias("weight")),
-        F.struct(F.lit("drop_duplicate_extras").alias("scenario"), F.when(is_first, 1).otherwise(0).cast("long").alias("weight")),
-        F.struct(
-            F.lit("exclude_flag_mismatch").alias("scenario"),
-            F.when(F.col("is_cancelled") == F.col("is_negative_quantity"), copies).otherwise(0).cast("long").alias("weight"),
-        ),
-    )
-    return (
-        by_sheet.select("customer_id", "stock_code", "country", *derived, F.explode(weights).alias("_w"))
-        .select("_w.scenario", "customer_id", "order_key", "stock_code", "country", "amount", "_sale", F.col("_w.weight").alias("weight"))
-        .where(F.col("weight") > 0)
-    )
+
+    return reduce(DataFrame.unionByName, [totals(name, rows) for name, rows in scenarios.items()])
 
 
 def sensitivity_table(lines: DataFrame, home_country: str = HOME_COUNTRY) -> DataFrame:
@@ -334,36 +333,16 @@ def sensitivity_table(lines: DataFrame, home_country: str = HOME_COUNTRY) -> Dat
     missing baseline value skips that metric.
     """
     by = ["scenario"]
-    # The weighted grain of all three scenarios is materialised once; every
-    # metric below reads it instead of the lines.
-    tagged = freeze(scenario_grain(lines))
-    sale = F.col("_sale")
-    weight = F.col("weight")
-    amount = F.col("amount")
-    # Exact decimal line value times its weight (a count of lines).
-    value = amount * weight.cast("int")
-    basic = tagged.groupBy(*by).agg(
-        F.sum(weight).cast("double").alias("rows_raw"),
-        F.coalesce(F.sum(F.when(sale, weight)), F.lit(0)).cast("double").alias("rows_sales"),
-        F.sum(F.when(sale, value)).cast("double").alias("gross_sales"),
-        F.sum(F.when(sale & (F.col("country") == F.lit(home_country)), value)).cast("double").alias("_home"),
-        (-F.coalesce(F.sum(F.when(amount < 0, value)), F.lit(0))).cast("double").alias("_neg"),
-    )
-    cust_orders = (
-        tagged.where(sale & F.col("customer_id").isNotNull())
-        .groupBy(*by, "customer_id", "order_key")
-        .agg(F.sum(value).alias("amount"))
-        .groupBy(*by, "customer_id")
-        .agg(F.sum("amount").cast("double").alias("revenue"), F.count(F.lit(1)).alias("orders"))
+    # A few rows per customer and product, which every metric below reads instead of the lines.
+    totals = freeze(scenario_totals(lines, home_country).where((F.col("entity") == "all") | (F.col("sales") > 0)))
+    basic = totals.where(F.col("entity") == "all").select(
+        *by, F.col("rows").cast("double").alias("rows_raw"), F.col("sales").cast("double").alias("rows_sales"), F.col("revenue").alias("gross_sales"), F.col("home").alias("_home"), F.col("negative").alias("_neg")
     )
-    repeat = cust_orders.groupBy(*by).agg(
-        (F.count_if(F.col("orders") >= 2) / F.count(F.lit(1))).alias("repeat_customer_rate")
-    )
-    prod = tagged.where(sale).groupBy(*by, "stock_code").agg(F.sum(value).cast("double").alias("revenue"))
+    cust = totals.where((F.col("entity") == "customer") & F.col("customer_id").isNotNull())
+    repeat = cust.groupBy(*by).agg((F.count_if("repeats") / F.count(F.lit(1))).alias("repeat_customer_rate"))
+    prod = totals.where(F.col("entity") == "product")
     # Customers and products of every scenario share one ranking.
-    entities = cust_orders.select(*by, F.lit("customer").alias("_entity"), "revenue").unionByName(
-        prod.select(*by, F.lit("product").alias("_entity"), "revenue")
-    )
+    entities = cust.unionByName(prod).select(*by, F.col("entity").alias("_entity"), "revenue")
     measured = cc.concentration(entities, "revenue", 0.1, 10, [*by, "_entity"], every_group=False)
     g = measured.where(F.col("_entity") == "customer").select(
         *by, F.col("gini").alias("customer_gini"), F.col("top_fraction_share").alias("top_10pct_customer_share")
