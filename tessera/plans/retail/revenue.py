@@ -15,15 +15,16 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.operators.ranking import attach_row, row_positions
+from tessera.operators.ranking import attach_row, null_safe_join, row_positions
 from tessera.plans.retail.lines import (
     HOME_COUNTRY,
     customer_lines,
     is_sale,
     sales_lines,
-    sheet_rank,
+    source_order,
     with_partial_flag,
 )
+from tessera.session import freeze
 
 #: Label used for a product without any description ("no description").
 NO_DESCRIPTION = "설명 없음"
@@ -31,6 +32,9 @@ NO_DESCRIPTION = "설명 없음"
 #: Characters of the description kept in a product label.
 LABEL_CHARS = 38
 
+#: So many order keys reach every task; more are joined by a shuffle.
+FEW_ORDERS = 100_000
+
 
 def _money(col: str) -> F.Column:
     return F.sum(col).cast("double")
@@ -86,22 +90,7 @@ def invoice_rollup(
     The order's country is the first non-null country in (invoice date,
     invoice, stock code, file, sheet, row) order.
     """
-    order = F.struct(
-        F.col("invoice_date"),
-        F.col("invoice"),
-        F.col("stock_code"),
-        F.col("source_file"),
-        sheet_rank(F.col("source_sheet")),
-        F.col("source_sheet"),
-        F.col("source_row_number"),
-    )
-    orders = sales_lines(lines).groupBy("order_key").agg(
-        _money("amount").alias("revenue"),
-        F.min("invoice_date").alias("first_ts"),
-        F.min_by(F.col("country"), F.when(F.col("country").isNotNull(), order)).alias("country"),
-        F.max("month").alias("_last_line_month"),
-    )
-    return _rollup_orders(orders, home_country, partial_months)
+    return invoice_rollup_of_parts(order_month_parts(sales_lines(lines)), home_country, partial_months)
 
 
 def _rollup_orders(orders: DataFrame, home_country: str, partial_months: Sequence[date] | None) -> DataFrame:
@@ -371,18 +360,7 @@ def cancellation_orders(lines: DataFrame, home_country: str = HOME_COUNTRY) -> D
     The country is the first non-null country in source order (file, sheet,
     row); orders without one are left out.
     """
-    order = F.struct(
-        F.col("source_file"), sheet_rank(F.col("source_sheet")), F.col("source_sheet"), F.col("source_row_number")
-    )
-    orders = (
-        lines.where(F.col("invoice").isNotNull())
-        .groupBy("order_key")
-        .agg(
-            F.bool_or("is_cancelled").alias("is_cancelled"),
-            F.min_by(F.col("country"), F.when(F.col("country").isNotNull(), order)).alias("country"),
-        )
-    )
-    return _market_of_orders(orders, home_country)
+    return cancellation_orders_of_parts(order_month_parts(lines), home_country)
 
 
 def _market_of_orders(orders: DataFrame, home_country: str) -> DataFrame:
@@ -415,41 +393,46 @@ def rates_of_orders(orders: DataFrame) -> DataFrame:
 
 
 def order_month_parts(lines: DataFrame) -> DataFrame:
-    """Lines with an invoice pre-aggregated to (order, month), sales and all lines side by side.
+    """Lines with an invoice pre-aggregated to (order, month, country), sales and all lines side by side.
 
     Monthly sales revenue, the sales-order rollup and the cancellation orders
     all re-aggregate this grain (see :func:`monthly_revenue_of_parts`,
     :func:`invoice_rollup_of_parts` and :func:`cancellation_orders_of_parts`),
-    so a job needing all three reads the lines once.  "First" values are
-    ``min`` of (order key, value) structs, which combine map-side and give the
-    same row as ``min_by`` over the lines.
+    so a job needing all three reads it once.  It is materialised.
+
+    An order's first country needs the order of its lines only where it has
+    several.  Only these orders carry ``sale_first`` and ``any_first``, the place of
+    the part's first line among sales and among all lines; so the lines of all others are
+    added up by hash, without sorting them.
     """
     sale = is_sale()
-    country = F.col("country")
-    sale_order = F.struct(
-        F.col("invoice_date"),
-        F.col("invoice"),
-        F.col("stock_code"),
-        F.col("source_file"),
-        sheet_rank(F.col("source_sheet")),
-        F.col("source_sheet"),
-        F.col("source_row_number"),
-    )
-    any_order = F.struct(
-        F.col("source_file"), sheet_rank(F.col("source_sheet")), F.col("source_sheet"), F.col("source_row_number")
+    lines = lines.where(F.col("invoice").isNotNull())
+    grain = ["order_key", "month", "country"]
+    parts = lines.groupBy(*grain).agg(
+        F.bool_or(sale).alias("has_sale"),
+        F.sum(F.when(sale, F.col("amount"))).alias("sale_amount"),
+        F.min(F.when(sale, F.col("invoice_date"))).alias("sale_first_ts"),
+        F.bool_or("is_cancelled").alias("is_cancelled"),
     )
-    return (
-        lines.where(F.col("invoice").isNotNull())
-        .groupBy("order_key", "month")
+    countries = lines.where(F.col("country").isNotNull()).groupBy("order_key", "country").agg(F.lit(1).alias("one"))
+    several = freeze(countries.groupBy("order_key").agg(F.count("*").alias("n")).where(F.col("n") > 1).select(F.col("order_key").alias("_key")))
+    if several.count() <= FEW_ORDERS:
+        several = F.broadcast(several)
+    source = source_order()
+    first = (
+        lines.join(several, F.col("order_key").eqNullSafe(F.col("_key")), "left_semi")
+        .groupBy(*grain)
         .agg(
-            F.bool_or(sale).alias("has_sale"),
-            F.sum(F.when(sale, F.col("amount"))).alias("sale_amount"),
-            F.min(F.when(sale, F.col("invoice_date"))).alias("sale_first_ts"),
-            F.min(F.when(sale & country.isNotNull(), F.struct(sale_order.alias("k"), country.alias("c")))).alias("sale_country"),
-            F.bool_or("is_cancelled").alias("is_cancelled"),
-            F.min(F.when(country.isNotNull(), F.struct(any_order.alias("k"), country.alias("c")))).alias("any_country"),
+            F.min(F.when(sale, F.struct("invoice_date", "invoice", "stock_code", *[c.alias(f"s{i}") for i, c in enumerate(source)]))).alias("sale_first"),
+            F.min(F.struct(*[c.alias(f"s{i}") for i, c in enumerate(source)])).alias("any_first"),
         )
     )
+    return freeze(null_safe_join(parts, first, grain, "left"))
+
+
+def _first_country(among: F.Column, place: str) -> F.Column:
+    """Country of the part that comes first by ``place``, of those with a country ``among`` the parts."""
+    return F.min(F.when(among & F.col("country").isNotNull(), F.struct(place, "country"))).getField("country")
 
 
 def monthly_revenue_of_parts(parts: DataFrame) -> DataFrame:
@@ -473,7 +456,7 @@ def invoice_rollup_of_parts(
     orders = parts.where(F.col("has_sale")).groupBy("order_key").agg(
         _money("sale_amount").alias("revenue"),
         F.min("sale_first_ts").alias("first_ts"),
-        F.min("sale_country").getField("c").alias("country"),
+        _first_country(F.col("has_sale"), "sale_first").alias("country"),
         F.max("month").alias("_last_line_month"),
     )
     return _rollup_orders(orders, home_country, partial_months)
@@ -483,6 +466,6 @@ def cancellation_orders_of_parts(parts: DataFrame, home_country: str = HOME_COUN
     """:func:`cancellation_orders` from :func:`order_month_parts`."""
     orders = parts.groupBy("order_key").agg(
         F.bool_or("is_cancelled").alias("is_cancelled"),
-        F.min("any_country").getField("c").alias("country"),
+        _first_country(F.lit(True), "any_first").alias("country"),
     )
     return _market_of_orders(orders, home_country)

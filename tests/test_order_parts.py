@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from decimal import Decimal
+
 import pytest
 
 from tables import assert_frames_match, data_dir
@@ -43,3 +46,20 @@ def test_hypothesis_rows_match_the_separate_tests(spark, folder):
         r = frame.collect()[0]
         for got, want in ((rows[h]["statistic"], r[stat]), (rows[h]["p_value"], r["p_value"]), (rows[h]["effect"], r[effect])):
             assert (got is None and want is None) or got == pytest.approx(float(want), rel=1e-9, nan_ok=True), h
+
+
+@pytest.mark.parametrize("few", [0, 10])
+def test_first_country_without_sorting_all_lines(spark, monkeypatch, few):
+    # Made up for the test: order 1 has two countries at the same time, order 2 one and a line without any.
+    line = lambda invoice, code, country, at: (invoice, code, None, 1, datetime(2021, 5, 3), Decimal(2), 1, country, "a.xlsx", "Year 2020-2021", at)
+    rows = [line("1", "30000", "France", 1), line("1", "20000", "Norway", 2), line("1", "10000", None, 3), line("2", "10000", None, 4), line("2", "20000", "Spain", 5)]
+    raw = spark.createDataFrame(rows, "invoice string, stock_code string, description string, quantity int, invoice_date timestamp_ntz, price decimal(12,4), customer_id long, country string, source_file string, source_sheet string, source_row_number int")
+    monkeypatch.setattr(revenue, "FEW_ORDERS", few)
+    plans = []
+    freeze = revenue.freeze
+    monkeypatch.setattr(revenue, "freeze", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or freeze(df))
+    lines = normalize_lines(raw)
+    assert {r["order_key"][-1]: (r["country"], r["revenue"]) for r in revenue.invoice_rollup(lines).collect()} == {"1": ("Norway", 6.0), "2": ("Spain", 4.0)}
+    # Only the lines of orders with several countries are sorted.
+    assert plans[-1].count("SortAggregate") == 2
+    assert {r["order_key"][-1]: r["is_home"] for r in revenue.cancellation_orders(lines, "France").collect()} == {"1": True, "2": False}
