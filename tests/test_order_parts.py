@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from tables import assert_frames_match, data_dir
-from tessera.plans.retail import revenue, statistics
+from tessera.plans.retail import profiling, revenue, statistics
 from tessera.plans.retail.lines import normalize_lines
 
 
@@ -63,3 +63,9 @@ def test_first_country_without_sorting_all_lines(spark, monkeypatch, few):
     # Only the lines of orders with several countries are sorted.
     assert plans[-1].count("SortAggregate") == 2
     assert {r["order_key"][-1]: r["is_home"] for r in revenue.cancellation_orders(lines, "France").collect()} == {"1": True, "2": False}
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_funnel_of_scenario_totals_matches_the_line_job(spark, folder):
+    lines = _lines(spark, folder)
+    _same(profiling.population_funnel_of_totals(statistics.scenario_totals(lines)), profiling.population_funnel(lines))
