@@ -17,6 +17,9 @@ SEGMENTS = ("Cannot Lose", "At Risk", "Hibernating High Value")
 #: Products start with five digits, service codes don't.
 PRODUCT_CODE = r"^[0-9]{5}"
 
+#: So many customers reach every task, which spares their lines a shuffle; more are joined by one.
+FEW_CUSTOMERS = 100_000
+
 
 def offers(customers: DataFrame, lines: DataFrame, count: int = 3, one_in: int = 100) -> DataFrame:
     """Up to ``count`` stock codes for each of ``customers``, those with the surest rule first.
@@ -28,10 +31,13 @@ def offers(customers: DataFrame, lines: DataFrame, count: int = 3, one_in: int =
     confidence = F.expr("CAST(orders AS DECIMAL(18,0)) * 1000000000000000000BD div rest_orders")
     rules = freeze(counted_rules(lines, one_in).where(F.col("consequent").rlike(PRODUCT_CODE)).select("rest", F.col("rest")[0].alias("code"), "consequent", confidence.alias("confidence")))
     named = rules.select(F.explode(F.transform(F.array_append("rest", F.col("consequent")), F.upper)).alias("named")).distinct()
+    wanted = customers.select("customer_id")
+    if wanted.count() <= FEW_CUSTOMERS:
+        wanted = F.broadcast(wanted)
     # Only products that some rule names matter, and a basket share bounds their number.
     bought = (
         customer_lines(lines)
-        .join(customers.select("customer_id"), "customer_id", "left_semi")
+        .join(wanted, "customer_id", "left_semi")
         .select("customer_id", "stock_code")
         .distinct()
         .join(named, F.upper("stock_code") == F.col("named"), "left_semi")

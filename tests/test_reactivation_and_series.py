@@ -34,6 +34,12 @@ def test_offers_follow_the_surest_rules(spark):
         assert r["offers"] == sorted(best, key=lambda c: (-best[c], c))[:3]
 
 
+def test_segments_read_the_lines_once(spark, monkeypatch):
+    reads = []
+    monkeypatch.setattr(customers, "customer_lines", lambda lines: reads.append(1) or customer_lines(lines))
+    assert customers.rfm_segments(jobs.lines(spark, data_dir("sf0.001"))).count() and len(reads) == 1
+
+
 def test_revisions_pass_over_workbooks_without_a_value(spark, monkeypatch, caplog):
     # Invented workbooks: the third has an error instead of the second column's value, the last is broken.
     values, files, cells = ["5", "5.0", "#REF!", "7", "5"], [], []
