@@ -6,7 +6,10 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
+
 from tessera.llm import collocations
+from tessera.llm.words import hash_words
 
 
 def _expected(rows: list[tuple[str | None, str | None]], fewest: int, top: int) -> set[tuple]:
@@ -41,3 +44,16 @@ def test_collocations_equal_a_direct_count(spark):
         found = {tuple(r) for r in collocations.collocations(docs, fewest, top).collect()}
         assert found == _expected(rows, fewest, top)
     assert collocations.collocations(docs.where("doc_id < 0")).count() == 0
+
+
+def test_only_phrases_that_may_be_frequent_get_into_stripes(spark):
+    rng = random.Random(6)
+    # Made-up texts: 40 frequent words in random order, so that most of their pairs are rare, and one phrase that is frequent in English only.
+    rows = [(" ".join(f"w{rng.randrange(40)}" for _ in range(50)) + ". new york city", "en") for _ in range(30)] + [("new york city", "fr")] * 3
+    texts = spark.createDataFrame(rows, "text string, lang string")
+    words = hash_words(pa.array(["new york city", *(f"w{k}" for k in range(40))]), collocations.LETTERS).hashes
+    known = collocations._bitmap(spark.createDataFrame([(int(c),) for c in words.view("int64")], "code long"))
+    likely = collocations._likely(texts, 2, known, 30)
+    stripes = texts.mapInArrow(collocations._stripes(2, known, likely), "lang string, prefix array<long>, next array<long>, n array<long>")
+    new, york, city = words[:3].view("int64").tolist()
+    assert {(r["lang"], tuple(r["prefix"]), tuple(r["next"])) for r in stripes.collect()} == {("en", (new,), (york,)), ("en", (york,), (city,))}
