@@ -36,6 +36,14 @@ def test_word_lookup_equals_whole_text_encoding():
     assert [encoder.encode(t) for t in texts] == [encoder._encode(t) for t in texts]
 
 
+def test_a_word_is_encoded_once_whatever_its_capitals_and_punctuation():
+    with open(vocabulary_path(WORDS), "rb") as file:
+        encoder = WordEncoder(file.read())
+    text = "City city, (CITY) Été été."
+    assert encoder.encode(text) == encoder._encode(text)
+    assert set(encoder) == {"city", "été", ",", "(", ")", "."}
+
+
 def test_packing_is_gapless_and_tight(spark, documents):
     texts = [None, "", prose(1, 3000)] + [prose(k, 20 + 13 * k % 400) for k in range(80)]
     placed = packing.pack_documents(documents(texts), vocabulary(spark, vocabulary_path(WORDS)), packing.Capacity(tokens=512, attention=512.0**2))
