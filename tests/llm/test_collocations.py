@@ -57,3 +57,12 @@ def test_only_phrases_that_may_be_frequent_get_into_stripes(spark):
     stripes = texts.mapInArrow(collocations._stripes(2, known, likely), "lang string, prefix array<long>, next array<long>, n array<long>")
     new, york, city = words[:3].view("int64").tolist()
     assert {(r["lang"], tuple(r["prefix"]), tuple(r["next"])) for r in stripes.collect()} == {("en", (new,), (york,)), ("en", (york,), (city,))}
+
+
+def test_stripes_of_a_prefix_are_added_up_over_tasks():
+    parts = [("en", [1, 2], [3, 4], [5, 6]), ("fr", [1, 2], [3], [1]), ("en", [1, 2], [-4, 3], [7, 8]), ("en", [1, 3], [3], [9])]
+    batches = [pa.RecordBatch.from_pylist([dict(zip(("lang", "prefix", "next", "n"), part))]) for part in parts]
+    (merged,) = collocations._merged(3)(iter(batches))
+    found = {(r["lang"], *r["prefix"]): dict(zip(r["next"], r["n"])) for r in merged.to_pylist()}
+    assert merged.num_rows == 3
+    assert found == {("en", 1, 2): {3: 13, 4: 6, -4: 7}, ("fr", 1, 2): {3: 1}, ("en", 1, 3): {3: 9}}
