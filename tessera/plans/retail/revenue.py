@@ -146,27 +146,23 @@ def product_summary(lines: DataFrame) -> DataFrame:
     positions of :mod:`tessera.operators.ranking`.
     """
     sales = sales_lines(lines)
-    per_order = sales.groupBy("stock_code", "order_key").agg(
-        F.sum("amount").alias("amount"), F.sum("quantity").alias("units")
+    # A product has few descriptions, so their totals stay small in every task.
+    per_description = sales.groupBy("stock_code", "description").agg(
+        F.sum("amount").alias("amount"), F.sum("quantity").alias("units"), F.count(F.lit(1)).alias("n")
     )
-    per_product = per_order.groupBy("stock_code").agg(
+    most_frequent = F.when(F.col("description").isNotNull(), F.struct((-F.col("n")).alias("k"), F.col("description")))
+    per_product = per_description.groupBy("stock_code").agg(
         F.sum("amount").alias("amount"),
-        F.count(F.lit(1)).alias("orders"),
         F.sum("units").cast("long").alias("units"),
+        F.min_by("description", most_frequent).alias("description"),
     )
-    desc_counts = (
-        sales.where(F.col("description").isNotNull())
-        .groupBy("stock_code", "description")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    top_desc = desc_counts.groupBy("stock_code").agg(
-        F.min_by("description", F.struct((-F.col("n")).alias("k"), F.col("description"))).alias("description")
-    )
-    total = per_product.agg(F.sum("amount").cast("double").alias("_total"))
-    joined = attach_row(per_product.join(top_desc, "stock_code", "left"), total)
-    ranked = row_positions(
-        joined, [F.col("amount").desc(), F.col("stock_code").asc_nulls_last()], name="rank"
+    # There are nearly as many pairs of product and order as lines, so they carry nothing else.
+    orders = sales.select("stock_code", "order_key").distinct().groupBy("stock_code").agg(F.count(F.lit(1)).alias("orders"))
+    positions = row_positions(
+        per_product.join(orders, "stock_code"), [F.col("amount").desc(), F.col("stock_code").asc_nulls_last()], name="rank"
     )
+    # The positions read materialised products, so their total doesn't read the lines again.
+    ranked = attach_row(positions, positions.agg(F.sum("amount").cast("double").alias("_total")))
     label = F.concat(
         F.coalesce(F.substring("description", 1, LABEL_CHARS), F.lit(NO_DESCRIPTION)),
         F.lit(" ["),
