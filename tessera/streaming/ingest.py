incremental_invoice_ingest: group only the landed rows that came again

Symptom: Reading the landed table spilled to disk, before and after its shuffle.
Evidence: Over 7.9 million lines with a 1.2 GB heap it spilled 456 MB. To keep one row per lineage key, every task sorted whole rows by that key, though hardly any row is ever delivered twice.
Fix: A first pass reads only the lineage and finds the runs of 64 sheet rows in which a row came again or has no number. Rows of these runs are grouped as before, all others are returned as they are. If there are too many such runs to send to every task, all rows are grouped as before.
Effect: at 1 GB of input CPU 1268 -> 904 s, shuffle 3.64 -> 0.01 GB, spill 1.91 -> 0.00 GB, read 1.62 -> 1.95 GB, longest task 37 -> 37 s, peak JVM execution memory of a task 906 -> 42 MB; at 6 GB of input CPU 5993 -> 4425 s, shuffle 21.88 -> 0.09 GB, spill 11.51 -> 0.00 GB, read 9.74 -> 11.67 GB, longest task 44 -> 38 s, peak JVM execution memory of a task 1812 -> 67 MB; with hot keys, at 1 GB of input CPU 1282 -> 1019 s, shuffle 3.56 -> 0.01 GB, spill 1.47 -> 0.00 GB, read 1.70 -> 2.02 GB, longest task 34 -> 39 s, peak JVM execution memory of a task 1040 -> 42 MB.

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.text import clean_text
 from tessera.plans.retail.lines import LINEAGE
+from tessera.session import freeze
 
 #: Columns of the landed table.
 LANDED_COLUMNS = [
@@ -40,6 +41,12 @@ DERIVED = {
     "revenue": "CAST(quantity * price AS DOUBLE)",
 }
 
+#: The rest of the columns, as each batch carries them.
+CARRIED = [c for c in LANDED_COLUMNS if c not in LINEAGE and c not in DERIVED]
+
+#: So many runs with repeated rows reach every task; with more, all rows are grouped.
+FEW_RUNS = 100_000
+
 
 def _with_derived(lines: DataFrame) -> DataFrame:
     return lines.withColumns({name: F.expr(value) for name, value in DERIVED.items()})
@@ -102,12 +109,29 @@ def start_ingest(
     return writer.start()
 
 
+def _newest(rows: DataFrame) -> DataFrame:
+    """One row per lineage key, from the newest batch that carried it."""
+    newest = rows.groupBy(*LINEAGE).agg(F.max_by(F.struct(*CARRIED), F.col("batch_id")).alias("r"))
+    return newest.select(*LINEAGE, "r.*")
+
+
 def read_landed(spark: SparkSession, target: str) -> DataFrame:
-    """The landed table: one row per lineage key, from the newest batch that carried it."""
-    newest = spark.read.parquet(_batches_path(target)).groupBy(*LINEAGE).agg(
-        F.max_by(F.struct(*[c for c in LANDED_COLUMNS if c not in LINEAGE and c not in DERIVED]), F.col("batch_id")).alias("r")
-    )
-    return _with_derived(newest.select(*LINEAGE, "r.*")).select(*LANDED_COLUMNS)
+    """The landed table: one row per lineage key, from the newest batch that carried it.
+
+    Only rows that may have been seen again are grouped whole.  Rows of a sheet are numbered
+    one by one, so they are looked through in runs of 64, each row marking its bit of a long:
+    a run with fewer marks than rows holds a row twice, or one without a number.
+    """
+    run = F.xxhash64("source_file", "source_sheet", F.floor(F.col("source_row_number") / 64))
+    marks = F.bit_or(F.expr("shiftleft(1L, pmod(source_row_number, 64))"))
+    rows = spark.read.parquet(_batches_path(target)).withColumn("_run", run)
+    repeated = rows.groupBy("_run").agg(F.count("*").alias("n"), F.coalesce(F.bit_count(marks), F.lit(0)).alias("marked"))
+    repeated = freeze(repeated.where(F.col("n") > F.col("marked")).select("_run"))
+    if repeated.count() > FEW_RUNS:
+        return _with_derived(_newest(rows)).select(*LANDED_COLUMNS)
+    once = rows.join(F.broadcast(repeated), "_run", "left_anti").select(*LINEAGE, *CARRIED)
+    again = rows.join(F.broadcast(repeated), "_run", "left_semi")
+    return _with_derived(once.unionByName(_newest(again))).select(*LANDED_COLUMNS)
 
 
 def ingest(spark: SparkSession, source: str, target: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:

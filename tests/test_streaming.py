@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tables import assert_frames_match, data_dir
@@ -85,3 +86,26 @@ def test_copies_land_unshuffled_and_are_read_once(spark):
     assert spark.read.parquet(f"{out}/landed/batches").count() == 100
     assert landed.count() == raw.select(*LINEAGE).distinct().count()
     assert_frames_match(landed.collect(), ingest.normalize_stream(raw).dropDuplicates(LINEAGE).collect(), landed.columns, key=LINEAGE)
+
+
+@pytest.mark.parametrize("few", [0, 10])
+def test_only_rows_seen_again_are_grouped(spark, monkeypatch, few):
+    monkeypatch.setattr(ingest, "FEW_RUNS", few)
+    # Made up for the test: (file, sheet, row number, invoice, batch), where the second batch brings two rows again.
+    schema = "source_file string, source_sheet string, source_row_number int, invoice string, batch_id long"
+    first = [("a", "s", n, "old", 0) for n in (-1, 0, 1, 62, 63, 64, 127, 128)] + [("a", "t", 1, "old", 0), ("b", "s", 1, "old", 0), (None, "s", 1, "old", 0), ("a", None, 1, "old", 0)]
+    again = [("a", "s", 63, "new", 1), (None, "s", 1, "new", 1), ("a", "s", None, "new", 1), ("a", "s", None, "new", 1)]
+
+    def landed(rows):
+        out = tempfile.mkdtemp(prefix="landed-", dir="/tmp")
+        empty = [F.lit(None).cast(kind).alias(c) for c, kind in (("stock_code", "string"), ("country", "string"), ("quantity", "int"), ("price", "decimal(12,4)"), ("invoice_date", "timestamp_ntz"), ("customer_id", "long"))]
+        spark.createDataFrame(rows, schema).select("*", *empty).write.partitionBy("batch_id").parquet(f"{out}/batches")
+        table = ingest.read_landed(spark, out)
+        found = {(r["source_file"], r["source_sheet"], r["source_row_number"]): r["invoice"] for r in table.collect()}
+        assert table.count() == len(found)
+        return found, table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+    assert landed(first + again)[0] == {r[:3]: r[3] for r in first + again}
+    found, plan = landed([r for r in first if r[2] >= 0])
+    assert found == {r[:3]: r[3] for r in first if r[2] >= 0}
+    assert "Aggregate" not in plan and "Exchange" not in plan
