retail_hypotheses: find orders with several countries without reading the lines again

Symptom: retail_hypotheses used far more CPU time than grouping its lines by order needs.
Evidence: Over 7.9 million lines, Spark's event log shows 115 CPU seconds, 60 of them in two passes over the lines. One of these only looked for orders with several countries.
Fix: The lines grouped by order, month and country are kept first and tell which orders have several countries. Only the parts of these orders are joined with the places of their first lines.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1395 -> 1091 s, shuffle 1.24 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.40 GB, longest task 25 -> 32 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 5345 -> 3803 s, shuffle 6.86 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 2.43 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1318 -> 973 s, shuffle 1.24 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.40 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -397,33 +397,38 @@ def order_month_parts(lines: DataFrame) -> DataFrame:
     so a job needing all three reads it once.  It is materialised.
 
     An order's first country needs the order of its lines only where it has
-    several.  Only these orders carry ``sale_first`` and ``any_first``, the place of
-    the part's first line among sales and among all lines; so the lines of all others are
-    added up by hash, without sorting them.
+    several, which its parts tell.  Only these orders carry ``sale_first`` and ``any_first``,
+    the place of the part's first line among sales and among all lines; so the lines of all
+    others are added up by hash, without sorting them.
     """
     sale = is_sale()
     lines = lines.where(F.col("invoice").isNotNull())
     grain = ["order_key", "month", "country"]
-    parts = lines.groupBy(*grain).agg(
-        F.bool_or(sale).alias("has_sale"),
-        F.sum(F.when(sale, F.col("amount"))).alias("sale_amount"),
-        F.min(F.when(sale, F.col("invoice_date"))).alias("sale_first_ts"),
-        F.bool_or("is_cancelled").alias("is_cancelled"),
+    parts = freeze(
+        lines.groupBy(*grain).agg(
+            F.bool_or(sale).alias("has_sale"),
+            F.sum(F.when(sale, F.col("amount"))).alias("sale_amount"),
+            F.min(F.when(sale, F.col("invoice_date"))).alias("sale_first_ts"),
+            F.bool_or("is_cancelled").alias("is_cancelled"),
+        )
     )
-    countries = lines.where(F.col("country").isNotNull()).groupBy("order_key", "country").agg(F.lit(1).alias("one"))
-    several = freeze(countries.groupBy("order_key").agg(F.count("*").alias("n")).where(F.col("n") > 1).select(F.col("order_key").alias("_key")))
+    countries = parts.where(F.col("country").isNotNull()).groupBy("order_key", "country").agg(F.lit(1).alias("one"))
+    several = freeze(countries.groupBy("order_key").agg(F.count("*").alias("n")).where(F.col("n") > 1).select("order_key"))
     if several.count() <= FEW_ORDERS:
         several = F.broadcast(several)
     source = source_order()
     first = (
-        lines.join(several, F.col("order_key").eqNullSafe(F.col("_key")), "left_semi")
+        null_safe_join(lines, several, ["order_key"], "left_semi")
         .groupBy(*grain)
         .agg(
             F.min(F.when(sale, F.struct("invoice_date", "invoice", "stock_code", *[c.alias(f"s{i}") for i, c in enumerate(source)]))).alias("sale_first"),
             F.min(F.struct(*[c.alias(f"s{i}") for i, c in enumerate(source)])).alias("any_first"),
         )
     )
-    return freeze(null_safe_join(parts, first, grain, "left"))
+    # All other parts are complete and join nothing.
+    others = null_safe_join(parts, several, ["order_key"], "left_anti")
+    placed = null_safe_join(null_safe_join(parts, several, ["order_key"], "left_semi"), first, grain, "left")
+    return freeze(others.unionByName(placed, allowMissingColumns=True))
 
 
 def _first_country(among: F.Column, place: str) -> F.Column:

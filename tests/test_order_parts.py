@@ -62,6 +62,8 @@ def test_first_country_without_sorting_all_lines(spark, monkeypatch, few):
     assert {r["order_key"][-1]: (r["country"], r["revenue"]) for r in revenue.invoice_rollup(lines).collect()} == {"1": ("Norway", 6.0), "2": ("Spain", 4.0)}
     # Only the lines of orders with several countries are sorted.
     assert plans[-1].count("SortAggregate") == 2
+    # These orders are found without reading the lines again.
+    assert [plan.count("ExistingRDD[invoice#") for plan in plans] == [1, 0, 1]
     assert {r["order_key"][-1]: r["is_home"] for r in revenue.cancellation_orders(lines, "France").collect()} == {"1": True, "2": False}
 
 
