retail_hypotheses: add up orders once for two tests

Symptom: After the lines were grouped, retail_hypotheses still added up the same orders again for several of its tests.
Evidence: Spark's event log shows the parts of orders being grouped for the Kruskal-Wallis test, again for the rank-sum test, and several times for the labels, totals and cells of the chi-square test.
Fix: The orders are kept once for both rank tests, and the chi-square test keeps its few cells once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1395 -> 1091 s, shuffle 1.24 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.40 GB, longest task 25 -> 32 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 5345 -> 3803 s, shuffle 6.86 -> 5.07 GB, spill 0.00 -> 0.00 GB, read 2.80 -> 2.43 GB, longest task 25 -> 29 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1318 -> 973 s, shuffle 1.24 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.46 -> 0.40 GB, longest task 26 -> 27 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -220,7 +220,7 @@ def retail_hypotheses(lines: DataFrame, alpha: float = ALPHA) -> DataFrame:
     The four tests re-aggregate one materialised (order, month, country) grain.
     """
     parts = revenue.order_month_parts(lines)
-    orders = revenue.invoice_rollup_of_parts(parts).where(~F.col("is_partial"))
+    orders = freeze(revenue.invoice_rollup_of_parts(parts).where(~F.col("is_partial")).select("month", "revenue", "is_home"))
     pairs = revenue.yoy_pairs(revenue.monthly_revenue_of_parts(parts))
     h1 = _signed_rank_of_pairs(pairs).select(
         F.lit("H1").alias("hypothesis"), F.lit("wilcoxon_signed_rank").alias("test"),

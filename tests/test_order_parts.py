@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from tables import assert_frames_match, data_dir
+from tessera.operators import rank_tests
 from tessera.plans.retail import profiling, revenue, statistics
 from tessera.plans.retail.lines import normalize_lines
 
@@ -71,3 +72,13 @@ def test_first_country_without_sorting_all_lines(spark, monkeypatch, few):
 def test_funnel_of_scenario_totals_matches_the_line_job(spark, folder):
     lines = _lines(spark, folder)
     _same(profiling.population_funnel_of_totals(statistics.scenario_totals(lines)), profiling.population_funnel(lines))
+
+
+def test_hypotheses_add_up_orders_once(spark, monkeypatch):
+    plans = []
+    freeze = rank_tests.freeze
+    monkeypatch.setattr(rank_tests, "freeze", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or freeze(df))
+    result = statistics.retail_hypotheses(_lines(spark, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    # The parts of orders are read for the monthly revenue and the table of cancelled orders; the other tests share the orders.
+    assert sum("any_first" in plan for plan in plans) == 2
+    assert "any_first" not in result
